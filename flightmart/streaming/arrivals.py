@@ -1,0 +1,23 @@
+"""Telling the first arrival of a row in a stream from its repeats, however late they come.
+
+``dropDuplicates`` would send every copy of a row to one task. An aggregation merges copies before
+the shuffle, and the times of the first and the latest micro-batch that had a row say if it is new.
+Both functions need the update output mode.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def count_arrivals(stream: DataFrame) -> DataFrame:
+    """Each micro-batch's distinct rows, with their ``arrivals`` so far and whether they're new."""
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    return timed.groupBy(*stream.columns).agg(
+        F.count("*").alias("arrivals"),
+        (F.min("_batch_time") == F.max("_batch_time")).alias("is_new"),
+    )
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of the stream once, in the micro-batch in which it first arrives."""
+    return count_arrivals(stream).where("is_new").select(*stream.columns)
