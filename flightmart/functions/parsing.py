@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 
 MINUTES_PER_DAY = 24 * 60
 
+# Most flags and delay causes are a bare zero, which needs no parsing. The pattern keeps out what
+# the cast alone would accept: NaN, Infinity, hexadecimal and suffixes such as "1d".
+_NUMBER = (
+    "CASE WHEN `{0}` = '0' THEN 0D "
+    "WHEN `{0}` NOT RLIKE '[^0-9.eE+ -]' THEN try_cast(`{0}` AS DOUBLE) END"
+)
+_INT = f"try_cast({_NUMBER} AS INT)"
+
 
 def parse_number(column: str) -> Column:
     """Decimal text, with optional sign, fraction, exponent and surrounding spaces, as a double."""
-    text = F.col(column)
-    # The cast alone would also accept NaN, Infinity, hexadecimal and suffixes such as "1d".
-    decimal_characters_only = ~text.rlike("[^0-9.eE+ -]")
-    # Most flags and delay causes are a bare zero, which needs no parsing.
-    return F.when(text == "0", 0.0).when(decimal_characters_only, text.try_cast("double"))
+    return F.expr(_NUMBER.format(column))
 
 
 def parse_int(column: str) -> Column:
     """Decimal text truncated toward zero (``-0.5`` is 0); null if it doesn't fit 32 bits."""
-    return parse_number(column).try_cast("int")
+    return F.expr(_INT.format(column))
 
 
 def parse_strict_int(column: str) -> Column:
