@@ -7,7 +7,7 @@ from flightmart.functions.flights import late_flag, month_start, positive_part
 from flightmart.functions.parsing import parse_date, parse_number
 from flightmart.operators.projection import select_from_distinct
 from flightmart.operators.quantiles import histogram
-from flightmart.plans.models import airline_delay_per_airport, with_location
+from flightmart.plans.models import airline_delay_per_airport, hubs, with_location
 from flightmart.schemas import CARRIER, CAUSES, ORIGIN, RAW_COLUMNS
 
 # The values of cancellation_code.
@@ -30,14 +30,47 @@ def monthly_punctuality(flights: DataFrame) -> DataFrame:
     )
 
 
-def ranking_per_airport(flights: DataFrame, airports: DataFrame, min_flights: int = 20) -> DataFrame:
-    """The airlines with at least ``min_flights`` at each airport, ranked by mean departure delay."""
+def ranking_per_airport(
+    flights: DataFrame, airports: DataFrame, min_flights: int = 20
+) -> DataFrame:
+    """The airlines with ``min_flights`` or more at each airport, ranked by mean departure delay."""
     delays = airline_delay_per_airport(flights.dropna(subset=[CARRIER, "dep_delay"]))
     order = Window.partitionBy("airport").orderBy("average_departure_delay", "airline")
     judged = delays.where(F.col("flights") >= min_flights)
     return with_location(judged.withColumn("airline_rank", F.row_number().over(order)), airports)
 
 
+def best_airline_margins(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """At each hub: by how much its least-delayed airline beats the runner-up, and how surely.
+
+    The model asks for no minimum of flights, so its winner may only have been lucky. ``z_score`` is
+    the ``margin`` over its standard error (Welch's); below about 2, the order could be chance. It
+    is null if either airline has a single known delay or if neither's delays vary.
+    """
+    airlines = flights.groupBy(F.col(ORIGIN).alias("airport"), F.col(CARRIER).alias("airline")).agg(
+        F.count("*").alias("departures"),
+        F.count("dep_delay").alias("flights"),
+        F.avg("dep_delay").alias("mean"),
+        F.try_divide(F.var_samp("dep_delay"), F.count("dep_delay")).alias("squared_error"),
+    )
+    airport = Window.partitionBy("airport")
+    ranking = airport.orderBy(F.asc_nulls_last("mean"), F.asc_nulls_last("airline"))
+    margin = F.lead("mean").over(ranking) - F.col("mean")
+    error = F.sqrt(F.lead("squared_error").over(ranking) + F.col("squared_error"))
+    compared = airlines.withColumns(
+        {
+            "flights_from": F.sum("departures").over(airport),
+            "rank": F.row_number().over(ranking),
+            "runner_up": F.lead("airline").over(ranking),
+            "margin": margin,
+            "z_score": F.try_divide(margin, error),
+        }
+    )
+    return hubs(with_location(compared.where("rank = 1"), airports)).select(
+        "airport", "location", "airline", "flights", "runner_up", "margin", "z_score"
+    )
+
+
 def delay_cause_breakdown(flights: DataFrame) -> DataFrame:
     """Per airline and cause: delayed flights, minutes, and their share of the airline's minutes."""
     totals = flights.groupBy(CARRIER).agg(

@@ -11,12 +11,13 @@ without ever pairing flights:
   airline's flights at the airport, and once, negatively, among those that share its other end.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions.flights import scheduled_departure, typed_measures
 from flightmart.plans.cleaning import operated_flights
 from flightmart.schemas import CARRIER
+from flightmart.sources.scratch import materialize
 
 _POOL = ("airport", CARRIER, "sign", "other_end")
 
@@ -29,13 +30,9 @@ def missed_connections(
     A connection is an arrival and a departure scheduled ``min_layover`` to ``max_layover`` minutes
     later. It is missed if less than ``min_transfer`` minutes actually lay between them.
     """
-    columns = {name: F.col(name) for name in (CARRIER, "origin", "dest")}
-    columns |= typed_measures(["crs_elapsed_time", "dep_delay", "arr_delay"])
-    flights = operated_flights(raw, {**columns, "departs": scheduled_departure()})
-    flights = flights.where(F.col("crs_elapsed_time") > 0)
-    arrives = F.col("departs") + F.col("crs_elapsed_time")
-    departures = _cells(flights, "origin", "dest", F.col("departs"), F.col("dep_delay"), "leaving")
-    arrivals = _cells(flights, "dest", "origin", arrives, F.col("arr_delay"), "arriving")
+    cells = materialize(_cells(raw))
+    departures = cells.where(F.col("leaving") > 0).drop("arriving")
+    arrivals = cells.where(F.col("arriving") > 0).drop("leaving")
 
     slots = departures.groupBy(*_POOL, F.col("scheduled").alias("slot")).agg(
         F.min("actual").alias("first_gone"), F.max("actual").alias("last_gone")
@@ -44,7 +41,8 @@ def missed_connections(
     width = max_layover - min_layover + 1
     blocks = F.sequence(F.floor(opens / width), F.floor(closes / width))
     # Being ready before a slot's first departure, or after its last, is the same at any distance.
-    ready = F.greatest("first_gone", F.least(F.col("actual") + min_transfer, F.col("last_gone") + 1))
+    at_gate = F.col("actual") + min_transfer
+    ready = F.greatest("first_gone", F.least(at_gate, F.col("last_gone") + 1))
     transfers = (
         arrivals.withColumn("block", F.explode(blocks))
         .join(slots.withColumn("block", F.floor(F.col("slot") / width)), [*_POOL, "block"])
@@ -69,15 +67,20 @@ def missed_connections(
     return totals.where(F.col("connections") > 0)
 
 
-def _cells(
-    flights: DataFrame, here: str, there: str, scheduled: Column, delay: Column, count: str
-) -> DataFrame:
-    pools = F.stack(F.lit(2), F.lit(1), F.lit(""), F.lit(-1), F.col(there))
-    events = flights.select(
-        F.col(here).alias("airport"),
+def _cells(raw: DataFrame) -> DataFrame:
+    """The flights ``leaving`` and ``arriving`` per pool, scheduled minute and actual minute."""
+    columns = {name: F.col(name) for name in (CARRIER, "origin", "dest")}
+    columns |= typed_measures(["crs_elapsed_time", "dep_delay", "arr_delay"])
+    flights = operated_flights(raw, {**columns, "departs": scheduled_departure()})
+    ends = flights.where(F.col("crs_elapsed_time") > 0).selectExpr(
         CARRIER,
-        pools.alias("sign", "other_end"),
-        scheduled.alias("scheduled"),
-        (scheduled + delay).alias("actual"),
+        """stack(2,
+            true, origin, dest, departs, dep_delay,
+            false, dest, origin, departs + crs_elapsed_time, arr_delay
+        ) AS (leaves, airport, far_end, scheduled, delay)""",
+    )
+    pooled = ends.selectExpr("*", "stack(2, 1, '', -1, far_end) AS (sign, other_end)")
+    actual = (F.col("scheduled") + F.col("delay")).alias("actual")
+    return pooled.groupBy(*_POOL, "scheduled", actual).agg(
+        F.count_if("leaves").alias("leaving"), F.count_if(~F.col("leaves")).alias("arriving")
     )
-    return events.groupBy(*events.columns).agg(F.count("*").alias(count))

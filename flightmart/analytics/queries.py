@@ -26,6 +26,11 @@ def airline_ranking_all_airports(spark: SparkSession, data_dir: str) -> DataFram
     return airlines.ranking_per_airport(*load_stored(spark, data_dir))
 
 
+def best_airline_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the best airline at each of the five busiest airports wins by more than chance."""
+    return airlines.best_airline_margins(*load_stored(spark, data_dir))
+
+
 def delay_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline's delay minutes, split by cause."""
     return airlines.delay_cause_breakdown(load(spark, data_dir, "stored_flights"))

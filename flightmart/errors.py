@@ -44,7 +44,8 @@ class ModelBuildFailed(FlightMartError):
     """Some models could not be rebuilt; they and their dependants keep their earlier tables."""
 
     def __init__(self, failed: Mapping[str, BaseException], skipped: Sequence[str]):
-        super().__init__(f"models failed: {sorted(failed)}; dependants skipped: {sorted(skipped)}")
+        reasons = "; ".join(f"{name} failed: {error}" for name, error in failed.items())
+        super().__init__(f"{reasons}; dependants skipped: {sorted(skipped)}")
         self.failed = dict(failed)
         self.skipped = list(skipped)
 

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 MINUTES_PER_DAY = 24 * 60
 
-# Most flags and delay causes are a bare zero, which needs no parsing. The pattern keeps out what
-# the cast alone would accept: NaN, Infinity, hexadecimal and suffixes such as "1d".
-_NUMBER = (
-    "CASE WHEN `{0}` = '0' THEN 0D "
-    "WHEN `{0}` NOT RLIKE '[^0-9.eE+ -]' THEN try_cast(`{0}` AS DOUBLE) END"
-)
+# A cast alone would accept too much: NaN, Infinity, hexadecimal, tabs and suffixes such as "1d".
+# The pattern that keeps those out is slow, so the two usual forms, "0" and "12.0", bypass it.
+_NUMBER = """
+    CASE
+        WHEN `{0}` = '0' THEN 0D
+        WHEN (`{0}` LIKE '%.0' AND `{0}` >= '+') OR `{0}` NOT RLIKE '[^0-9.eE+ -]'
+        THEN try_cast(`{0}` AS DOUBLE)
+    END
+"""
 _INT = f"try_cast({_NUMBER} AS INT)"
 
 

@@ -20,9 +20,9 @@ HANDLED_FILES = Table("handled_files", "file_name string, status string, flights
 
 
 def load_new_files(source: CsvFiles, warehouse: Warehouse) -> None:
-    """Load the files of ``source`` that ``handled_files`` doesn't list; the others aren't opened."""
+    """Load the files of ``source`` that ``handled_files`` doesn't list; no others are opened."""
     spark = warehouse.spark
-    arrived = literal_frame(spark, [(name,) for name in source.list(spark)], "file_name string")
+    arrived = literal_frame(spark, [(name,) for name in source.uris(spark)], "file_name string")
     pending = [row.file_name for row in _not_handled(arrived, warehouse).collect()]
     if pending:
         _load(source.read(spark, pending), warehouse)
@@ -45,7 +45,8 @@ def _load(deliveries: Deliveries, warehouse: Warehouse) -> None:
     credited = flights.groupBy(*FLIGHT_COLUMNS).agg(F.min("file_name").alias("file_name"))
     with materialized(credited) as delivered, warehouse.release() as release:
         added = with_new_ids(unseen_rows(delivered, warehouse, FLIGHTS), warehouse, release)
-        ledger = deliveries.files.join(added.groupBy("file_name").count(), "file_name", "left").select(
+        counts = added.groupBy("file_name").count()
+        ledger = deliveries.files.join(counts, "file_name", "left").select(
             "file_name",
             F.when(F.col("loadable"), "loaded").otherwise("refused").alias("status"),
             F.zeroifnull("count").alias("flights_added"),

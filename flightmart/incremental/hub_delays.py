@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.flights import month_start
-from flightmart.plans.totals import TOTALS_DDL, add_up, delay_totals, hub_totals
+from flightmart.plans.totals import TOTALS_DDL, add_up, airline_delays_at_hubs, delay_totals
 from flightmart.schemas import CARRIER, ORIGIN, Table
+from flightmart.session import side_by_side
 from flightmart.sources.scratch import materialized
 from flightmart.sources.warehouse import Warehouse, days_of
 
@@ -34,7 +35,10 @@ def _add(totals: DataFrame, label: str, airports: DataFrame, warehouse: Warehous
         added = warehouse.properties(DELAY_TOTALS).get("added", [])
         if label in added:
             return
-        combined = add_up(warehouse.read(DELAY_TOTALS).unionByName(totals), ORIGIN, CARRIER)
-        at_hubs = hub_totals(release.replace(DELAY_TOTALS, combined), airports)
-        release.replace(HUB_DELAYS, add_up(at_hubs, F.col(CARRIER).alias("airline_code")))
+        combined = warehouse.read(DELAY_TOTALS).unionByName(totals)
+        side_by_side(
+            warehouse.spark,
+            lambda: release.replace(DELAY_TOTALS, add_up(combined, ORIGIN, CARRIER)),
+            lambda: release.replace(HUB_DELAYS, airline_delays_at_hubs(combined, airports)),
+        )
         release.note(DELAY_TOTALS, added=[*added, label])

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from flightmart.errors import AuditFailed, DeliveryRefused, SourceError
 from flightmart.jobs import build, export, ingest, quarantine, refresh
 from flightmart.operators.integrity import count_each
-from flightmart.plans import cleaning, models
+from flightmart.plans import cleaning, models, totals
 from flightmart.schemas import AIRPORTS, CARRIER, FLIGHT_NUMBER, FLIGHTS, RAW_DDL, Table
 from flightmart.sources import deliveries
-from flightmart.sources.database import configured_database
+from flightmart.sources.database import named_or_embedded_database
 from flightmart.sources.datasets import load, load_stored, table_path
 from flightmart.sources.scratch import literal_frame, scratch_path
 from flightmart.sources.warehouse import scratch_warehouse
@@ -105,22 +105,29 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build ``top_airports``: location, departures and arrivals of every airport with a flight."""
-    return models.busiest_first(_build_one(spark, data_dir, build.TOP_AIRPORTS))
+    traffic = models.top_airports(*load_stored(spark, data_dir))
+    return models.busiest_first(scratch_warehouse(spark).replace(build.TOP_AIRPORTS, traffic))
 
 
 def top_five_airports_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build ``top5_airports_flights``: all flights that leave the five busiest airports."""
-    return _build_one(spark, data_dir, build.HUB_FLIGHTS)
+    flights, airports = load_stored(spark, data_dir)
+    at_hubs = models.hub_flights(flights, models.top_airports(flights, airports))
+    return scratch_warehouse(spark).replace(build.HUB_FLIGHTS, at_hubs)
 
 
 def avg_delay_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build ``avg_delay_per_airline``: mean departure delay at the five busiest airports."""
-    return models.most_delayed_first(_build_one(spark, data_dir, build.AIRLINE_DELAYS))
+    flights, airports = load_stored(spark, data_dir)
+    delays = totals.airline_delays_at_hubs(totals.delay_totals(flights), airports)
+    return models.most_delayed_first(scratch_warehouse(spark).replace(build.AIRLINE_DELAYS, delays))
 
 
 def least_delay_airline_per_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build ``least_delay_airline_per_airport``: the best airline at the five busiest airports."""
-    return _build_one(spark, data_dir, build.BEST_AIRLINES)
+    flights, airports = load_stored(spark, data_dir)
+    best = totals.best_airlines_at_hubs(totals.delay_totals(flights), airports)
+    return scratch_warehouse(spark).replace(build.BEST_AIRLINES, best)
 
 
 def flights_late_binary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +164,7 @@ def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and reload the stored tables into the session's database; its flight table."""
-    database, warehouse = configured_database(spark), scratch_warehouse(spark)
+    database, warehouse = named_or_embedded_database(spark), scratch_warehouse(spark)
     flights, airports = load_stored(spark, data_dir)
     for _ in ("load", "reload"):
         export.export(flights, airports, database, warehouse)
@@ -176,8 +183,3 @@ def _ingested_flights(spark: SparkSession, source: ingest.Source) -> DataFrame:
 
 def _stored_sources(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
     return dict(zip((FLIGHTS, AIRPORTS), load_stored(spark, data_dir)))
-
-
-def _build_one(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    rows = build.plan_from_sources(table, _stored_sources(spark, data_dir))
-    return scratch_warehouse(spark).replace(table, rows)

@@ -10,6 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.functions.rules import all_of
 from flightmart.sources.scratch import literal_frame
 
 INPUTS = ("dep_delay", "taxi_out", "crs_elapsed_time", "distance")
@@ -19,18 +20,18 @@ def fit(flights: DataFrame, path: str, tail_share: float = 0.002) -> None:
     """Learn from flights that have all inputs and an arrival delay; save the model at ``path``.
 
     Stored measures can be wildly wrong, which least squares can't bear. Flights in the outer
-    ``tail_share`` of any column therefore get no weight, and scoring clips inputs to the same range.
+    ``tail_share`` of any column therefore get no weight, and scoring clips inputs to that range.
     """
     lost = (F.col("arr_delay").cast("double") - F.col("dep_delay")).alias("label")
     known = flights.select(*INPUTS, lost).dropna()
     quantiles = known.approxQuantile(known.columns, [tail_share, 1 - tail_share], tail_share / 4)
     ranges = {name: found or [0.0, 0.0] for name, found in zip(known.columns, quantiles)}
-    plausible = " AND ".join(f"{name} BETWEEN {low} AND {high}" for name, (low, high) in ranges.items())
+    plausible = all_of(F.col(name).between(*limits) for name, limits in ranges.items())
     clipped = [
         f"least(greatest({name}, {ranges[name][0]}D), {ranges[name][1]}D) AS clipped_{name}"
         for name in INPUTS
     ]
-    # A nearly weightless prior, no time lost, is all that remains if there is nothing to learn from.
+    # A nearly weightless prior, no time lost, is all that remains without flights to learn from.
     ddl = ", ".join(f"{name} double" for name in [*known.columns, "weight"])
     prior = literal_frame(flights.sparkSession, [(*[0.0] * len(known.columns), 1e-6)], ddl)
     stages = [
@@ -38,7 +39,7 @@ def fit(flights: DataFrame, path: str, tail_share: float = 0.002) -> None:
         VectorAssembler(inputCols=[f"clipped_{name}" for name in INPUTS], outputCol="features"),
         LinearRegression(weightCol="weight", regParam=1e-4, solver="normal"),
     ]
-    training = prior.union(known.withColumn("weight", F.expr(plausible).cast("double")))
+    training = prior.union(known.withColumn("weight", plausible.cast("double")))
     Pipeline(stages=stages).fit(training).save(path)
 
 

@@ -34,7 +34,8 @@ def fit(flights: DataFrame, path: str, kept_share: float = 0.8) -> None:
 
     typical = _typical_minutes(base, per_mile)
     overrun = (F.col("actual_elapsed_time") - typical) / F.sqrt(typical)
-    margin = _with_offset(flown, offsets).agg(F.percentile_approx(overrun, kept_share, 1000)).first()[0]
+    kept_overrun = F.percentile_approx(overrun, kept_share, 1000)
+    margin = _with_offset(flown, offsets).agg(kept_overrun).first()[0]
     parameters = [(base, per_mile, margin or 0.0)]
     ddl = "base double, per_mile double, margin double"
     literal_frame(flights.sparkSession, parameters, ddl).write.parquet(f"{path}/parameters")

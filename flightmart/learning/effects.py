@@ -29,8 +29,10 @@ def delay_effects(flights: DataFrame, penalty: float = 10.0) -> DataFrame:
         mean=F.sum("minutes") / F.sum("flights"),
     )
     kinds, mean = ["carrier", "airport"], measured["mean"]
-    codes = pairs.unpivot(["flights", "minutes"], kinds, "kind", "code").groupBy("kind", "code").agg(
-        F.sum("flights").alias("flights"), (F.sum("minutes") / F.sum("flights")).alias("plain_delay")
+    either_code = pairs.unpivot(["flights", "minutes"], kinds, "kind", "code")
+    codes = either_code.groupBy("kind", "code").agg(
+        F.sum("flights").alias("flights"),
+        (F.sum("minutes") / F.sum("flights")).alias("plain_delay"),
     )
     if mean is None:
         return codes.withColumn("adjusted_delay", F.col("plain_delay"))

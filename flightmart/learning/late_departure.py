@@ -41,9 +41,8 @@ def fit(flights: DataFrame, path: str, penalty: float = 10.0) -> None:
         services=F.approx_count_distinct(F.struct(*service)),
     )
     # Laplace's prior, one flight of either kind, keeps the odds finite for any training set.
-    prior = literal_frame(
-        flights.sparkSession, [([], 0, 1), ([], 1, 1)], "terms array<string>, label int, count bigint"
-    )
+    ddl = "terms array<string>, label int, count bigint"
+    prior = literal_frame(flights.sparkSession, [([], 0, 1), ([], 1, 1)], ddl)
     features = min(2 ** (16 * measured["services"] + 1024).bit_length(), _MAX_FEATURES)
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=features),

@@ -4,7 +4,7 @@ from itertools import count
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.flights import late_flag
@@ -21,7 +21,7 @@ def airport_profiles(flights: DataFrame, min_flights: int = 20) -> DataFrame:
     return (
         flights.dropna(subset=[ORIGIN, "dep_delay", "taxi_out", "distance"])
         .groupBy(F.col(ORIGIN).alias("airport"))
-        .agg(F.count("*").alias("flights"), *[mean.alias(name) for name, mean in zip(PROFILE, means)])
+        .agg(F.count("*").alias("flights"), *map(Column.alias, means, PROFILE))
         .where(F.col("flights") >= min_flights)
         .drop("flights")
     )

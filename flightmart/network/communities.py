@@ -53,9 +53,8 @@ def communities(flights: DataFrame, tolerance: float = 0.0005) -> DataFrame:
 def _place(links: DataFrame) -> tuple[DataFrame, float]:
     """From each link's own community, derive its neighbour's, both volumes and the modularity."""
     members = links.groupBy("community", "airport").agg(F.sum("weight").alias("weight"))
-    members = members.select(
-        "airport", "community", F.sum("weight").over(Window.partitionBy("community")).alias("volume")
-    )
+    volume = F.sum("weight").over(Window.partitionBy("community"))
+    members = members.select("airport", "community", volume.alias("volume"))
     placed = (
         links.select("airport", "neighbour", "flights", "weight")
         .join(members, "airport")
@@ -78,7 +77,11 @@ def _best_changes(links: DataFrame) -> DataFrame:
     pulls = (
         links.selectExpr("*", units)
         .groupBy("unit", "mover", "community", "target")
-        .agg(*[F.max(name).alias(name) for name in ("volume", "target_volume")], F.sum("weight").alias("pull"))
+        .agg(
+            F.sum("weight").alias("pull"),
+            F.max("volume").alias("volume"),
+            F.max("target_volume").alias("target_volume"),
+        )
     )
     mover, staying = Window.partitionBy("unit", "mover"), F.col("community") == F.col("target")
     size = F.sum("pull").over(mover)
@@ -93,7 +96,8 @@ def _best_changes(links: DataFrame) -> DataFrame:
 
 def _compatible(changes: DataFrame) -> DataFrame:
     """Changes in which no community both gives and takes; its best change decides which it does."""
-    roles = changes.selectExpr("*", "stack(2, community, 'gives', target, 'takes') AS (party, role)")
+    parties = "stack(2, community, 'gives', target, 'takes') AS (party, role)"
+    roles = changes.selectExpr("*", parties)
     decided = F.max_by("role", "priority").over(Window.partitionBy("party"))
     votes = roles.withColumn("agreed", F.col("role") == decided).groupBy("mover", "target")
     return votes.agg(F.bool_and("agreed").alias("agreed")).where("agreed")
@@ -101,4 +105,5 @@ def _compatible(changes: DataFrame) -> DataFrame:
 
 def _apply(links: DataFrame, changes: DataFrame, unit: str) -> DataFrame:
     moves = changes.select(F.col("mover").alias(unit), F.col("target").alias("joined"))
-    return links.join(moves, unit, "left").withColumn("community", F.coalesce("joined", "community"))
+    moved = links.join(moves, unit, "left")
+    return moved.withColumn("community", F.coalesce("joined", "community"))

@@ -37,7 +37,10 @@ def _rewire(edges: DataFrame) -> DataFrame:
     neighbours = edges.selectExpr(CARRIER, "stack(2, high, low, low, high) AS (airport, neighbour)")
     neighbours = neighbours.withColumn("lowest", F.least(airport, F.min(neighbour).over(around)))
     handed = neighbours.where(neighbour > airport).select(
-        CARRIER, neighbour.alias("airport"), lowest.alias("neighbour"), (lowest < airport).alias("moved")
+        CARRIER,
+        neighbour.alias("airport"),
+        lowest.alias("neighbour"),
+        (lowest < airport).alias("moved"),
     )
 
     # Small star: an airport keeps its lowest neighbour and hands the other lower ones to it.

@@ -15,7 +15,7 @@ from flightmart.sources.scratch import materialize, materialized
 
 
 def shortest_journeys(flights: DataFrame) -> DataFrame:
-    """The fewest legs and, maybe by another way, the fewest miles between all connected airports."""
+    """The fewest legs and, maybe by another way, the fewest miles between connected airports."""
     flown = flights.where((F.col(ORIGIN) != F.col(DEST)) & (F.col("distance") > 0))
     legs = materialize(flown.groupBy(ORIGIN, DEST).agg(F.min("distance").alias("miles")))
     direct = legs.select(
@@ -40,17 +40,16 @@ def earliest_arrivals(raw: DataFrame, hub: str | None = None, min_layover: int =
     The hub defaults to the origin with the most flights.
     """
     with materialized(_timetable(raw)) as timetable:
-        if hub is None:
-            departures = timetable.groupBy("origin").agg(F.sum("flights").alias("flights"))
-            hub = departures.agg(F.min_by("origin", F.struct(-F.col("flights"), "origin"))).first()[0]
+        hub = _busiest_origin(timetable) if hub is None else hub
         # A traveller can take any flight from the hub directly, so returning there never helps.
-        legs = timetable.where(F.col("dest") != hub)
-        direct = legs.where(F.col("origin") == hub).groupBy("fl_date", F.col("dest").alias("airport"))
+        legs = timetable.where(F.col("dest") != hub).withColumnRenamed("dest", "airport")
+        direct = legs.where(F.col("origin") == hub).groupBy("fl_date", "airport")
 
         def one_leg_further(reached: DataFrame) -> DataFrame:
-            onward = legs.join(reached.withColumnRenamed("airport", "origin"), ["fl_date", "origin"])
+            stops = reached.withColumnRenamed("airport", "origin")
             in_time = F.col("departs") >= F.col("arrival") + min_layover
-            return onward.where(in_time).select("fl_date", "dest", "arrives")
+            onward = legs.join(stops, ["fl_date", "origin"]).where(in_time)
+            return onward.select("fl_date", "airport", "arrives")
 
         first = materialize(direct.agg(F.min("arrives").alias("arrival")))
         earliest = _cheapest(first, ["fl_date", "airport"], one_leg_further)
@@ -76,6 +75,11 @@ def _timetable(raw: DataFrame) -> DataFrame:
     )
 
 
+def _busiest_origin(timetable: DataFrame) -> str | None:
+    departures = timetable.groupBy("origin").agg(F.sum("flights").alias("flights"))
+    return departures.agg(F.min_by("origin", F.struct(-F.col("flights"), "origin"))).first()[0]
+
+
 def _cheapest(
     direct: DataFrame, keys: Sequence[str], extend: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -45,7 +45,8 @@ def pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         mix, residual = _mix(measured["products"], extrapolate)
         mixed = " + ".join(f"{weight!r}D * x{i + 1}" for i, weight in enumerate(mix.tolist()))
         scores, total = trail.select("airport", F.expr(mixed).alias("x0")), mix @ measured["totals"]
-        previous, error = error, 2 * residual * sqrt(measured["airports"]) / (1 - damping) / abs(total)
+        previous = error
+        error = 2 * residual * sqrt(measured["airports"]) / (1 - damping) / abs(total)
         # Plain iteration always converges, so it takes over if extrapolation stops paying.
         extrapolate = extrapolate and error < previous / 2
     return scores.select("airport", (F.col("x0") / float(total)).alias("score"))

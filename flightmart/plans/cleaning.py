@@ -18,14 +18,25 @@ from flightmart.functions.flights import (
     unreadable_values,
 )
 from flightmart.functions.parsing import parse_city
-from flightmart.functions.rules import any_of, names_where
+from flightmart.functions.rules import all_of, any_of, names_where
 from flightmart.operators.integrity import split_valid
 from flightmart.operators.projection import select_from_distinct, select_once
-from flightmart.schemas import CARRIER, FLIGHT_COLUMNS, FLIGHT_NUMBER, MEASURES, RAW_COLUMNS
+from flightmart.schemas import (
+    CARRIER,
+    FLAGS,
+    FLIGHT_COLUMNS,
+    FLIGHT_NUMBER,
+    MEASURES,
+    RAW_AIRPORT_COLUMNS,
+    RAW_COLUMNS,
+)
 
 # The raw columns that end up in the flight table.
 _FLIGHT_SOURCES = ("fl_date", CARRIER, FLIGHT_NUMBER, "origin", "dest", *MEASURES)
 
+# The raw columns that the flight table and the airport dimension depend on.
+CLEANING_INPUTS = ("fl_date", CARRIER, FLIGHT_NUMBER, *RAW_AIRPORT_COLUMNS, *FLAGS, *MEASURES)
+
 
 def completed_records(raw: DataFrame) -> DataFrame:
     """The raw records of flights that were neither cancelled nor diverted."""
@@ -45,8 +56,7 @@ def filled_flights(raw: DataFrame, *kept: str) -> DataFrame:
 
 def valid_flights(raw: DataFrame, *kept: str) -> DataFrame:
     """Filled flights that pass every rule. Repeats are still there."""
-    valid, _ = split_valid(filled_flights(raw, *kept), flight_rules())
-    return valid
+    return filled_flights(raw, *kept).where(all_of(flight_rules().values()))
 
 
 def clean_flights(raw: DataFrame) -> DataFrame:

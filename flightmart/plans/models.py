@@ -72,15 +72,14 @@ def airline_delay_per_airport(flights: DataFrame) -> DataFrame:
 
 
 def best_airlines(delays: DataFrame, airports: DataFrame) -> DataFrame:
-    """Each airport's row of ``airline_delay_per_airport`` with the lowest mean, and its location."""
+    """Each airport's row of ``delays`` with the lowest mean, and its location."""
     order = [F.asc_nulls_last("average_departure_delay"), F.asc_nulls_last("airline")]
-    best = top_n_per_group(delays, ["airport"], order, 1)
-    return with_location(best.select("airport", "airline", "average_departure_delay"), airports)
+    return with_location(top_n_per_group(delays, ["airport"], order, 1).drop("rank"), airports)
 
 
 def least_delay_airline_per_airport(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """The airline with the lowest mean departure delay at each origin of ``flights``."""
-    return best_airlines(airline_delay_per_airport(flights), airports)
+    return best_airlines(airline_delay_per_airport(flights), airports).drop("flights")
 
 
 def flights_late_binary(flights: DataFrame, allowance: int = 0) -> DataFrame:

@@ -4,10 +4,10 @@ Totals can be added and subtracted, and they cover every airport, so the models
 and withdrawn flights without reading older ones, even when the set of hubs changes.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.plans.models import hub_flights
+from flightmart.plans.models import best_airlines, hub_flights, hubs
 from flightmart.schemas import CARRIER, ORIGIN
 
 TOTALS_DDL = f"{ORIGIN} string, {CARRIER} string, flights bigint, delays bigint, delay_sum bigint"
@@ -32,10 +32,20 @@ def add_up(totals: DataFrame, *keys: str | Column) -> DataFrame:
     return summed.withColumn("average_departure_delay", F.try_divide("delay_sum", "delays"))
 
 
-def hub_totals(totals: DataFrame, airports: DataFrame) -> DataFrame:
-    """The totals of the known airports with the most departures."""
+def airline_delays_at_hubs(totals: DataFrame, airports: DataFrame) -> DataFrame:
+    """Each airline's departures and mean delay at the known airports with the most departures."""
     departures = totals.groupBy(F.col(ORIGIN).alias("airport")).agg(
         F.sum("flights").alias("flights_from")
     )
     known = departures.join(airports, F.col("airport") == F.col("id"), "left_semi")
-    return hub_flights(totals, known)
+    return add_up(hub_flights(totals, known), F.col(CARRIER).alias("airline_code"))
+
+
+def best_airlines_at_hubs(totals: DataFrame, airports: DataFrame) -> DataFrame:
+    """The airline with the lowest mean delay at each hub.
+
+    Every airport is ranked and the hubs are picked last, so ``totals`` is read only once.
+    """
+    delays = add_up(totals, F.col(ORIGIN).alias("airport"), F.col(CARRIER).alias("airline"))
+    departures = F.sum("flights").over(Window.partitionBy("airport"))
+    return hubs(best_airlines(delays.withColumn("flights_from", departures), airports))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmart.quality import completeness, keys, profiling, values
+from flightmart.plans.cleaning import clean_flights
+from flightmart.quality import completeness, drift, keys, profiling, repairs, values
 from flightmart.sources.datasets import load, load_stored
 from flightmart.sources.deliveries import check_archive
 
@@ -66,3 +67,24 @@ def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """A week or more without flights on a carrier's route: suspended service or missing data."""
     return completeness.service_gaps(load(spark, data_dir, "stored_flights"))
+
+
+def discarded_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each carrier's calendar and clock columns contradict its dates and delays."""
+    return values.discarded_column_audit(load(spark, data_dir, "raw_flights"))
+
+
+def measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each measure's distribution has moved from the stored load to the new file."""
+    after = clean_flights(load(spark, data_dir, "raw_flights"))
+    return drift.measure_drift(load(spark, data_dir, "stored_flights"), after)
+
+
+def airport_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown airport codes in the stored flights, and the known code that each one misspells."""
+    return repairs.airport_code_repairs(*load_stored(spark, data_dir))
+
+
+def recoverable_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dropped records whose one missing time follows from their others, as repaired flights."""
+    return repairs.recoverable_flights(load(spark, data_dir, "raw_flights"))

@@ -1,18 +1,28 @@
-"""Audits of the measures of stored flights: impossible, contradictory and implausible values."""
+"""Audits of the values of flights: impossible, contradictory and implausible ones."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.flights import flight_rules
+from flightmart.functions.flights import flight_rules, typed_measures
+from flightmart.functions.parsing import MINUTES_PER_DAY, parse_clock, parse_date
 from flightmart.operators.integrity import check_violations
 from flightmart.operators.joins import broadcast_if_small
+from flightmart.operators.projection import select_once
 from flightmart.operators.quantiles import histogram, with_percentiles
-from flightmart.schemas import CAUSES, DEST, NON_NEGATIVE_MEASURES, ORIGIN
+from flightmart.schemas import CARRIER, CAUSES, DEST, NON_NEGATIVE_MEASURES, ORIGIN
 from flightmart.sources.scratch import materialize
 
 # Carriers split an arrival delay by cause only from this many minutes on.
 _CAUSES_REPORTED_FROM = 15
 
+# A clock time, and the other clock time at the same airport and the minutes that it follows from.
+_CLOCK_TIMES = {
+    "dep_time": ("crs_dep_time", +1, "dep_delay"),
+    "wheels_off": ("dep_time", +1, "taxi_out"),
+    "wheels_on": ("arr_time", -1, "taxi_in"),
+    "arr_time": ("crs_arr_time", +1, "arr_delay"),
+}
+
 
 def check_rule_violations(flights: DataFrame) -> DataFrame:
     """Each negative measure of each flight, with the number of flights that break the same rule."""
@@ -45,8 +55,41 @@ def timing_inconsistencies(flights: DataFrame) -> DataFrame:
     return flights.select("id", checks).where(F.col("recorded") != F.col("expected"))
 
 
+def discarded_column_audit(raw: DataFrame) -> DataFrame:
+    """Per carrier: how often each calendar and clock column contradicts the values that are kept.
+
+    Cleaning discards these columns unread, yet they are the only second witness to a flight's date
+    and delays. A record is ``checked`` for a column if all the values involved are readable.
+    """
+    day = F.col("fl_date")
+    calendar = {
+        "year": F.year(day),
+        "month": F.month(day),
+        "day_of_month": F.dayofmonth(day),
+        "day_of_week": F.weekday(day) + 1,
+    }
+    expected, typed = dict(calendar), typed_measures(calendar)
+    for name, (clock, sign, minutes) in _CLOCK_TIMES.items():
+        typed |= {name: parse_clock(name), clock: parse_clock(clock), **typed_measures([minutes])}
+        expected[name] = F.col(clock) + sign * F.col(minutes).cast("bigint")
+    errors = {name: F.col(name).cast("bigint") - value for name, value in expected.items()}
+    errors |= {name: errors[name] % MINUTES_PER_DAY for name in _CLOCK_TIMES}
+
+    records = select_once(raw, {CARRIER: F.col(CARRIER), "fl_date": parse_date("fl_date"), **typed})
+    findings = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(error).alias("checked"),
+            F.count_if(error != 0).alias("contradictions"),
+        )
+        for name, error in errors.items()
+    ]
+    per_carrier = records.groupBy(CARRIER).agg(F.array(*findings).alias("findings"))
+    return per_carrier.select(CARRIER, F.inline("findings"))
+
+
 def air_time_outliers(flights: DataFrame, min_flights: int = 10, deviations: int = 6) -> DataFrame:
-    """Flights whose air time is more than ``deviations`` median deviations off their route's median.
+    """Flights whose air time is over ``deviations`` median deviations off their route's median.
 
     Medians resist the very outliers that are sought. Both come exactly from each route's histogram;
     only the implausible values found there are joined back to the flights.

@@ -25,6 +25,9 @@ FLIGHT_NUMBER = "op_carrier_fl_num"
 ORIGIN = "origin_airport_id"
 DEST = "dest_airport_id"
 
+# A flight was completed if both are 0.
+FLAGS = ("cancelled", "diverted")
+
 # The natural key of a flight. Neither the sources nor the flight table promise that it is unique.
 FLIGHT_KEY = ("fl_date", CARRIER, FLIGHT_NUMBER, ORIGIN, DEST)
 

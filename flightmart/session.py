@@ -9,11 +9,20 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_DEFAULTS = {
+    "spark.app.name": "flightmart",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and iterations repeat their plans, and should find them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts are left to spark-submit."""
-    defaults = {"spark.app.name": "flightmart", "spark.ui.enabled": "false"}
-    return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def in_session(spark: SparkSession, action: Callable[..., T]) -> Callable[..., T]:

@@ -9,6 +9,7 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from flightmart.errors import ConfigurationError
 from flightmart.sources.files import Folder
@@ -62,12 +63,19 @@ class Database:
 
     @property
     def is_derby(self) -> bool:
+        """Whether this is Derby, which has its own text type and its own way to compare text."""
         return self.url.startswith("jdbc:derby:")
 
     def name_of(self, table: str) -> str:
         """The qualified name of a table, for use in SQL."""
         return f"{quoted(self.schema)}.{quoted(table)}"
 
+    def type_of(self, column: StructField) -> str:
+        """The SQL type in which a Spark column is stored."""
+        text = "VARCHAR(32672)" if self.is_derby else "TEXT"
+        name = column.dataType.simpleString().upper()
+        return {"STRING": text, "DOUBLE": "DOUBLE PRECISION"}.get(name, name)
+
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator[Transaction]:
         """A transaction that is committed when the block ends, or rolled back if it raises."""
@@ -88,12 +96,14 @@ class Database:
 
     def write_new(self, table: str, rows: DataFrame) -> None:
         """Create ``table`` and fill it from the executors, in batches."""
-        writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.max_connections)
+        # With a shuffle, only the writing is limited to the connections, not the work before it.
+        writer = rows.repartition(self.max_connections).write.option("batchsize", self.batch_size)
         writer.jdbc(self.url, self.name_of(table), "errorifexists", dict(self.properties))
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table; with the integer column ``split_by``, in parallel ranges of that column."""
-        name, reader = self.name_of(table), spark.read.option("fetchsize", self.batch_size)
+        name = self.name_of(table)
+        reader = spark.read.options(fetchsize=self.batch_size, pushDownPredicate=not self.is_derby)
         if split_by:
             with self.transaction(spark) as transaction:
                 low = transaction.scalar(f"SELECT MIN({quoted(split_by)}) FROM {name}")
@@ -107,22 +117,31 @@ class Database:
         return reader.jdbc(self.url, name, properties=dict(self.properties))
 
 
-def configured_database(spark: SparkSession) -> Database:
-    """The database that the session names in ``spark.flightmart.jdbc.url``, ``.user`` and so on.
+def named_database(spark: SparkSession) -> Database:
+    """The database that the session names in ``spark.flightmart.jdbc.url`` and ``.schema``.
 
-    A single-process session without that setting gets a new embedded Derby database, which needs
-    no server but which no other process can see.
+    Other settings with that prefix, such as ``.user``, are passed on as JDBC properties.
     """
     settings = {
         name.removeprefix(_SETTINGS_PREFIX): spark.conf.get(name)
         for name in spark.conf.getAll
         if name.startswith(_SETTINGS_PREFIX)
     }
-    if "url" in settings:
-        return Database(settings.pop("url"), settings)
-    scheme, _, path = Folder(spark, scratch_path(spark)).location.partition(":")
-    if spark.sparkContext.master.partition("[")[0] != "local" or scheme != "file":
+    if "url" not in settings:
         raise ConfigurationError(f"set {_SETTINGS_PREFIX}url to a database all executors can reach")
+    url, schema = settings.pop("url"), settings.pop("schema", Database.schema)
+    return Database(url, settings, schema)
+
+
+def named_or_embedded_database(spark: SparkSession) -> Database:
+    """The named database or, in a single-process session that names none, a new embedded Derby.
+
+    That one needs no server, but no other process can see it.
+    """
+    scheme, _, path = Folder(spark, scratch_path(spark)).location.partition(":")
+    single_process = spark.sparkContext.master.partition("[")[0] == "local" and scheme == "file"
+    if spark.conf.get(f"{_SETTINGS_PREFIX}url", None) or not single_process:
+        return named_database(spark)
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}.log")
     return Database(f"jdbc:derby:{path};create=true")
 

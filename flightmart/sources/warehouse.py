@@ -7,6 +7,7 @@ manifest. Nothing is overwritten or deleted; ``unused_folders`` lists what reten
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -86,6 +87,11 @@ class Warehouse:
         with self.release() as release:
             return release.replace(table, rows, by_date)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the periods that appends have spread over several folders; no row changes."""
+        with self.release() as release:
+            release.compact(table)
+
     @contextmanager
     def release(self) -> Iterator["Release"]:
         """Collect changes and publish them together when the block ends, unless it raises."""
@@ -149,7 +155,7 @@ class Warehouse:
 
 
 class Release:
-    """Changes that are written but not yet published. Each method returns the rows as written."""
+    """Changes that are written but not yet published. A write returns its rows as written."""
 
     def __init__(self, warehouse: Warehouse, base: dict[str, dict]):
         self._warehouse = warehouse
@@ -178,6 +184,15 @@ class Release:
         self._update(table, folders=[folder for folder in folders if folder not in touched])
         return self.append(table, other_days.union(_conform(rows, table))).where(replaced)
 
+    def compact(self, table: Table) -> None:
+        """Merge the folders that share a period. Periods with one folder stay untouched."""
+        periods = {folder: _period(folder) for folder in self._entry(table)["folders"]}
+        sharing = Counter(periods.values())
+        spread = {folder for folder, period in periods.items() if sharing[period] > 1}
+        if spread:
+            self._update(table, folders=[folder for folder in periods if folder not in spread])
+            self.append(table, self._warehouse._scan(table, spread))
+
     def note(self, table: Table, **properties) -> None:
         """Record progress with the table, so that rows and progress are published as one."""
         self._update(table, properties={**self._entry(table)["properties"], **properties})
@@ -228,4 +243,9 @@ def _conform(rows: DataFrame, table: Table) -> DataFrame:
 def _folders_of(folders: list[str], days: Collection[date]) -> list[str]:
     """The folders that can hold one of ``days``: their periods', and those not split by date."""
     wanted = {name for day in days for name in ("", f"day={day}", f"month={day.replace(day=1)}")}
-    return [folder for folder in folders if folder.partition("/")[2] in wanted]
+    return [folder for folder in folders if _period(folder) in wanted]
+
+
+def _period(folder: str) -> str:
+    """Such as ``day=2024-03-07``; empty for a folder that isn't split by date."""
+    return folder.partition("/")[2]

@@ -30,9 +30,9 @@ EPISODE_GAP = "INTERVAL 60 MINUTES"
 
 def departures(reports: DataFrame) -> DataFrame:
     """The departure reports that have an origin and a readable delay."""
-    delay = parse_int("dep_delay").alias("dep_delay")
+    airport, delay = F.col("origin").alias("airport"), parse_int("dep_delay").alias("dep_delay")
     departed = reports.where(is_departure_report())
-    return departed.select("report_id", "reported_at", F.col("origin").alias("airport"), delay).dropna()
+    return departed.select("report_id", "reported_at", airport, delay).dropna()
 
 
 def new_departures(reports: DataFrame) -> DataFrame:

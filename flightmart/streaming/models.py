@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from flightmart.jobs import build
 from flightmart.plans.cleaning import completed_records
-from flightmart.plans.models import airport_traffic, best_airlines, with_location
+from flightmart.plans.models import airport_traffic, with_location
 from flightmart.plans.reports import keyed_reports
-from flightmart.plans.totals import TOTALS_DDL, add_up, delay_totals, hub_totals
+from flightmart.plans.totals import TOTALS_DDL, add_up, best_airlines_at_hubs, delay_totals
 from flightmart.schemas import AIRPORTS, CARRIER, FLIGHT_KEY, ORIGIN, Table
 from flightmart.sources.warehouse import Release, Warehouse
 from flightmart.streaming.arrivals import first_arrivals
@@ -42,7 +42,7 @@ def add_traffic(batch: DataFrame, warehouse: Warehouse, release: Release) -> Non
 
 
 def revise_best_airlines(batch: DataFrame, warehouse: Warehouse, release: Release) -> None:
-    """Take the affected days out of the delay totals, put them back as corrected, and rank anew."""
+    """Take the affected days out of the totals, put them back as corrected, and rank anew."""
     before, after = upsert_statuses(batch, warehouse, release, COUNTED_STATUS)
     counts = F.col("status").isin("departed", "arrived") & F.col("dep_delay").isNotNull()
     revised = (
@@ -51,10 +51,7 @@ def revise_best_airlines(batch: DataFrame, warehouse: Warehouse, release: Releas
         .unionByName(delay_totals(after.where(counts)))
     )
     totals = release.replace(DELAY_TOTALS, add_up(revised, ORIGIN, CARRIER))
-    airports = warehouse.read(AIRPORTS)
-    keys = [F.col(ORIGIN).alias("airport"), F.col(CARRIER).alias("airline")]
-    at_hubs = add_up(hub_totals(totals, airports), *keys)
-    release.replace(LIVE_BEST_AIRLINES, best_airlines(at_hubs, airports))
+    release.replace(LIVE_BEST_AIRLINES, best_airlines_at_hubs(totals, warehouse.read(AIRPORTS)))
 
 
 TOP_AIRPORTS = StreamJob(LIVE_TOP_AIRPORTS, new_flights, add_traffic, (TRAFFIC_TOTALS,))

@@ -43,8 +43,8 @@ def findings(reports: DataFrame) -> DataFrame:
 
 def add_findings(batch: DataFrame, warehouse: Warehouse, release: Release) -> None:
     """Add new reports to their day's counts, checking codes against the current airports."""
-    known = warehouse.read(AIRPORTS).select("id")
-    marked = mark_orphans(batch.select(*_GROUP, "deliveries", "report.*"), ["origin", "dest"], known)
+    reports = batch.select(*_GROUP, "deliveries", "report.*")
+    marked = mark_orphans(reports, ["origin", "dest"], warehouse.read(AIRPORTS).select("id"))
     additions = marked.groupBy(*_GROUP).agg(
         F.max("deliveries").alias("deliveries"),
         F.count("report_id").alias("reports"),

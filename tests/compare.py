@@ -5,33 +5,30 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
+from flightmart.sources.datasets import table_path
 from flightmart.statements import statement
+from tests.awkward import INPUT_TABLES
 
-INPUT_TABLES = (
-    "raw_flights", "flight_csv_lines", "flight_reports", "stored_flights", "stored_airports",
-)
 
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """Run a query in an in-process DuckDB whose views are the input tables of a data folder."""
+    with duckdb.connect() as connection:
+        for name in INPUT_TABLES:
+            path = Path(table_path(data_dir, name))
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
+        return connection.sql(sql).to_arrow_table()
 
-def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB in which the input tables of a data folder are views."""
-    connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
-    return connection
 
-
-def assert_matches_statement(result: DataFrame, connection, name: str) -> None:
+def assert_matches_statement(actual: pa.Table, name: str, data_dir: str) -> None:
     """The same columns, types and rows. An ``id`` that the statement leaves open must be unique."""
-    actual, expected = result.toArrow(), connection.sql(statement(name)).to_arrow_table()
+    expected = run_sql(statement(name), data_dir)
     if "id" in actual.column_names and "id" not in expected.column_names:
         ids = actual["id"].to_pylist()
         assert len(set(ids) - {None}) == len(ids), "ids repeat or are null"
         actual = actual.drop_columns("id")
-    assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
+    assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_same, got, wanted)), (got, wanted)
