@@ -62,13 +62,14 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     """The rows of all five input tables."""
     random = Random(seed)
     known = [airport(code) for code in ("AAA", "BBB", "FFF", "UNUSED", "", "\uff21X")]
-    known += [airport("CCC", city=None), airport("DDD", state=None), airport("EEE", city="AAA City")]
+    known += [airport("CCC", city=None), airport("DDD", state=None)]
+    known += [airport("EEE", city="AAA City"), airport("AAA", id="AAA ")]
     return {
         "raw_flights": _records(random, 2000, date(2023, 12, 30)),
         "flight_csv_lines": _archive(random),
         "flight_reports": _reports(random),
         "stored_flights": _stored_flights(random),
-        "stored_airports": [*known, airport("AAA") | {"id": "AAA "}],
+        "stored_airports": known,
     }
 
 
