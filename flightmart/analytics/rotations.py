@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from flightmart.functions.flights import scheduled_departure, typed_key, typed_measures
 from flightmart.functions.parsing import minute_to_timestamp
 from flightmart.operators.iteration import until_settled
+from flightmart.operators.projection import select_once
 from flightmart.operators.ranking import latest_per_key
-from flightmart.plans.cleaning import operated_flights
+from flightmart.plans.cleaning import completed_records, operated_flights
 from flightmart.schemas import CARRIER, CAUSES, DEST, FLIGHT_KEY, FLIGHT_NUMBER, ORIGIN
 from flightmart.sources.scratch import materialize
 
@@ -60,7 +61,7 @@ def delay_chains(raw: DataFrame) -> DataFrame:
     versions of a leg, the most delayed is used.
     """
     times = {"departs": scheduled_departure(), **typed_measures(["arr_delay", *CAUSES])}
-    versions = operated_flights(raw, {**typed_key(), **times})
+    versions = select_once(completed_records(raw), {**typed_key(), **times}).dropna()
     legs = latest_per_key(versions, [*FLIGHT_KEY, "departs"], ["arr_delay", *CAUSES])
     largest = F.greatest(*_OWN_CAUSES, F.lit(1))
     named = [F.when(F.col(cause) == largest, cause) for cause in _OWN_CAUSES]

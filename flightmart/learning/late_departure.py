@@ -19,7 +19,7 @@ from flightmart.sources.scratch import literal_frame
 
 # The columns behind each term. A numbered service also stands for its time of day.
 FACTORS = {
-    "airline": [(CARRIER,)],
+    "airline": [(CARRIER,), (CARRIER, ORIGIN)],
     "airport": [(ORIGIN,)],
     "route": [(ORIGIN, DEST), (CARRIER, FLIGHT_NUMBER, ORIGIN, DEST)],
     "calendar": [("weekday",)],
@@ -27,11 +27,11 @@ FACTORS = {
 _MAX_FEATURES = 2**20
 
 
-def fit(flights: DataFrame, path: str, penalty: float = 10.0) -> None:
+def fit(flights: DataFrame, path: str, penalty: float = 10.0, iterations: int = 30) -> None:
     """Learn from flights with a known delay and save the model at ``path``.
 
     ``penalty`` pulls the effects of rare terms toward zero. Equal flights are merged into weighted
-    rows first, so the iterations cost as much as the timetable, not the traffic.
+    rows first, so the ``iterations`` cost as much as the timetable, not the traffic.
     """
     service = [CARRIER, FLIGHT_NUMBER, ORIGIN, DEST]
     labelled = _with_weekday(flights.dropna(subset="dep_delay")).withColumn("label", late_flag())
@@ -50,7 +50,7 @@ def fit(flights: DataFrame, path: str, penalty: float = 10.0) -> None:
             weightCol="count",
             regParam=penalty / (measured["flights"] or 1),
             standardization=False,
-            tol=1e-4,
+            maxIter=iterations,
         ),
     ]
     training = prior.union(cells.select(_terms(*FACTORS), "label", "count"))

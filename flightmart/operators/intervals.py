@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.operators.running import with_running_total
+from flightmart.sources.scratch import materialize
 
 
 def concurrency_at_starts(intervals: DataFrame, keys: Sequence[str], bucket_size: int) -> DataFrame:
@@ -29,5 +30,5 @@ def concurrency_at_starts(intervals: DataFrame, keys: Sequence[str], bucket_size
         F.sum(F.when(begins, length)).alias("started_length"),
     )
     bucket = F.floor(F.col("moment") / bucket_size)
-    swept = with_running_total(moments, "open", F.col("step"), keys, "moment", bucket)
+    swept = with_running_total(materialize(moments), "open", F.col("step"), keys, "moment", bucket)
     return swept.where(F.col("started") > 0).drop("step")

@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def select_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Select named expressions so that later filters reuse them instead of computing them again.
+def select_once(rows: DataFrame, columns: Mapping[str, Column], *kept: str) -> DataFrame:
+    """Select many expensive, named expressions, then the ``kept`` columns, computing each once.
 
-    Catalyst pushes a filter below a projection by copying the projected expressions into it, which
-    would parse each value two or three times. It can't do that through a one-row generator.
+    A plain ``select`` is about three times slower, for two reasons. Later filters are pushed below
+    it with their own copy of each expression; they can't pass a one-row generator. And all its
+    expressions are compiled into one method, too long for the JVM to optimize; one that is named
+    twice gets a method of its own.
     """
-    computed = rows.select(*[value.alias(name) for name, value in columns.items()])
-    return computed.select(F.inline(F.array(F.struct("*"))))
+    computed = [F.greatest(value, value).alias(name) for name, value in columns.items()]
+    return rows.select(*computed, *kept).selectExpr("inline(array(struct(*)))")
 
 
 def fingerprint(columns: Sequence[str]) -> dict[str, Column]:

@@ -45,8 +45,7 @@ def completed_records(raw: DataFrame) -> DataFrame:
 
 def typed_flights(raw: DataFrame, *kept: str) -> DataFrame:
     """Completed records as the 18 flight columns, plus ``kept``. Unreadable values are null."""
-    columns = {**typed_key(), **typed_measures(), **{name: F.col(name) for name in kept}}
-    return select_once(completed_records(raw), columns)
+    return select_once(completed_records(raw), {**typed_key(), **typed_measures()}, *kept)
 
 
 def filled_flights(raw: DataFrame, *kept: str) -> DataFrame:
@@ -72,13 +71,15 @@ def rejected_flights(raw: DataFrame) -> DataFrame:
 
 def incomplete_records(raw: DataFrame) -> DataFrame:
     """Completed records that cleaning drops, with their missing and their unreadable columns."""
-    typed = {f"_{name}": value for name, value in {**typed_key(), **typed_measures()}.items()}
-    records = select_once(completed_records(raw), {**{n: F.col(n) for n in RAW_COLUMNS}, **typed})
-    missing = {name: F.col(name).isNull() for name in sorted(_FLIGHT_SOURCES)}
-    return records.where(any_of(F.col(name).isNull() for name in typed)).select(
+    unreadable = dict(sorted(unreadable_values().items()))
+    flags = {f"unreadable_{name}": flag for name, flag in unreadable.items()}
+    records = select_once(completed_records(raw), flags, *RAW_COLUMNS)
+    missing = {name: F.isnull(name) for name in sorted(_FLIGHT_SOURCES)}
+    flagged = dict(zip(unreadable, map(F.col, flags)))
+    return records.where(any_of([*missing.values(), *flagged.values()])).select(
         *RAW_COLUMNS,
         names_where(missing).alias("missing_columns"),
-        names_where(dict(sorted(unreadable_values().items()))).alias("unreadable_columns"),
+        names_where(flagged).alias("unreadable_columns"),
     )
 
 

@@ -16,9 +16,8 @@ from flightmart.schemas import FLIGHT_KEY
 
 
 def keyed_reports(reports: DataFrame, values: Mapping[str, Column] | None = None) -> DataFrame:
-    """Typed flight key, id, time and chosen ``values`` of the reports whose key is whole."""
-    identity = {name: F.col(name) for name in ("report_id", "reported_at")}
-    typed = select_once(reports, {**typed_key(), **identity, **(values or {})})
+    """Typed flight key, chosen ``values``, id and time of the reports whose key is whole."""
+    typed = select_once(reports, {**typed_key(), **(values or {})}, "report_id", "reported_at")
     return typed.dropna(subset=FLIGHT_KEY)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.flights import typed_key, typed_measures
 from flightmart.operators.projection import select_once
 from flightmart.plans.reports import keyed_reports, latest_reports
-from flightmart.schemas import CARRIER, DEST, FLIGHT_KEY, MEASURES, ORIGIN
+from flightmart.schemas import CARRIER, DEST, FLAGS, FLIGHT_KEY, MEASURES, ORIGIN
 from flightmart.sources.warehouse import days_of
 
 
@@ -21,7 +21,7 @@ def reconcile_reports_with_file(reports: DataFrame, raw: DataFrame) -> DataFrame
     raw = _on_days(raw, days_of(keyed_reports(reports), "fl_date"))
     reports = _on_days(reports, days_of(select_once(raw, typed_key()).dropna(), "fl_date"))
 
-    values = typed_measures(["cancelled", "diverted", *MEASURES])
+    values = typed_measures([*FLAGS, *MEASURES])
     records = select_once(raw, {**typed_key(), **values}).dropna(subset=FLIGHT_KEY)
     both = latest_reports(keyed_reports(reports, values)).unionByName(records, True)
     reported, filed = F.col("report_id").isNotNull(), F.col("file_rows") > 0

@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from flightmart.functions.flights import flight_rules, is_completed, typed_key, typed_measures
 from flightmart.functions.parsing import parse_date, parse_int
 from flightmart.functions.rules import all_of
-from flightmart.schemas import CARRIER, FLIGHT_COLUMNS, FLIGHT_NUMBER, MEASURES, RAW_COLUMNS
+from flightmart.operators.projection import select_once
+from flightmart.schemas import CARRIER, FLAGS, FLIGHT_COLUMNS, FLIGHT_NUMBER, MEASURES, RAW_COLUMNS
 from flightmart.sources.scratch import literal_frame
 
-_NUMERIC_COLUMNS = (FLIGHT_NUMBER, "cancelled", "diverted", *MEASURES)
+_NUMERIC_COLUMNS = (FLIGHT_NUMBER, *FLAGS, *MEASURES)
 
 
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
     """Per carrier, how many rows survive each stage of cleaning, all from one scan."""
-    typed = raw.withColumns({**typed_key(), **typed_measures(), "completed": is_completed()})
+    typed = select_once(raw, {**typed_key(), **typed_measures(), "completed": is_completed()})
     versions = typed.groupBy("completed", *FLIGHT_COLUMNS).agg(F.count("*").alias("copies"))
     completed, copies = F.col("completed"), F.col("copies")
     filled = completed & all_of(F.col(name).isNotNull() for name in FLIGHT_COLUMNS)

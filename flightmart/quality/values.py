@@ -75,7 +75,7 @@ def discarded_column_audit(raw: DataFrame) -> DataFrame:
     errors = {name: F.col(name).cast("bigint") - value for name, value in expected.items()}
     errors |= {name: errors[name] % MINUTES_PER_DAY for name in _CLOCK_TIMES}
 
-    records = select_once(raw, {CARRIER: F.col(CARRIER), "fl_date": parse_date("fl_date"), **typed})
+    records = select_once(raw, {"fl_date": parse_date("fl_date"), **typed}, CARRIER)
     findings = [
         F.struct(
             F.lit(name).alias("column_name"),

@@ -3,6 +3,7 @@
 Only listings, headers and manifests pass through here. Rows are read and written by Spark.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
@@ -10,6 +11,11 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(path: str) -> str:
+    """The path with every character escaped that Spark would read as a wildcard."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A folder, reached through the session's Hadoop configuration."""
 

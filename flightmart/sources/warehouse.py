@@ -7,6 +7,7 @@ manifest. Nothing is overwritten or deleted; ``unused_folders`` lists what reten
 """
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ from flightmart.sources import catalog
 from flightmart.sources.files import Folder
 from flightmart.sources.scratch import literal_frame, scratch_path
 
+log = logging.getLogger(__name__)
+
 PERIODS = ("day", "month")
 
 # Below this size, a year of data split by day would be mostly file overhead.
@@ -138,21 +141,28 @@ class Warehouse:
 
     def _publish(self, entries: dict[Table, dict], base: dict[str, dict]) -> None:
         with _publishing:
-            current = self._manifest()
-            tables = {**current["tables"], **{table.name: entries[table] for table in entries}}
-            if any(current["tables"].get(table.name) != base.get(table.name) for table in entries):
-                raise PublishConflict(f"another job changed the same tables in {self.root}")
-            if tables != current["tables"]:
-                manifest = {"version": current["version"] + 1, "tables": tables}
-                if not self._manifests.create(f"{manifest['version']}.json", json.dumps(manifest)):
-                    raise PublishConflict(f"another job is publishing to {self.root}")
-                self._known = manifest
+            while not self._add_manifest(entries, base):
+                log.info("another job published to %s first; trying again", self.root)
             if self.namespace:
                 catalog.create_namespace(self.spark, self.namespace, self.root)
                 for table, entry in entries.items():
                     home = f"{self.root}/{table.name}"
                     catalog.point_at(self.spark, self.namespace, table, home, entry["folders"])
 
+    def _add_manifest(self, entries: dict[Table, dict], base: dict[str, dict]) -> bool:
+        """False if another job took the next version number in the meantime."""
+        current = self._manifest()
+        if any(current["tables"].get(table.name) != base.get(table.name) for table in entries):
+            raise PublishConflict(f"another job changed the same tables in {self.root}")
+        tables = current["tables"] | {table.name: entry for table, entry in entries.items()}
+        if tables == current["tables"]:
+            return True
+        manifest = {"version": current["version"] + 1, "tables": tables}
+        added = self._manifests.create(f"{manifest['version']}.json", json.dumps(manifest))
+        if added:
+            self._known = manifest
+        return added
+
 
 class Release:
     """Changes that are written but not yet published. A write returns its rows as written."""

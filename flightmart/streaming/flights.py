@@ -88,7 +88,7 @@ def rematch_days(batch: DataFrame, warehouse: Warehouse, release: Release) -> No
     days = days_of(batch, "fl_date")
     earlier = warehouse.read(FLIGHT_EVENTS, days)
     new = release.append(FLIGHT_EVENTS, batch.distinct().join(earlier, "report_id", "left_anti"))
-    release.replace_days(DEPARTURE_MATCHES, match_departures(earlier.union(new)), days)
+    release.replace_days(DEPARTURE_MATCHES, match_departures(earlier.unionByName(new)), days)
 
 
 INGEST = StreamJob(LIVE_FLIGHTS, filled_flights, append_new_flights, (LIVE_REJECTED,))

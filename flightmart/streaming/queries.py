@@ -7,7 +7,7 @@ restart on the way, and returns the job's table.
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.schemas import AIRPORTS
-from flightmart.sources.datasets import load, read_parquet, table_path
+from flightmart.sources.datasets import load, table_path
 from flightmart.sources.files import Folder
 from flightmart.sources.warehouse import scratch_warehouse
 from flightmart.streaming import delays, flights, models, monitor
@@ -65,4 +65,4 @@ def _replayed(
         warehouse.replace(AIRPORTS, load(spark, data_dir, "stored_airports"))
     by_size = Folder(spark, archive).size() // _ARCHIVE_BYTES_PER_STATE_PARTITION
     partitions = max(spark.sparkContext.defaultParallelism, by_size)
-    return replay(job, read_parquet(spark, archive), warehouse, state_partitions=partitions)
+    return replay(job, archive, warehouse, state_partitions=partitions)

@@ -3,13 +3,15 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightmart.errors import PublishConflict
 from flightmart.schemas import REPORT_DDL, Table
+from flightmart.sources.datasets import read_parquet
+from flightmart.sources.files import without_wildcards
 from flightmart.sources.scratch import temporary_path
 from flightmart.sources.warehouse import Release, Warehouse
 
@@ -43,15 +45,22 @@ def start(
     every: str | None = None,
     files_per_batch: int = 10_000,
     state_partitions: int | None = None,
+    file_pattern: str = "*",
 ) -> StreamingQuery:
-    """Start or resume ``job`` on the Parquet files that arrive in ``inbox``.
+    """Start or resume ``job`` on the Parquet files of that ``file_pattern`` in ``inbox``.
 
     It looks for new files ``every`` so often, such as ``"5 minutes"``; without an interval it ends
     once it has caught up. The number of ``state_partitions`` is fixed by the first start.
     """
     spark = warehouse.spark
     warehouse.create_tables(job.result, *job.helpers)
-    reader = spark.readStream.schema(REPORT_DDL).option("maxFilesPerTrigger", files_per_batch)
+    # By default, Spark would skip a file whose timestamp is a week older than the newest one's.
+    reader = spark.readStream.schema(REPORT_DDL).options(
+        maxFileAge="36500d",
+        maxFilesPerTrigger=files_per_batch,
+        pathGlobFilter=file_pattern,
+        recursiveFileLookup=True,
+    )
     writer = (
         job.changes(reader.parquet(inbox))
         .writeStream.outputMode("update")
@@ -66,21 +75,32 @@ def start(
         return writer.start()
 
 
-def replay(job: StreamJob, reports: DataFrame, warehouse: Warehouse, **options) -> DataFrame:
-    """Feed archived reports to a job that hasn't run in this warehouse, and return its result.
+def replay(job: StreamJob, archive: str, warehouse: Warehouse, **options) -> DataFrame:
+    """Fill a new live table from the reports in a Parquet ``archive``, and return it.
 
-    The job is stopped after the earlier half and resumed for the later one, as it would be by a
-    deployment. ``options`` are those of ``start``.
+    The job is tried on one file and stopped, so that a fault shows before the bulk is read. It is
+    then resumed for the others. ``options`` are those of ``start``.
     """
-    issued = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "reported_at")
-    halfway = reports.agg(F.avg(issued)).first()[0]
-    with temporary_path(warehouse.spark) as inbox:
-        for delivery in (issued <= halfway, issued > halfway):
-            reports.where(delivery).write.mode("append").parquet(inbox)
-            start(job, inbox, warehouse, **options).awaitTermination()
+    with _as_inbox(warehouse.spark, archive) as inbox:
+        first_file = min(read_parquet(warehouse.spark, inbox).inputFiles()).rpartition("/")[2]
+        for pattern in (without_wildcards(unquote(first_file)), "*"):
+            start(job, inbox, warehouse, file_pattern=pattern, **options).awaitTermination()
     return warehouse.read(job.result)
 
 
+@contextmanager
+def _as_inbox(spark: SparkSession, archive: str) -> Iterator[str]:
+    """A folder of files is streamed where it lies. A single file is cut into several first."""
+    reports = read_parquet(spark, archive)
+    if len(reports.inputFiles()) > 1:
+        yield archive
+        return
+    with temporary_path(spark) as inbox:
+        rows_per_file = reports.count() // spark.sparkContext.defaultParallelism + 1
+        reports.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+        yield inbox
+
+
 def _publish(job: StreamJob, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     with temporary_path(warehouse.spark) as path, warehouse.release() as release:
         published = warehouse.properties(job.result).get("batch_id", -1)
