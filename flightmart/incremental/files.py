@@ -12,7 +12,9 @@ from flightmart.operators.joins import broadcast_if_small
 from flightmart.plans.cleaning import valid_flights
 from flightmart.schemas import FLIGHT_COLUMNS, FLIGHTS, Table
 from flightmart.session import side_by_side
-from flightmart.sources.deliveries import CsvFiles, Deliveries, read_archive
+from flightmart.sources.archive import read_archive
+from flightmart.sources.deliveries import CsvFiles
+from flightmart.sources.headers import Deliveries
 from flightmart.sources.scratch import literal_frame, materialized
 from flightmart.sources.warehouse import Warehouse
 

@@ -12,7 +12,7 @@ from flightmart.jobs import build, export, ingest, quarantine, refresh
 from flightmart.operators.integrity import count_each
 from flightmart.plans import cleaning, models, totals
 from flightmart.schemas import AIRPORTS, CARRIER, FLIGHT_NUMBER, FLIGHTS, RAW_DDL, Table
-from flightmart.sources import deliveries
+from flightmart.sources.archive import read_archive, restore_archive
 from flightmart.sources.database import named_or_embedded_database
 from flightmart.sources.datasets import load, load_stored, table_path
 from flightmart.sources.scratch import literal_frame, scratch_path
@@ -31,7 +31,7 @@ def ingest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived deliveries to CSV files and ingest those; the cleaned flights."""
     lines = load(spark, data_dir, "flight_csv_lines")
-    files = deliveries.restore_archive(lines, scratch_path(spark))
+    files = restore_archive(lines, scratch_path(spark))
     try:
         return _ingested_flights(spark, files)
     except SourceError as error:
@@ -55,7 +55,7 @@ def flight_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every delivered record in the raw schema, with the file and line it came from."""
-    archive = deliveries.read_archive(load(spark, data_dir, "flight_csv_lines"))
+    archive = read_archive(load(spark, data_dir, "flight_csv_lines"))
     return scratch_warehouse(spark).replace(RAW_RECORDS, archive.records)
 
 

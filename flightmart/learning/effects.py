@@ -11,8 +11,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.iteration import materialize_and_measure
 from flightmart.schemas import CARRIER, ORIGIN
+from flightmart.sources.scratch import materialize_and_measure
 
 
 def delay_effects(flights: DataFrame, penalty: float = 10.0) -> DataFrame:

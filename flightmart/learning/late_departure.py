@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.flights import late_flag
-from flightmart.operators.iteration import materialize_and_measure
 from flightmart.schemas import CARRIER, DEST, FLIGHT_NUMBER, ORIGIN
-from flightmart.sources.scratch import literal_frame
+from flightmart.sources.scratch import literal_frame, materialize_and_measure
 
 # The columns behind each term. A numbered service also stands for its time of day.
 FACTORS = {

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.flights import late_flag
-from flightmart.operators.iteration import materialize_and_measure
 from flightmart.operators.numbering import with_gapless_ids
 from flightmart.schemas import ORIGIN
+from flightmart.sources.scratch import materialize_and_measure
 
 PROFILE = ("avg_dep_delay", "late_share", "avg_taxi_out", "avg_distance")
 

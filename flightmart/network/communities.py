@@ -9,9 +9,9 @@ the single best one, so modularity rises with every pass and the search ends at
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.operators.iteration import materialize_and_measure
 from flightmart.operators.ranking import top_n_per_group
 from flightmart.schemas import DEST, ORIGIN
+from flightmart.sources.scratch import materialize_and_measure
 
 
 def communities(flights: DataFrame, tolerance: float = 0.0005) -> DataFrame:

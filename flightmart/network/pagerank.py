@@ -13,10 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.operators.iteration import materialize_and_measure
 from flightmart.operators.joins import broadcast_if_small
 from flightmart.schemas import DEST, ORIGIN
-from flightmart.sources.scratch import materialize
+from flightmart.sources.scratch import materialize, materialize_and_measure
 
 _STEPS = 12
 _STEP_PAIRS = list(combinations_with_replacement(range(_STEPS), 2))

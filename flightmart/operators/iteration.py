@@ -2,17 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.sources.scratch import materialize
-
-
-def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Materialize ``rows`` and compute aggregates over them in the same Spark job."""
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+from flightmart.sources.scratch import materialize_and_measure
 
 
 def until_settled(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.plans.cleaning import clean_flights
 from flightmart.quality import completeness, drift, keys, profiling, repairs, values
+from flightmart.sources.archive import check_archive
 from flightmart.sources.datasets import load, load_stored
-from flightmart.sources.deliveries import check_archive
 
 
 def csv_source_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,6 +44,13 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and compute aggregates over the rows in the same Spark job."""
+    observation = Observation()
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block; the copy is removed afterwards."""

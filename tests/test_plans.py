@@ -9,6 +9,7 @@ import pytest
 from flightmart.analytics import airports as airport_analyses
 from flightmart.operators.joins import broadcast_if_small
 from flightmart.plans import cleaning, models, totals
+from flightmart.quality import keys
 from flightmart.registry import QUERIES
 from flightmart.sources.datasets import load, load_stored
 
@@ -24,9 +25,9 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
-def plan_of(rows) -> str:
+def plan_of(rows, mode: str = "formatted") -> str:
     with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 
@@ -51,6 +52,16 @@ def test_cleaning_is_one_narrow_scan_and_one_shuffle_after_merging_copies(spark,
     assert (steps(cleaned, "Exchange"), steps(cleaned, "HashAggregate")) == (1, 2)
 
 
+@pytest.mark.parametrize(
+    "plan", [cleaning.clean_flights, cleaning.incomplete_records, keys.repeated_flight_keys]
+)
+def test_wide_parsing_compiles_to_methods_that_the_jvm_will_optimize(spark, data_dir, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    code = plan_of(plan(load(session, data_dir, "raw_flights")), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_both_ends_of_a_flight_are_read_in_one_scan(spark, data_dir):
     dimension = cleaning.airport_dimension(load(spark, data_dir, "raw_flights"))
     assert [len(columns) for columns in scanned_columns(dimension)] == [8]
