@@ -128,7 +128,7 @@ def aircraft_rotation_delay_chains(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median and tail arrival delay per airline, by month and overall."""
+    """Median and tail arrival delay per airline, by month and overall, from small summaries."""
     return sketches.arrival_delay_quantiles(load(spark, data_dir, "stored_flights"))
 
 

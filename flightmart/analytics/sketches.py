@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.flights import month_start
+from flightmart.operators.quantiles import histogram, with_percentiles
 from flightmart.schemas import CARRIER, DEST, FLIGHT_KEY, FLIGHT_NUMBER, ORIGIN, Table
 
 SERVICE_SKETCHES = Table(
@@ -14,17 +15,18 @@ SERVICE_SKETCHES = Table(
 _SKETCH_BITS = 14
 
 
-def arrival_delay_quantiles(flights: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def arrival_delay_quantiles(flights: DataFrame) -> DataFrame:
     """Median and tail arrival delay per airline, by month and (``month_start`` null) overall.
 
-    Each is a delay that occurs, and its rank is off by at most ``rank_error`` of the group's size.
+    The rank error is zero. Delays are whole minutes, so a counter per minute is as small as a
+    quantile sketch, merges from months into a total just as well, and is faster to fill.
     """
-    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    group, percents = [CARRIER, "month_start"], {"p50": 50, "p90": 90, "p99": 99}
     known = flights.select(CARRIER, month_start(), "arr_delay").dropna()
-    estimates = F.percentile_approx("arr_delay", list(shares.values()), int(1 / rank_error))
-    return known.groupingSets([[CARRIER, "month_start"], [CARRIER]], CARRIER, "month_start").agg(
-        F.count("*").alias("flights"), *[estimates[i].alias(name) for i, name in enumerate(shares)]
-    )
+    also_overall = F.explode(F.array("month_start", F.lit(None)))
+    bins = histogram(known, group, "arr_delay").withColumn("month_start", also_overall)
+    ranked = with_percentiles(bins, group, "arr_delay", percents)
+    return ranked.select(*group, F.col("group_size").alias("flights"), *percents).distinct()
 
 
 def service_sketches(flights: DataFrame) -> DataFrame:

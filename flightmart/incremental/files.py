@@ -46,7 +46,7 @@ def _load(deliveries: Deliveries, warehouse: Warehouse) -> None:
     # Files count as arriving in name order, so a flight is credited to the first that has it.
     credited = flights.groupBy(*FLIGHT_COLUMNS).agg(F.min("file_name").alias("file_name"))
     with materialized(credited) as delivered, warehouse.release() as release:
-        added = with_new_ids(unseen_rows(delivered, warehouse, FLIGHTS), warehouse, release)
+        added = with_new_ids(unseen_rows(delivered, release, FLIGHTS), warehouse, release)
         counts = added.groupBy("file_name").count()
         ledger = deliveries.files.join(counts, "file_name", "left").select(
             "file_name",

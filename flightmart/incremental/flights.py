@@ -30,9 +30,9 @@ def with_new_ids(rows: DataFrame, warehouse: Warehouse, release: Release) -> Dat
     return numbered
 
 
-def unseen_rows(rows: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
+def unseen_rows(rows: DataFrame, release: Release, table: Table) -> DataFrame:
     """Those ``rows`` that ``table`` doesn't hold yet, going by the columns they have in common."""
-    stored = warehouse.read(table, days_of(rows, table.date_column))
+    stored = release.read(table, days_of(rows, table.date_column))
     return rows.join(stored, [name for name in rows.columns if name in stored.columns], "left_anti")
 
 

@@ -26,10 +26,11 @@ _CLOCK_TIMES = {
 
 def check_rule_violations(flights: DataFrame) -> DataFrame:
     """Each negative measure of each flight, with the number of flights that break the same rule."""
-    violations = (
+    violations = materialize(
         check_violations(flights, flight_rules())
         .unpivot(["id", "failed_rules"], list(NON_NEGATIVE_MEASURES), "measure", "measure_value")
         .where(F.array_contains("failed_rules", F.col("measure")))
+        .drop("failed_rules")
     )
     # One row per rule, so at most eleven rows are broadcast.
     totals = violations.groupBy("measure").agg(F.count("*").alias("rule_violations"))

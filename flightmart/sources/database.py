@@ -17,6 +17,14 @@ from flightmart.sources.scratch import scratch_path
 
 _SETTINGS_PREFIX = "spark.flightmart.jdbc."
 
+# Derby's own defaults suit small transactions, not bulk loads.
+_EMBEDDED_SETTINGS = {
+    "derby.storage.pageCacheSize": "8000",
+    "derby.storage.logBufferSize": str(2**20),
+    "derby.storage.logSwitchInterval": str(32 * 2**20),
+    "derby.storage.checkpointInterval": str(128 * 2**20),
+}
+
 
 def quoted(identifier: str) -> str:
     """An SQL identifier that keeps its exact spelling."""
@@ -142,7 +150,8 @@ def named_or_embedded_database(spark: SparkSession) -> Database:
     single_process = spark.sparkContext.master.partition("[")[0] == "local" and scheme == "file"
     if spark.conf.get(f"{_SETTINGS_PREFIX}url", None) or not single_process:
         return named_database(spark)
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}.log")
+    for name, value in {**_EMBEDDED_SETTINGS, "derby.stream.error.file": f"{path}.log"}.items():
+        spark._jvm.System.getProperties().putIfAbsent(name, value)
     return Database(f"jdbc:derby:{path};create=true")
 
 

@@ -16,14 +16,14 @@ from threading import RLock
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.errors import PublishConflict, SourceError
 from flightmart.functions.rules import holds
 from flightmart.schemas import Table
 from flightmart.sources import catalog
-from flightmart.sources.files import Folder
+from flightmart.sources.files import Folder, without_wildcards
 from flightmart.sources.scratch import literal_frame, scratch_path
 
 log = logging.getLogger(__name__)
@@ -70,10 +70,7 @@ class Warehouse:
         entry = self._manifest()["tables"].get(table.name)
         if entry is None:
             raise SourceError(f"{self.root} has no table {table.name}")
-        if days is None:
-            return self._scan(table, entry["folders"])
-        rows = self._scan(table, _folders_of(entry["folders"], days))
-        return rows.where(F.to_date(table.date_column).isin(*days))
+        return self._scan(table, entry["folders"], days)
 
     def properties(self, table: Table) -> dict:
         """Progress notes that were published together with the table's rows."""
@@ -122,10 +119,14 @@ class Warehouse:
             if (name, write) not in used
         ]
 
-    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+    def _scan(
+        self, table: Table, folders: Collection[str], days: Collection[date] | None = None
+    ) -> DataFrame:
+        if days is not None:
+            return self._scan(table, _folders_of(folders, days)).where(_is_on(table, days))
         if not folders:
             return literal_frame(self.spark, [], table.ddl)
-        paths = [f"{self.root}/{table.name}/{folder}" for folder in folders]
+        paths = [without_wildcards(f"{self.root}/{table.name}/{folder}") for folder in folders]
         return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _manifest(self) -> dict:
@@ -165,34 +166,35 @@ class Warehouse:
 
 
 class Release:
-    """Changes that are written but not yet published. A write returns its rows as written."""
+    """Changes that are written but not yet published."""
 
     def __init__(self, warehouse: Warehouse, base: dict[str, dict]):
         self._warehouse = warehouse
         self.base = base
         self.entries: dict[Table, dict] = {}
 
+    def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
+        """The table, or these ``days`` of it, with the changes so far."""
+        return self._warehouse._scan(table, self._entry(table)["folders"], days)
+
     def replace(self, table: Table, rows: DataFrame, by_date: bool = False) -> DataFrame:
-        """Replace the whole table. ``by_date`` lays it out for later changes to single days."""
-        folders = self._write(table, rows, by_date)
-        self.entries[table] = {**_new_entry(), "folders": folders}
-        return self._warehouse._scan(table, folders)
+        """Replace the table and return it. ``by_date`` lays it out for changes to single days."""
+        self.entries[table] = {**_new_entry(), "folders": self._write(table, rows, by_date)}
+        return self.read(table)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
         folders = self._write(table, rows, by_date=table.date_column is not None)
         self._update(table, folders=self._entry(table)["folders"] + folders)
-        return self._warehouse._scan(table, folders)
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> DataFrame:
+    def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         """Replace the rows of ``days`` by ``rows``. Folders without such a day stay untouched."""
         folders = self._entry(table)["folders"]
         touched = set(_folders_of(folders, days))
-        replaced = holds(F.to_date(table.date_column).isin(*days))
-        wider = [folder for folder in touched if "/day=" not in folder]
-        other_days = self._warehouse._scan(table, wider).where(~replaced)
+        wider = [folder for folder in touched if not _period(folder).startswith("day=")]
+        other_days = self._warehouse._scan(table, wider).where(~holds(_is_on(table, days)))
         self._update(table, folders=[folder for folder in folders if folder not in touched])
-        return self.append(table, other_days.union(_conform(rows, table))).where(replaced)
+        self.append(table, other_days.union(_conform(rows, table)))
 
     def compact(self, table: Table) -> None:
         """Merge the folders that share a period. Periods with one folder stay untouched."""
@@ -250,7 +252,13 @@ def _conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(*table.schema.names).to(table.schema)
 
 
-def _folders_of(folders: list[str], days: Collection[date]) -> list[str]:
+def _is_on(table: Table, days: Collection[date]) -> Column:
+    # As one SQL text, a year of days takes one call to the JVM rather than a thousand.
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"to_date({table.date_column}) IN ({listed})" if days else "false")
+
+
+def _folders_of(folders: Collection[str], days: Collection[date]) -> list[str]:
     """The folders that can hold one of ``days``: their periods', and those not split by date."""
     wanted = {name for day in days for name in ("", f"day={day}", f"month={day.replace(day=1)}")}
     return [folder for folder in folders if _period(folder) in wanted]

@@ -7,7 +7,7 @@ from flightmart.functions.flights import late_flag
 from flightmart.functions.parsing import parse_int
 from flightmart.plans.reports import is_departure_report
 from flightmart.schemas import Table
-from flightmart.sources.warehouse import Release, Warehouse, days_of
+from flightmart.sources.warehouse import Release, days_of
 from flightmart.streaming.arrivals import first_arrivals
 from flightmart.streaming.runner import StreamJob
 
@@ -45,7 +45,7 @@ def new_late_departures(reports: DataFrame) -> DataFrame:
     return first_arrivals(departures(reports).where(F.col("dep_delay") > 0))
 
 
-def add_to_windows(batch: DataFrame, warehouse: Warehouse, release: Release) -> None:
+def add_to_windows(batch: DataFrame, release: Release) -> None:
     """Add new departures to their windows, including those that were written long ago."""
     placed = batch.select(F.window("reported_at", WINDOW_LENGTH, WINDOW_SLIDE), *batch.columns)
     additions = placed.select(
@@ -57,7 +57,7 @@ def add_to_windows(batch: DataFrame, warehouse: Warehouse, release: Release) ->
         F.col("dep_delay").alias("total_delay"),
     )
     days = days_of(additions, "window_start")
-    both = warehouse.read(DELAY_WINDOWS, days).select(*additions.columns).union(additions)
+    both = release.read(DELAY_WINDOWS, days).select(*additions.columns).union(additions)
     windows = both.groupBy("airport", "window_start", "window_end").agg(
         *[F.sum(name).alias(name) for name in ("departures", "late_departures", "total_delay")]
     )
@@ -65,7 +65,7 @@ def add_to_windows(batch: DataFrame, warehouse: Warehouse, release: Release) ->
     release.replace_days(DELAY_WINDOWS, windows.withColumn("avg_dep_delay", mean), days)
 
 
-def extend_episodes(batch: DataFrame, warehouse: Warehouse, release: Release) -> None:
+def extend_episodes(batch: DataFrame, release: Release) -> None:
     """Merge new late departures into the episodes around them; one report can join two episodes."""
     # A clock hour can't hold a gap of over an hour, so even a hub adds one piece per hour at most.
     pieces = batch.groupBy("airport", F.window("reported_at", "1 hour")).agg(
@@ -80,8 +80,8 @@ def extend_episodes(batch: DataFrame, warehouse: Warehouse, release: Release) ->
         return
     earliest, latest = (F.lit(moment.isoformat()).cast("timestamp_ntz") for moment in reach)
     near = (F.col("last_at") >= earliest) & (F.col("first_at") <= latest)
-    days = days_of(warehouse.read(DELAY_EPISODES).where(near), "last_at")
-    both = warehouse.read(DELAY_EPISODES, days).unionByName(pieces.drop("window"))
+    days = days_of(release.read(DELAY_EPISODES).where(near), "last_at")
+    both = release.read(DELAY_EPISODES, days).unionByName(pieces.drop("window"))
     release.replace_days(DELAY_EPISODES, join_pieces(both), days)
 
 

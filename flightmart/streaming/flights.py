@@ -14,7 +14,7 @@ from flightmart.plans.cleaning import filled_flights
 from flightmart.plans.reports import is_departure_report, keyed_reports, latest_reports
 from flightmart.schemas import FLIGHT_DDL, FLIGHT_KEY, FLIGHT_KEY_DDL, Table
 from flightmart.session import side_by_side
-from flightmart.sources.warehouse import Release, Warehouse, days_of
+from flightmart.sources.warehouse import Release, days_of
 from flightmart.streaming.runner import StreamJob
 
 _REPORT = "report_id bigint, reported_at timestamp_ntz"
@@ -36,13 +36,13 @@ DEPARTURE_MATCHES = Table(
 OVERDUE_AFTER = "INTERVAL 24 HOURS"
 
 
-def append_new_flights(batch: DataFrame, warehouse: Warehouse, release: Release) -> None:
+def append_new_flights(batch: DataFrame, release: Release) -> None:
     """Append the distinct valid and the distinct rejected flights that aren't stored yet."""
     valid, rejected = split_valid(batch.distinct(), flight_rules())
     side_by_side(
-        warehouse.spark,
-        lambda: release.append(LIVE_FLIGHTS, unseen_rows(valid, warehouse, LIVE_FLIGHTS)),
-        lambda: release.append(LIVE_REJECTED, unseen_rows(rejected, warehouse, LIVE_REJECTED)),
+        batch.sparkSession,
+        lambda: release.append(LIVE_FLIGHTS, unseen_rows(valid, release, LIVE_FLIGHTS)),
+        lambda: release.append(LIVE_REJECTED, unseen_rows(rejected, release, LIVE_REJECTED)),
     )
 
 
@@ -58,13 +58,11 @@ def statuses(reports: DataFrame) -> DataFrame:
     return keyed_reports(reports, {"status": status, **typed_measures(["dep_delay", "arr_delay"])})
 
 
-def upsert_statuses(
-    batch: DataFrame, warehouse: Warehouse, release: Release, table: Table = FLIGHT_STATUS
-) -> tuple[DataFrame, DataFrame]:
-    """Keep each flight's latest status; returns the affected days' rows before and after."""
+def upsert_statuses(batch: DataFrame, release: Release) -> None:
+    """Keep each flight's latest status; an older report never overwrites a newer one."""
     days = days_of(batch, "fl_date")
-    before = warehouse.read(table, days)
-    return before, release.replace_days(table, latest_reports(before.unionByName(batch)), days)
+    both = release.read(FLIGHT_STATUS, days).unionByName(batch)
+    release.replace_days(FLIGHT_STATUS, latest_reports(both), days)
 
 
 def events(reports: DataFrame) -> DataFrame:
@@ -83,12 +81,13 @@ def match_departures(all_events: DataFrame) -> DataFrame:
     )
 
 
-def rematch_days(batch: DataFrame, warehouse: Warehouse, release: Release) -> None:
+def rematch_days(batch: DataFrame, release: Release) -> None:
     """Match the batch's days anew, since a late report can close a flight that was overdue."""
     days = days_of(batch, "fl_date")
-    earlier = warehouse.read(FLIGHT_EVENTS, days)
-    new = release.append(FLIGHT_EVENTS, batch.distinct().join(earlier, "report_id", "left_anti"))
-    release.replace_days(DEPARTURE_MATCHES, match_departures(earlier.unionByName(new)), days)
+    earlier = release.read(FLIGHT_EVENTS, days)
+    release.append(FLIGHT_EVENTS, batch.distinct().join(earlier, "report_id", "left_anti"))
+    matches = match_departures(release.read(FLIGHT_EVENTS, days))
+    release.replace_days(DEPARTURE_MATCHES, matches, days)
 
 
 INGEST = StreamJob(LIVE_FLIGHTS, filled_flights, append_new_flights, (LIVE_REJECTED,))

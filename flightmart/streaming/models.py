@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from flightmart.jobs import build
 from flightmart.plans.cleaning import completed_records
 from flightmart.plans.models import airport_traffic, with_location
-from flightmart.plans.reports import keyed_reports
+from flightmart.plans.reports import keyed_reports, latest_reports
 from flightmart.plans.totals import TOTALS_DDL, add_up, best_airlines_at_hubs, delay_totals
 from flightmart.schemas import AIRPORTS, CARRIER, FLIGHT_KEY, ORIGIN, Table
-from flightmart.sources.warehouse import Release, Warehouse
+from flightmart.sources.warehouse import Release, days_of
 from flightmart.streaming.arrivals import first_arrivals
-from flightmart.streaming.flights import FLIGHT_STATUS, statuses, upsert_statuses
+from flightmart.streaming.flights import FLIGHT_STATUS, statuses
 from flightmart.streaming.runner import StreamJob
 
 LIVE_TOP_AIRPORTS = Table("live_top_airports", build.TOP_AIRPORTS.ddl)
@@ -33,25 +33,28 @@ def new_flights(reports: DataFrame) -> DataFrame:
     return first_arrivals(keyed_reports(completed_records(reports)).select(*FLIGHT_KEY))
 
 
-def add_traffic(batch: DataFrame, warehouse: Warehouse, release: Release) -> None:
+def add_traffic(batch: DataFrame, release: Release) -> None:
     """Add new flights to the departures and arrivals of their airports."""
-    both = warehouse.read(TRAFFIC_TOTALS).unionByName(airport_traffic(batch))
+    both = release.read(TRAFFIC_TOTALS).unionByName(airport_traffic(batch))
     totals = both.groupBy("airport").agg(*[F.sum(name).alias(name) for name in both.columns[1:]])
     totals = release.replace(TRAFFIC_TOTALS, totals)
-    release.replace(LIVE_TOP_AIRPORTS, with_location(totals, warehouse.read(AIRPORTS)))
+    release.replace(LIVE_TOP_AIRPORTS, with_location(totals, release.read(AIRPORTS)))
 
 
-def revise_best_airlines(batch: DataFrame, warehouse: Warehouse, release: Release) -> None:
+def revise_best_airlines(batch: DataFrame, release: Release) -> None:
     """Take the affected days out of the totals, put them back as corrected, and rank anew."""
-    before, after = upsert_statuses(batch, warehouse, release, COUNTED_STATUS)
+    days = days_of(batch, "fl_date")
+    before = release.read(COUNTED_STATUS, days)
+    release.replace_days(COUNTED_STATUS, latest_reports(before.unionByName(batch)), days)
+    after = release.read(COUNTED_STATUS, days)
     counts = F.col("status").isin("departed", "arrived") & F.col("dep_delay").isNotNull()
     revised = (
-        warehouse.read(DELAY_TOTALS)
+        release.read(DELAY_TOTALS)
         .unionByName(delay_totals(before.where(counts), sign=-1))
         .unionByName(delay_totals(after.where(counts)))
     )
     totals = release.replace(DELAY_TOTALS, add_up(revised, ORIGIN, CARRIER))
-    release.replace(LIVE_BEST_AIRLINES, best_airlines_at_hubs(totals, warehouse.read(AIRPORTS)))
+    release.replace(LIVE_BEST_AIRLINES, best_airlines_at_hubs(totals, release.read(AIRPORTS)))
 
 
 TOP_AIRPORTS = StreamJob(LIVE_TOP_AIRPORTS, new_flights, add_traffic, (TRAFFIC_TOTALS,))

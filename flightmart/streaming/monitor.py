@@ -7,7 +7,7 @@ from flightmart.functions.flights import typed_key, typed_measures
 from flightmart.functions.rules import any_of, holds
 from flightmart.operators.integrity import mark_orphans
 from flightmart.schemas import AIRPORTS, CARRIER, NON_NEGATIVE_MEASURES, Table
-from flightmart.sources.warehouse import Release, Warehouse, days_of
+from flightmart.sources.warehouse import Release, days_of
 from flightmart.streaming.arrivals import count_arrivals
 from flightmart.streaming.runner import StreamJob
 
@@ -41,10 +41,10 @@ def findings(reports: DataFrame) -> DataFrame:
     return counted.where(F.col("is_new") | F.col("report").isNull())
 
 
-def add_findings(batch: DataFrame, warehouse: Warehouse, release: Release) -> None:
+def add_findings(batch: DataFrame, release: Release) -> None:
     """Add new reports to their day's counts, checking codes against the current airports."""
     reports = batch.select(*_GROUP, "deliveries", "report.*")
-    marked = mark_orphans(reports, ["origin", "dest"], warehouse.read(AIRPORTS).select("id"))
+    marked = mark_orphans(reports, ["origin", "dest"], release.read(AIRPORTS).select("id"))
     additions = marked.groupBy(*_GROUP).agg(
         F.max("deliveries").alias("deliveries"),
         F.count("report_id").alias("reports"),
@@ -53,7 +53,7 @@ def add_findings(batch: DataFrame, warehouse: Warehouse, release: Release) -> No
         F.count_if("negative_measure").alias("negative_measures"),
     )
     days = days_of(batch, "report_date")
-    both = warehouse.read(REPORT_QUALITY, days).unionByName(additions)
+    both = release.read(REPORT_QUALITY, days).unionByName(additions)
     totals = both.groupBy(*_GROUP).agg(
         F.max("deliveries").alias("deliveries"), *[F.sum(name).alias(name) for name in _COUNTS]
     )

@@ -29,12 +29,12 @@ class StreamJob:
     """A result table and how it follows the reports.
 
     ``changes`` transforms the stream. ``apply`` folds one micro-batch of it into ``result`` and the
-    ``helpers``, reading from the warehouse and writing to the release.
+    ``helpers``, all of which are then published together with the batch's id.
     """
 
     result: Table
     changes: Callable[[DataFrame], DataFrame]
-    apply: Callable[[DataFrame, Warehouse, Release], object]
+    apply: Callable[[DataFrame, Release], None]
     helpers: tuple[Table, ...] = ()
 
 
@@ -109,7 +109,7 @@ def _publish(job: StreamJob, warehouse: Warehouse, batch: DataFrame, batch_id: i
         # Writing the batch runs it exactly once, which commits its state even if it is a repeat.
         batch.write.parquet(path)
         if batch_id > published:
-            job.apply(warehouse.spark.read.schema(batch.schema).parquet(path), warehouse, release)
+            job.apply(warehouse.spark.read.schema(batch.schema).parquet(path), release)
             release.note(job.result, batch_id=batch_id)
 
 

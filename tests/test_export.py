@@ -33,7 +33,7 @@ def test_flights_come_back_unchanged_or_are_set_aside(spark, warehouse, database
     ]
 
 
-def test_the_database_enforces_keys_references_and_checks(spark, database):
+def test_the_database_enforces_its_keys_and_checks(spark, database):
     changes = {
         "FLIGHT_KEY": '"id" = 1',
         "ORIGIN_IS_KNOWN": "\"origin_airport_id\" = 'BBB '",

@@ -95,7 +95,13 @@ def test_keys_must_be_unique_and_never_null(spark):
     assert rows_of(integrity.key_violations(keys, ["id"])) == [(None, 1), ("a", 2)]
 
 
-def test_a_null_reference_is_no_orphan(spark):
+def test_bit_masks_find_exactly_the_ranges_with_a_repeated_or_null_id(spark):
+    ids = [*range(-130, 130), 2**63 - 1, -(2**63), -1, 63, 63, None]
+    broken = integrity.broken_id_ranges(literal_frame(spark, list(zip(ids)), "id bigint"), "id")
+    assert rows_of(broken) == [(None, 1), (-64, 1), (0, 2)]
+
+
+def test_a_null_foreign_key_is_no_orphan(spark):
     children = literal_frame(spark, [(1, "a", None), (2, "A", "b")], "id int, x string, y string")
     parents = literal_frame(spark, [("a",), ("a",), (None,)], "id string")
     assert rows_of(integrity.orphans(children, ["x", "y"], parents)) == [
