@@ -1,25 +1,26 @@
 """Scheduled connections, and how many of them delays broke.
 
-The number of connections at a hub grows with the square of its traffic, so they are counted
-without ever pairing flights:
-
-- Flights with equal times are merged into weighted cells.
-- An arrival is matched with the *minutes* in its connection window that have departures, of which
-  there is a fixed number at most. A running count within each minute then says how many of its
-  departures had gone before the passengers could reach them.
-- Flying straight back is no connection. Every flight is therefore counted once among all of its
-  airline's flights at the airport, and once, negatively, among those that share its other end.
+The number of connections at a hub grows with the square of its traffic, so they are counted with
+running sums, and no flight is ever joined to another:
+
+- Time is cut into blocks as long as the connection window. An arrival's window then opens at some
+  offset into one block, and closes just before the same offset into the next.
+- Flights with equal routes and times merge into weighted cells. That bounds a block by the clock
+  and the route map, whatever the traffic.
+- Flying straight back is no connection. So every flight is counted in two pools: among all its
+  airline's flights at the airport and, negatively, among those that share its other end.
 """
 
-from pyspark.sql import DataFrame, Window
+from math import isqrt
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightmart.functions.flights import scheduled_departure, typed_measures
 from flightmart.plans.cleaning import operated_flights
 from flightmart.schemas import CARRIER
-from flightmart.sources.scratch import materialize
 
-_POOL = ("airport", CARRIER, "sign", "other_end")
+_BLOCK = ("block", "airport", CARRIER, "sign", "other_end")
 
 
 def missed_connections(
@@ -30,57 +31,90 @@ def missed_connections(
     A connection is an arrival and a departure scheduled ``min_layover`` to ``max_layover`` minutes
     later. It is missed if less than ``min_transfer`` minutes actually lay between them.
     """
-    cells = materialize(_cells(raw))
-    departures = cells.where(F.col("leaving") > 0).drop("arriving")
-    arrivals = cells.where(F.col("arriving") > 0).drop("leaving")
-
-    slots = departures.groupBy(*_POOL, F.col("scheduled").alias("slot")).agg(
-        F.min("actual").alias("first_gone"), F.max("actual").alias("last_gone")
-    )
-    opens, closes = F.col("scheduled") + min_layover, F.col("scheduled") + max_layover
     width = max_layover - min_layover + 1
-    blocks = F.sequence(F.floor(opens / width), F.floor(closes / width))
-    # Being ready before a slot's first departure, or after its last, is the same at any distance.
-    at_gate = F.col("actual") + min_transfer
-    ready = F.greatest("first_gone", F.least(at_gate, F.col("last_gone") + 1))
-    transfers = (
-        arrivals.withColumn("block", F.explode(blocks))
-        .join(slots.withColumn("block", F.floor(F.col("slot") / width)), [*_POOL, "block"])
-        .where(F.col("slot").between(opens, closes))
-        .groupBy(*_POOL, F.col("slot").alias("scheduled"), ready.alias("actual"))
-        .agg(F.sum("arriving").alias("arriving"))
-    )
-
-    slot = Window.partitionBy(*_POOL, "scheduled").orderBy("actual")
-    whole_slot = slot.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    timeline = transfers.unionByName(departures, allowMissingColumns=True).withColumns(
+    by_offset = Window.partitionBy(*_BLOCK).orderBy("offset")
+    whole = by_offset.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cells = _cells(_movements(raw, min_layover, min_transfer), width).withColumns(
         {
-            "offered": F.sum("leaving").over(whole_slot),
-            "gone": F.sum("leaving").over(slot.rangeBetween(Window.unboundedPreceding, -1)),
+            "connections": _in_windows(_leaving(whole), _leaving(_before("offset"))),
+            "arrivals": F.sum(F.col("opening") + F.col("closing")).over(whole),
         }
     )
-    weight = F.col("sign") * F.col("arriving")
-    totals = timeline.groupBy("airport", CARRIER).agg(
-        F.sum(weight * F.col("offered")).alias("connections"),
-        F.sum(weight * F.zeroifnull("gone")).alias("missed"),
+    cells = cells.where("connections > 0 OR (leaving > 0 AND arrivals > 0)")
+
+    # Departures that are gone by a moment *and* have a lower offset are counted digit by digit:
+    # those whose first digit is lower, then those that share it and whose second is lower.
+    base, gone = isqrt(width) + 1, _before("moment")
+    cells = cells.withColumn("first_digit", F.floor(F.col("offset") / base)).withColumns(
+        {"gone": _leaving(gone), "gone_lower": _leaving_below(F.col("first_digit"), base, gone)}
+    )
+    gone_close_by = _leaving_below(F.col("offset") % base, base, _before("moment", "first_digit"))
+    missed = _in_windows(F.col("gone"), F.col("gone_lower") + gone_close_by)
+
+    totals = cells.withColumn("missed", missed).groupBy("airport", CARRIER).agg(
+        *[F.sum(F.col("sign") * F.col(name)).alias(name) for name in ("connections", "missed")]
     )
     return totals.where(F.col("connections") > 0)
 
 
-def _cells(raw: DataFrame) -> DataFrame:
-    """The flights ``leaving`` and ``arriving`` per pool, scheduled minute and actual minute."""
+def _movements(raw: DataFrame, min_layover: int, min_transfer: int) -> DataFrame:
+    """Departures and arrivals, with those that have equal routes and times merged into ``flights``.
+
+    For a departure, ``scheduled`` and ``moment`` are when it was due and when it left. For an
+    arrival, they are when its window opens and when its passengers could be at the next gate.
+    """
     columns = {name: F.col(name) for name in (CARRIER, "origin", "dest")}
     columns |= typed_measures(["crs_elapsed_time", "dep_delay", "arr_delay"])
     flights = operated_flights(raw, {**columns, "departs": scheduled_departure()})
-    ends = flights.where(F.col("crs_elapsed_time") > 0).selectExpr(
+    arrives = F.col("departs") + F.col("crs_elapsed_time")
+    flights = flights.where(F.col("crs_elapsed_time") > 0).withColumns(
+        {"opens": arrives + min_layover, "ready": arrives + F.col("arr_delay") + min_transfer}
+    )
+    ends = flights.selectExpr(
         CARRIER,
         """stack(2,
-            true, origin, dest, departs, dep_delay,
-            false, dest, origin, departs + crs_elapsed_time, arr_delay
-        ) AS (leaves, airport, far_end, scheduled, delay)""",
+            true, origin, dest, departs, departs + dep_delay,
+            false, dest, origin, opens, ready
+        ) AS (leaves, airport, far_end, scheduled, moment)""",
     )
-    pooled = ends.selectExpr("*", "stack(2, 1, '', -1, far_end) AS (sign, other_end)")
-    actual = (F.col("scheduled") + F.col("delay")).alias("actual")
-    return pooled.groupBy(*_POOL, "scheduled", actual).agg(
-        F.count_if("leaves").alias("leaving"), F.count_if(~F.col("leaves")).alias("arriving")
+    return ends.groupBy(*ends.columns).agg(F.count("*").alias("flights"))
+
+
+def _cells(movements: DataFrame, width: int) -> DataFrame:
+    """Departures ``leaving``, and windows ``opening`` and ``closing``, per block and ``offset``."""
+    pooled = movements.selectExpr(
+        "*",
+        "stack(2, 1, '', -1, far_end) AS (sign, other_end)",
+        f"floor(scheduled / {width}) AS own_block",
+        f"pmod(scheduled, {width}) AS offset",
+    )
+    return pooled.selectExpr("*", "explode(if(leaves, array(0), array(0, 1))) AS ahead").selectExpr(
+        "own_block + ahead AS block",
+        *_BLOCK[1:],
+        "offset",
+        "moment",
+        "if(leaves, flights, 0) AS leaving",
+        "if(NOT leaves AND ahead = 0, flights, 0) AS opening",
+        "if(ahead = 1, flights, 0) AS closing",
     )
+
+
+def _in_windows(in_block: Column, at_lower_offsets: Column) -> Column:
+    """Departures in the windows of a cell's arrivals, given how many lie where in its block."""
+    return F.col("opening") * (in_block - at_lower_offsets) + F.col("closing") * at_lower_offsets
+
+
+def _before(order: str, *shared: str) -> WindowSpec:
+    """The block's cells with the same ``shared`` values and a strictly lower ``order``."""
+    ordered = Window.partitionBy(*_BLOCK, *shared).orderBy(order)
+    return ordered.rangeBetween(Window.unboundedPreceding, -1)
+
+
+def _leaving(cells: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum("leaving").over(cells))
+
+
+def _leaving_below(digit: Column, base: int, cells: WindowSpec) -> Column:
+    """The departures in those ``cells`` whose ``digit`` is lower than this cell's."""
+    sums = [F.sum(F.when(digit < limit, F.col("leaving"))).over(cells) for limit in range(1, base)]
+    return F.zeroifnull(F.get(F.array(*sums), digit.cast("int") - 1))

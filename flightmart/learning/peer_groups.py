@@ -1,12 +1,11 @@
 """Peer groups of airports with similar delays, taxi times and flight lengths."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.errors import FlightMartError
 from flightmart.functions.flights import late_flag
 from flightmart.operators.numbering import with_gapless_ids
 from flightmart.schemas import ORIGIN
@@ -14,6 +13,8 @@ from flightmart.sources.scratch import materialize_and_measure
 
 PROFILE = ("avg_dep_delay", "late_share", "avg_taxi_out", "avg_distance")
 
+_MAX_STARTS = 20
+
 
 def airport_profiles(flights: DataFrame, min_flights: int = 20) -> DataFrame:
     """The ``PROFILE`` of every airport with at least ``min_flights`` fully measured departures."""
@@ -42,8 +43,9 @@ def peer_groups(profiles: DataFrame, groups: int = 5) -> DataFrame:
     scaled = [(F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in scale.items()]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     # K-means can, rarely, end with an empty group; another start resolves that.
-    for seed in count():
+    for seed in range(_MAX_STARTS):
         kmeans = KMeans(k=groups, seed=seed, maxIter=300, tol=0.0, predictionCol="cluster_id")
         model = kmeans.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == groups:
             return model.transform(points).drop("features")
+    raise FlightMartError(f"the airports are too alike to form {groups} groups")

@@ -18,14 +18,20 @@ _LAST_TRAINING_MONTH = 9
 
 def late_departure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each later flight's late-departure label and its predicted probability."""
-    later, model = _fit_late_departure(spark, data_dir)
+    flights = load(spark, data_dir, "stored_flights").dropna(subset="dep_delay")
+    earlier, later = _split(flights_late_binary(flights))
+    model = scratch_path(spark)
+    late_departure.fit(earlier, model)
     return late_departure.score(later, model).select("id", "is_late", "late_probability")
 
 
 def late_departure_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each later flight's risk of leaving late, split into airline, airport, route and calendar."""
-    later, model = _fit_late_departure(spark, data_dir)
-    return late_departure.explain(later.select("id", *FLIGHT_KEY, "is_late"), model)
+    """Every flight's risk of leaving late, split into airline, airport, route and calendar."""
+    flights = flights_late_binary(load(spark, data_dir, "stored_flights"))
+    earlier, _ = _split(flights)
+    model = scratch_path(spark)
+    late_departure.fit(earlier, model)
+    return late_departure.explain(flights.select("id", *FLIGHT_KEY, "is_late"), model)
 
 
 def arrival_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +66,3 @@ def airport_delay_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def _split(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
     for_training = F.month("fl_date") <= _LAST_TRAINING_MONTH
     return flights.where(for_training), flights.where(~for_training)
-
-
-def _fit_late_departure(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    flights = load(spark, data_dir, "stored_flights").dropna(subset="dep_delay")
-    earlier, later = _split(flights_late_binary(flights))
-    model = scratch_path(spark)
-    late_departure.fit(earlier, model)
-    return later, model

@@ -91,7 +91,7 @@ def replay(job: StreamJob, archive: str, warehouse: Warehouse, **options) -> Dat
 @contextmanager
 def _as_inbox(spark: SparkSession, archive: str) -> Iterator[str]:
     """A folder of files is streamed where it lies. A single file is cut into several first."""
-    reports = read_parquet(spark, archive)
+    reports = spark.read.schema(REPORT_DDL).parquet(archive)
     if len(reports.inputFiles()) > 1:
         yield archive
         return

@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = get_session(
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that retries can be tested.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             # Tests run many plans on few rows, which the JVM's quick compiler suits best.

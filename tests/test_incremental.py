@@ -145,8 +145,10 @@ def test_a_new_hub_brings_its_history_and_a_month_counts_once(spark, warehouse):
     hub_delays.add_flights(flight_frame(spark, stored), "stored", airports, warehouse)
     assert values_of(warehouse.read(hub_delays.HUB_DELAYS), "airline_code") == list("ABCDE")
 
-    month = flight_frame(spark, [flight(9, "FFF", op_unique_carrier="F", dep_delay=30)])
+    days = [date(2024, 1, 9), date(2024, 2, 9), None]
+    months = [flight(9, "FFF", op_unique_carrier="F", dep_delay=30, fl_date=day) for day in days]
+    hub_delays.add_months(flight_frame(spark, months[:1]), airports, warehouse)
     for _ in range(2):
-        hub_delays.add_months(month, airports, warehouse)
+        hub_delays.add_months(flight_frame(spark, months), airports, warehouse, max_steps=2)
     model = rows_of(warehouse.read(hub_delays.HUB_DELAYS))
-    assert model == [*[(airline, 1, 10.0) for airline in "ABCD"], ("F", 2, 20.0)]
+    assert model == [*[(airline, 1, 10.0) for airline in "ABCD"], ("F", 4, 25.0)]
