@@ -42,6 +42,8 @@ def merge_reports(reports: DataFrame, warehouse: Warehouse) -> None:
     A cancellation or diversion deletes the flight. A complete and valid report replaces all its
     stored rows by one that keeps their lowest id, or is inserted under a new id. Any other latest
     report, and every report without a whole key, goes to ``unapplied_reports``.
+
+    The table doesn't record when a flight was last reported, so merge batches in order of issue.
     """
     warehouse.create_tables(FLIGHTS, UNAPPLIED_REPORTS)
     with warehouse.release() as release:

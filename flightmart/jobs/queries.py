@@ -15,7 +15,7 @@ from flightmart.schemas import AIRPORTS, CARRIER, FLIGHT_NUMBER, FLIGHTS, RAW_DD
 from flightmart.sources.archive import read_archive, restore_archive
 from flightmart.sources.database import named_or_embedded_database
 from flightmart.sources.datasets import load, load_stored, table_path
-from flightmart.sources.scratch import literal_frame, scratch_path
+from flightmart.sources.scratch import literal_frame, temporary_path
 from flightmart.sources.warehouse import scratch_warehouse
 
 log = logging.getLogger(__name__)
@@ -31,9 +31,9 @@ def ingest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived deliveries to CSV files and ingest those; the cleaned flights."""
     lines = load(spark, data_dir, "flight_csv_lines")
-    files = restore_archive(lines, scratch_path(spark))
     try:
-        return _ingested_flights(spark, files)
+        with temporary_path(spark) as folder:
+            return _ingested_flights(spark, restore_archive(lines, folder))
     except SourceError as error:
         log.error("%s", error)
         return literal_frame(spark, [], FLIGHTS.ddl)

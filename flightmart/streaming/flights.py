@@ -72,13 +72,18 @@ def events(reports: DataFrame) -> DataFrame:
 
 def match_departures(all_events: DataFrame) -> DataFrame:
     """Each departure with its flight's earliest closing report within a day, or as ``overdue``."""
-    closing = F.when(~F.col("departs"), F.struct("reported_at", "report_id"))
-    minute = F.date_format("reported_at", "yyyy-MM-dd HH:mm")
-    ahead = with_least_ahead(all_events, "closing", closing, FLIGHT_KEY, "reported_at", minute)
-    in_time = holds(F.col("closing.reported_at") <= F.col("reported_at") + F.expr(OVERDUE_AFTER))
-    return ahead.where("departs").withColumns(
-        {"closing_report_id": F.when(in_time, F.col("closing.report_id")), "overdue": ~in_time}
+    moment = [*FLIGHT_KEY, "reported_at"]
+    # Reports of the same instant are merged first, so any number of them can tie.
+    moments = all_events.groupBy(*moment).agg(
+        F.min(F.when(~F.col("departs"), F.col("report_id"))).alias("closer")
     )
+    closing = F.when(F.col("closer").isNotNull(), F.struct("reported_at", "closer"))
+    minute = F.date_format("reported_at", "yyyy-MM-dd HH:mm")
+    ahead = with_least_ahead(moments, "closing", closing, FLIGHT_KEY, "reported_at", minute)
+    in_time = F.col("closing.reported_at") <= F.col("reported_at") + F.expr(OVERDUE_AFTER)
+    closed = ahead.where(in_time).selectExpr(*moment, "closing.closer AS closing_report_id")
+    matched = all_events.where("departs").join(closed, moment, "left")
+    return matched.withColumn("overdue", F.isnull("closing_report_id"))
 
 
 def rematch_days(batch: DataFrame, release: Release) -> None:
