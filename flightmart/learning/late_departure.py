@@ -13,14 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.flights import late_flag
+from flightmart.operators.joins import broadcast_if_small
 from flightmart.schemas import CARRIER, DEST, FLIGHT_NUMBER, ORIGIN
-from flightmart.sources.scratch import literal_frame, materialize_and_measure
+from flightmart.sources.scratch import literal_frame, materialize, materialize_and_measure
+
+_SERVICE = (CARRIER, FLIGHT_NUMBER, ORIGIN, DEST)
 
 # The columns behind each term. A numbered service also stands for its time of day.
 FACTORS = {
     "airline": [(CARRIER,), (CARRIER, ORIGIN)],
     "airport": [(ORIGIN,)],
-    "route": [(ORIGIN, DEST), (CARRIER, FLIGHT_NUMBER, ORIGIN, DEST)],
+    "route": [(ORIGIN, DEST), _SERVICE],
     "calendar": [("weekday",)],
 }
 _MAX_FEATURES = 2**20
@@ -32,12 +35,11 @@ def fit(flights: DataFrame, path: str, penalty: float = 10.0, iterations: int =
     ``penalty`` pulls the effects of rare terms toward zero. Equal flights are merged into weighted
     rows first, so the ``iterations`` cost as much as the timetable, not the traffic.
     """
-    service = [CARRIER, FLIGHT_NUMBER, ORIGIN, DEST]
     labelled = _with_weekday(flights.dropna(subset="dep_delay")).withColumn("label", late_flag())
     cells, measured = materialize_and_measure(
-        labelled.groupBy(*service, "weekday", "label").count(),
+        labelled.groupBy(*_SERVICE, "weekday", "label").count(),
         flights=F.sum("count"),
-        services=F.approx_count_distinct(F.struct(*service)),
+        services=F.approx_count_distinct(F.struct(*_SERVICE)),
     )
     # Laplace's prior, one flight of either kind, keeps the odds finite for any training set.
     ddl = "terms array<string>, label int, count bigint"
@@ -67,21 +69,24 @@ def explain(flights: DataFrame, path: str) -> DataFrame:
     """Add ``late_probability`` and what it is made of, by the model saved at ``path``.
 
     Its log-odds are ``base_log_odds`` plus the four ``<factor>_effect`` columns. ``main_factor`` is
-    the one that moves the risk most, up or down.
+    the one that moves the risk most, up or down. Each service and weekday is explained once.
     """
     model = PipelineModel.load(path)
     base = model.stages[-1].intercept
-    explained = _with_weekday(flights)
+    described = _with_weekday(flights).withColumn("_inputs", F.struct(*_SERVICE, "weekday"))
+    cells = described.select("_inputs").distinct().select("_inputs", "_inputs.*")
     for factor in FACTORS:
         effect = (vector_to_array("rawPrediction")[1] - base).alias(f"{factor}_effect")
-        alone = model.transform(explained.withColumn("terms", _terms(factor)))
-        explained = alone.select(*explained.columns, effect)
+        alone = model.transform(cells.withColumn("terms", _terms(factor)))
+        cells = alone.select(*cells.columns, effect)
+    lookup = broadcast_if_small(materialize(cells.drop(*_SERVICE, "weekday")))
+
     effects = {factor: F.col(f"{factor}_effect") for factor in FACTORS}
     sizes = [
         F.struct(F.abs(effect).alias("size"), F.lit(factor).alias("factor"))
         for factor, effect in effects.items()
     ]
-    return explained.select(
+    return described.join(lookup, "_inputs").select(
         *flights.columns,
         (1 / (1 + F.exp(-base - sum(effects.values())))).alias("late_probability"),
         F.lit(base).alias("base_log_odds"),

@@ -79,7 +79,7 @@ def test_explanations_add_up_to_the_prediction_and_find_a_planted_cause(spark, t
         carrier, route = random.choice(["XA", "XB"]), random.sample("ABCDEF", 2)
         day, delay = date(2024, 1, 1 + number % 28), int(random.random() < late_share[carrier])
         rows.append(flight(number, *route, op_unique_carrier=carrier, fl_date=day, dep_delay=delay))
-    path, unseen = str(tmp_path / "model"), flight_frame(spark, rows[1200:])
+    path, unseen = str(tmp_path / "model"), flight_frame(spark, rows[1200:] + ODD_FLIGHTS)
     late_departure.fit(flight_frame(spark, rows[:1200]), path)
 
     explained = late_departure.explain(unseen, path).toPandas().set_index("id").sort_index()
@@ -87,8 +87,9 @@ def test_explanations_add_up_to_the_prediction_and_find_a_planted_cause(spark, t
     log_odds = explained.base_log_odds + explained.filter(like="_effect").sum(axis=1)
     assert np.allclose(1 / (1 + np.exp(-log_odds)), scored.late_probability)
     assert np.allclose(explained.late_probability, scored.late_probability)
-    assert set(explained.main_factor) == {"airline"}
-    assert ((explained.airline_effect > 0) == (explained[CARRIER] == "XB")).all()
+    planted = explained.loc[1200:]
+    assert set(planted.main_factor) == {"airline"}
+    assert ((planted.airline_effect > 0) == (planted[CARRIER] == "XB")).all()
 
 
 def test_effects_solve_the_ridge_regression(spark):
