@@ -22,7 +22,7 @@ def carrier_monthly_punctuality(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def airline_ranking_all_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Airlines ranked by mean departure delay at every airport where they fly enough to judge."""
+    """Airlines ranked by mean departure delay at every airport where they fly often."""
     return airlines.ranking_per_airport(*load_stored(spark, data_dir))
 
 
