@@ -4,15 +4,21 @@ WITH loads AS (
     UNION ALL
     SELECT true, * FROM cleaned_raw_flights
 ),
-shares AS (
-    SELECT measure, is_new, value,
-        count(*) FILTER (NOT is_new) OVER so_far
-            / nullif(count(*) FILTER (NOT is_new) OVER whole, 0) AS share_before,
-        count(*) FILTER (is_new) OVER so_far
-            / nullif(count(*) FILTER (is_new) OVER whole, 0) AS share_after
-    FROM (
-        UNPIVOT loads ON COLUMNS('_delay|^taxi|_time|distance') INTO NAME measure VALUE value
-    )
+cells AS (
+    UNPIVOT loads ON COLUMNS('_delay|^taxi|_time|distance') INTO NAME measure VALUE value
+),
+counted AS (
+    SELECT measure, value,
+        count(*) FILTER (NOT is_new) AS earlier, count(*) FILTER (is_new) AS later
+    FROM cells
+    GROUP BY ALL
+),
+gaps AS (
+    SELECT measure, abs(
+        sum(later) OVER so_far / nullif(sum(later) OVER whole, 0)
+        - sum(earlier) OVER so_far / nullif(sum(earlier) OVER whole, 0)
+    ) AS gap
+    FROM counted
     WINDOW whole AS (PARTITION BY measure), so_far AS (PARTITION BY measure ORDER BY value)
 )
 SELECT measure,
@@ -20,6 +26,6 @@ SELECT measure,
     count(*) FILTER (is_new) AS values_after,
     quantile_disc(value, 0.5) FILTER (NOT is_new) AS median_before,
     quantile_disc(value, 0.5) FILTER (is_new) AS median_after,
-    max(abs(share_after - share_before)) AS drift
-FROM shares
+    (SELECT max(gap) FROM gaps WHERE gaps.measure = cells.measure) AS drift
+FROM cells
 GROUP BY measure
