@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from flightmart.errors import ConfigurationError
 from flightmart.sources.files import Folder
 
+_DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -44,11 +46,13 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+def materialize_and_measure(
+    rows: DataFrame, path: str | None = None, **metrics: Column
+) -> tuple[DataFrame, dict]:
     """``materialize``, and compute aggregates over the rows in the same Spark job."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return materialize(rows.observe(observation, *named), path), observation.get
 
 
 @contextmanager
@@ -58,6 +62,41 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield materialize(rows, path)
 
 
+class Workspace:
+    """The intermediate tables of one job. See ``workspace``."""
+
+    def __init__(self, folder: str):
+        self._folder = folder
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` until the workspace closes."""
+        return materialize(rows, self.new_path())
+
+    def store_and_measure(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+        """``materialize_and_measure`` until the workspace closes."""
+        return materialize_and_measure(rows, self.new_path(), **metrics)
+
+    def new_path(self) -> str:
+        """An unused location in the workspace."""
+        return f"{self._folder}/{uuid4().hex}"
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """Room for a job that runs as a chain of stored steps, removed when the block ends.
+
+    A stored step is never recomputed, so meanwhile Spark is told to drop each step's shuffle files
+    when it is done. The job then needs local disk for its largest step, not for all of them.
+    """
+    before = spark.conf.get(_DROP_FINISHED_SHUFFLES)
+    spark.conf.set(_DROP_FINISHED_SHUFFLES, "true")
+    try:
+        with temporary_path(spark) as folder:
+            yield Workspace(folder)
+    finally:
+        spark.conf.set(_DROP_FINISHED_SHUFFLES, before)
+
+
 def literal_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
     """A few Python rows as a DataFrame whose size Spark knows and that needs no Python worker."""
     schema = StructType.fromDDL(ddl)
