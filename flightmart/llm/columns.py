@@ -28,6 +28,11 @@ def digest(content: Column) -> Column:
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus, so that the plan is the same at every size."""
+    return rows.hint("merge")
+
+
 def set_aside(docs: DataFrame, **working: Column) -> DataFrame:
     """The ``working`` columns, beside the input's columns under names that cannot clash."""
     names = [*_aside_names(docs), *working]
