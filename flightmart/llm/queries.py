@@ -1,18 +1,27 @@
 """The corpus operators applied to the ``documents`` table of a data folder."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.llm.columns import text_or_empty
+from flightmart.llm.decontamination import find_contamination
+from flightmart.llm.language_model import score_documents, train_language_model
 from flightmart.llm.licenses import scan_licenses
 from flightmart.llm.line_windows import remove_repeated_lines
 from flightmart.llm.mixing import mix_sources, repeating_weights
+from flightmart.llm.near_duplicates import group_near_duplicates
 from flightmart.llm.quality import apply_quality_rules
 from flightmart.llm.sharding import assign_shards
+from flightmart.llm.substrings import remove_repeated_substrings
+from flightmart.llm.token_files import read_token_files, write_token_files
 from flightmart.sources.datasets import load
+from flightmart.sources.scratch import scratch_path
 
 N_SHARDS = 16
 SOURCE_WEIGHTS = (3, 1, 2)
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,6 +38,45 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scan_licenses(_texts(spark, sf_dir)).drop("text")
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability under a model learned from six sevenths of them."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    docs = _texts(spark, sf_dir).withColumn("held_out", held_out)
+    model = train_language_model(docs.where(~F.col("held_out")))
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's place and checksum, as read back from the corpus's token files.
+
+    The tokenizer is taken from the folder in the environment variable ``TOKENIZER_DIR``.
+    """
+    path, tokenizer = scratch_path(spark), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    write_token_files(_texts(spark, sf_dir), path, tokenizer)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum)
+
+
+def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses to the 50-byte strings that earlier documents have."""
+    return remove_repeated_substrings(_texts(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "removed_spans",
+    )
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one that stays."""
+    return group_near_duplicates(_texts(spark, sf_dir)).drop("text")
+
+
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's shard and slot. Shards are near equal in bytes, and can't be added to."""
     docs = _texts(spark, sf_dir).withColumn("text_crc32", F.crc32(text_or_empty()))
@@ -54,5 +102,11 @@ def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return remove_repeated_lines(_texts(spark, sf_dir)).drop("text")
 
 
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it contains with few or no changes."""
+    benchmark = load(spark, sf_dir, "benchmark")
+    return find_contamination(_texts(spark, sf_dir), benchmark).drop("text")
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load(spark, sf_dir, "documents").select("doc_id", "text")
