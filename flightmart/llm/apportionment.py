@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ALL = Window.partitionBy()
-
 
 def with_capped_targets(sources: DataFrame, budget: Column, cap: Column) -> DataFrame:
     """Add each source's ``target``: its share of ``budget`` by ``weight``, but ``cap`` at most.
@@ -15,11 +13,11 @@ def with_capped_targets(sources: DataFrame, budget: Column, cap: Column) -> Data
     """
     rows = sources.withColumns({"_budget": budget, "_cap": cap})
     order = Window.orderBy(F.try_divide("_cap", "weight").asc_nulls_last(), "source_key")
-    capped = order.rowsBetween(Window.unboundedPreceding, -1)
-    budget_left = F.col("_budget") - F.coalesce(F.sum("_cap").over(capped), F.lit(0))
-    weight_left = F.sum("weight").over(_ALL) - F.coalesce(F.sum("weight").over(capped), F.lit(0))
+    everyone, capped = Window.partitionBy(), order.rowsBetween(Window.unboundedPreceding, -1)
+    budget_left = F.col("_budget") - F.zeroifnull(F.sum("_cap").over(capped))
+    weight_left = F.sum("weight").over(everyone) - F.zeroifnull(F.sum("weight").over(capped))
     level = F.when(F.col("weight") > 0, F.try_divide(budget_left, weight_left))
-    share = F.coalesce(F.col("weight") * F.max("_level").over(_ALL), F.lit(0.0))
+    share = F.coalesce(F.col("weight") * F.max("_level").over(everyone), F.lit(0.0))
     target = F.least("_cap", share).cast("double")
     return rows.withColumn("_level", level).select(*sources.columns, target.alias("target"))
 
@@ -31,11 +29,12 @@ def sainte_lague_quotas(sources: DataFrame, block_size: int, n_shards: int) -> D
     each is itself a proportional mix. Ties go to the lowest ``source_key``. Returns
     ``source_key``, ``shard``, the ``quota`` of blocks and ``blocks_before``, those of lower shards.
     """
+    everyone = Window.partitionBy()
     claims = sources.where(F.col("target") > 0).select(
         "source_key",
         "target",
-        F.sum("target").over(_ALL).alias("total"),
-        F.count("*").over(_ALL).alias("n_sources"),
+        F.sum("target").over(everyone).alias("total"),
+        F.count("*").over(everyone).alias("n_sources"),
     )
     shards = claims.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
     n_blocks = F.round(F.col("total") / block_size)
