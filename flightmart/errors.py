@@ -19,10 +19,18 @@ class SourceError(FlightMartError):
     """An input is missing, unreadable or lacks required columns."""
 
 
+class NothingToLoad(SourceError):
+    """A source could be read, but it has no files or all of them were refused."""
+
+
 class PublishConflict(FlightMartError):
     """Another job changed a table while this one was preparing a change to it."""
 
 
+class LoadFailed(FlightMartError):
+    """A database did not end up with the rows that were written to it."""
+
+
 class DeliveryRefused(FlightMartError):
     """A strict load found malformed records; ``faults`` counts them by kind."""
 

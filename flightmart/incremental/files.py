@@ -7,7 +7,8 @@ has either happened entirely or not at all.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.incremental.flights import unseen_rows, with_new_ids
+from flightmart.incremental.flights import with_new_ids
+from flightmart.incremental.lookups import unseen_rows
 from flightmart.operators.joins import broadcast_if_small
 from flightmart.plans.cleaning import valid_flights
 from flightmart.schemas import FLIGHT_COLUMNS, FLIGHTS, Table
@@ -15,7 +16,7 @@ from flightmart.session import side_by_side
 from flightmart.sources.archive import read_archive
 from flightmart.sources.deliveries import CsvFiles
 from flightmart.sources.headers import Deliveries
-from flightmart.sources.scratch import literal_frame, materialized
+from flightmart.sources.scratch import literal_frame, workspace
 from flightmart.sources.warehouse import Warehouse
 
 HANDLED_FILES = Table("handled_files", "file_name string, status string, flights_added bigint")
@@ -45,8 +46,9 @@ def _load(deliveries: Deliveries, warehouse: Warehouse) -> None:
     flights = valid_flights(deliveries.records.where("loadable"), "file_name")
     # Files count as arriving in name order, so a flight is credited to the first that has it.
     credited = flights.groupBy(*FLIGHT_COLUMNS).agg(F.min("file_name").alias("file_name"))
-    with materialized(credited) as delivered, warehouse.release() as release:
-        added = with_new_ids(unseen_rows(delivered, release, FLIGHTS), warehouse, release)
+    with workspace(warehouse.spark) as work, warehouse.release() as release:
+        unseen = unseen_rows(work.store(credited), release, FLIGHTS)
+        added = with_new_ids(unseen, warehouse, release, work)
         counts = added.groupBy("file_name").count()
         ledger = deliveries.files.join(counts, "file_name", "left").select(
             "file_name",

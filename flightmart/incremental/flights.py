@@ -6,14 +6,22 @@ from pyspark.sql import functions as F
 from flightmart.functions.flights import flight_rules, is_completed, typed_key, typed_measures
 from flightmart.functions.parsing import parse_number
 from flightmart.functions.rules import all_of, any_of
+from flightmart.incremental.lookups import newer_than_stored
 from flightmart.operators.joins import broadcast_if_small
 from flightmart.operators.numbering import with_gapless_ids
 from flightmart.plans.reports import keyed_reports, latest_reports
-from flightmart.schemas import FLIGHT_KEY, FLIGHTS, MEASURES, REPORT_DDL, Table
+from flightmart.schemas import FLIGHT_KEY, FLIGHT_KEY_DDL, FLIGHTS, MEASURES, REPORT_DDL, Table
 from flightmart.session import side_by_side
+from flightmart.sources.scratch import Workspace, workspace
 from flightmart.sources.warehouse import Release, Warehouse, days_of
 
 UNAPPLIED_REPORTS = Table("unapplied_reports", f"{REPORT_DDL}, reason string")
+LAST_REPORTS = Table(
+    "merged_reports",
+    f"{FLIGHT_KEY_DDL}, report_id bigint, reported_at timestamp_ntz, action string",
+    date_column="fl_date",
+)
+DISPLACED_FLIGHTS = Table("displaced_flights", FLIGHTS.ddl, date_column="fl_date")
 
 
 def highest_id(warehouse: Warehouse) -> int:
@@ -22,40 +30,50 @@ def highest_id(warehouse: Warehouse) -> int:
     return noted or max(warehouse.read(FLIGHTS).agg(F.max("id")).first()[0] or 0, 0)
 
 
-def with_new_ids(rows: DataFrame, warehouse: Warehouse, release: Release) -> DataFrame:
-    """Materialize ``rows`` with ids that no flight has had, and reserve those in ``release``."""
+def with_new_ids(
+    rows: DataFrame, warehouse: Warehouse, release: Release, work: Workspace
+) -> DataFrame:
+    """Store ``rows`` with ids that no flight has had, and reserve those in ``release``."""
     highest = highest_id(warehouse)
-    numbered = with_gapless_ids(rows, first_id=highest + 1)
+    numbered = with_gapless_ids(rows, highest + 1, work.new_path())
     release.note(FLIGHTS, highest_id=highest + numbered.count())
     return numbered
 
 
-def unseen_rows(rows: DataFrame, release: Release, table: Table) -> DataFrame:
-    """Those ``rows`` that ``table`` doesn't hold yet, going by the columns they have in common."""
-    stored = release.read(table, days_of(rows, table.date_column))
-    return rows.join(stored, [name for name in rows.columns if name in stored.columns], "left_anti")
-
-
 def merge_reports(reports: DataFrame, warehouse: Warehouse) -> None:
-    """Apply each flight's latest report in ``reports`` to the flight table.
+    """Let each flight's latest report so far act on the flight table.
 
     A cancellation or diversion deletes the flight. A complete and valid report replaces all its
     stored rows by one that keeps their lowest id, or is inserted under a new id. Any other latest
-    report, and every report without a whole key, goes to ``unapplied_reports``.
+    report leaves the flight as it was loaded, and goes to ``unapplied_reports`` like every report
+    without a whole key.
 
-    The table doesn't record when a flight was last reported, so merge batches in order of issue.
+    Each flight's last report is remembered, and so are the loaded rows that it displaced. So the
+    flights come out the same, new ids aside, however reports are split over merges, ordered or
+    redelivered. A full reload of the table starts this memory afresh.
     """
+    spark = warehouse.spark
     warehouse.create_tables(FLIGHTS, UNAPPLIED_REPORTS)
-    with warehouse.release() as release:
-        latest = with_new_ids(_latest_actions(reports), warehouse, release)
-        changes = latest.dropna(subset="action")
+    with workspace(spark) as work, warehouse.release() as release:
+        if not release.properties(FLIGHTS).get("merged"):
+            for table in (LAST_REPORTS, DISPLACED_FLIGHTS):
+                release.clear(table)
+            release.note(FLIGHTS, merged=True)
+        latest = work.store(_latest_actions(reports))
+        news = newer_than_stored(latest, release, LAST_REPORTS)
+        news = with_new_ids(news, warehouse, release, work)
+        changes = news.where(F.col("action").isNotNull() | F.col("superseded.action").isNotNull())
         days = days_of(changes, "fl_date")
-        merged = _merged(warehouse.read(FLIGHTS, days), changes)
-        unusable = latest.where(F.col("action").isNull())
-        unapplied = _unapplied(reports, unusable, warehouse.read(UNAPPLIED_REPORTS))
+        flights, displaced = _merged(
+            release.read(FLIGHTS, days), release.read(DISPLACED_FLIGHTS, days), changes
+        )
+        unusable = news.where(F.col("action").isNull())
+        unapplied = _unapplied(reports, unusable, release.read(UNAPPLIED_REPORTS))
         side_by_side(
-            warehouse.spark,
-            lambda: release.replace_days(FLIGHTS, merged, days),
+            spark,
+            lambda: release.replace_days(FLIGHTS, flights, days),
+            lambda: release.replace_days(DISPLACED_FLIGHTS, displaced, days),
+            lambda: release.append(LAST_REPORTS, news),
             lambda: release.append(UNAPPLIED_REPORTS, unapplied),
         )
 
@@ -69,12 +87,21 @@ def _latest_actions(reports: DataFrame) -> DataFrame:
     return latest_reports(keyed_reports(reports, values)).withColumn("action", action)
 
 
-def _merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _merged(
+    stored: DataFrame, displaced: DataFrame, changes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The flights, and the loaded rows that are displaced, after the changes."""
     key = list(FLIGHT_KEY)
-    stored_ids = stored.groupBy(*key).agg(F.min("id").alias("stored_id"))
-    upserts = changes.where(F.col("action") == "upsert").join(stored_ids, key, "left")
-    upserts = upserts.withColumn("id", F.coalesce("stored_id", "id")).select(*stored.columns)
-    return upserts.unionByName(stored.join(changes, key, "left_anti"))
+    known_ids = stored.union(displaced).groupBy(*key).agg(F.min("id").alias("known_id"))
+    upserts = changes.where(F.col("action") == "upsert").join(known_ids, key, "left")
+    upserts = upserts.withColumn("id", F.coalesce("known_id", "id")).select(*stored.columns)
+    undone = changes.where(F.col("action").isNull())
+    first_to_act = changes.where(F.col("superseded.action").isNull())
+    untouched, restored = stored.join(changes, key, "anti"), displaced.join(undone, key, "semi")
+    return (
+        upserts.unionByName(untouched).unionByName(restored),
+        displaced.join(undone, key, "anti").unionByName(stored.join(first_to_act, key, "semi")),
+    )
 
 
 def _unapplied(reports: DataFrame, unusable: DataFrame, quarantined: DataFrame) -> DataFrame:

@@ -1,54 +1,43 @@
 """Mean delay per airline at the hubs, kept current without reading earlier flights again."""
 
-from math import ceil
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.plans.totals import TOTALS_DDL, add_up, airline_delays_at_hubs, delay_totals
-from flightmart.schemas import CARRIER, ORIGIN, Table
+from flightmart.plans.totals import TOTALS_DDL, airline_delays_at_hubs, delay_totals
+from flightmart.schemas import Table
 from flightmart.session import side_by_side
 from flightmart.sources.scratch import materialized
 from flightmart.sources.warehouse import Warehouse
 
-DELAY_TOTALS = Table("delay_totals", TOTALS_DDL)
+DELAY_TOTALS = Table("delay_totals", f"label string, {TOTALS_DDL}")
 HUB_DELAYS = Table(
     "hub_delay_per_airline", "airline_code string, flights bigint, average_departure_delay double"
 )
 
 
 def add_flights(flights: DataFrame, label: str, airports: DataFrame, warehouse: Warehouse) -> None:
-    """Add ``flights`` to the model, unless flights were already added under this ``label``."""
-    _add(delay_totals(flights).withColumn("label", F.lit(label)), [label], airports, warehouse)
+    """Add ``flights`` to the model, in place of any that were added under the same ``label``."""
+    _put(delay_totals(flights), label, airports, warehouse)
 
 
-def add_months(
-    flights: DataFrame, airports: DataFrame, warehouse: Warehouse, max_steps: int = 24
-) -> None:
-    """Add each month of ``flights`` in turn, unless it was added before. They are scanned once.
+def add_months(flights: DataFrame, airports: DataFrame, warehouse: Warehouse) -> None:
+    """Update the model with each month of ``flights`` in turn. They are scanned once.
 
-    A backlog of more than ``max_steps`` months is caught up several months at a time.
+    Give whole months: one that was added before is replaced, so it counts once, as last delivered.
     """
     month = F.coalesce(F.trunc("fl_date", "month").cast("string"), F.lit("undated"))
     with materialized(delay_totals(flights, month.alias("label"))) as monthly:
-        labels = sorted(row.label for row in monthly.select("label").distinct().collect())
-        per_step = ceil(len(labels) / max_steps) or 1
-        for first in range(0, len(labels), per_step):
-            _add(monthly, labels[first : first + per_step], airports, warehouse)
+        for (label,) in sorted(monthly.select("label").distinct().collect()):
+            _put(monthly.where(F.col("label") == label), label, airports, warehouse)
 
 
-def _add(totals: DataFrame, labels: list[str], airports: DataFrame, warehouse: Warehouse) -> None:
-    """Publish the totals with these labels, the model and the list of added labels as one."""
+def _put(totals: DataFrame, label: str, airports: DataFrame, warehouse: Warehouse) -> None:
+    """Publish the totals of this label together with the model that follows from all totals."""
     with warehouse.release() as release:
-        added = warehouse.properties(DELAY_TOTALS).get("added", [])
-        new = [label for label in labels if label not in added]
-        if not new:
-            return
-        additions = totals.where(F.col("label").isin(new)).drop("label")
-        combined = release.read(DELAY_TOTALS).unionByName(additions)
+        others = release.read(DELAY_TOTALS).where(F.col("label") != label)
+        combined = others.unionByName(totals.withColumn("label", F.lit(label)))
         side_by_side(
             warehouse.spark,
-            lambda: release.replace(DELAY_TOTALS, add_up(combined, ORIGIN, CARRIER)),
+            lambda: release.replace(DELAY_TOTALS, combined.hint("rebalance")),
             lambda: release.replace(HUB_DELAYS, airline_delays_at_hubs(combined, airports)),
         )
-        release.note(DELAY_TOTALS, added=added + new)

@@ -4,17 +4,23 @@ Each function runs its job into a new warehouse in the shared folder and returns
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightmart.errors import AuditFailed, DeliveryRefused, SourceError
-from flightmart.jobs import build, export, ingest, quarantine, refresh
+from flightmart.errors import AuditFailed, DeliveryRefused, LoadFailed, NothingToLoad
+from flightmart.jobs import build, daily, export, ingest, quarantine, refresh
 from flightmart.operators.integrity import count_each
 from flightmart.plans import cleaning, models, totals
 from flightmart.schemas import AIRPORTS, CARRIER, FLIGHT_NUMBER, FLIGHTS, RAW_DDL, Table
 from flightmart.sources.archive import read_archive, restore_archive
-from flightmart.sources.database import named_or_embedded_database
+from flightmart.sources.database import Database, named_or_embedded_database
 from flightmart.sources.datasets import load, load_stored, table_path
+from flightmart.sources.deliveries import CsvFiles
+from flightmart.sources.object_store import ObjectStore
+from flightmart.sources.replacement import DatabaseTables
 from flightmart.sources.scratch import literal_frame, temporary_path
 from flightmart.sources.warehouse import scratch_warehouse
 
@@ -22,21 +28,26 @@ log = logging.getLogger(__name__)
 
 RAW_RECORDS = Table("raw_records", f"file_name string, line_no bigint, {RAW_DDL}")
 
+_ANY_MODEL_ROW = (
+    "model string, id bigint, airport string, location string, airline string, "
+    "flights_from bigint, flights_to bigint, average_departure_delay double, is_late int"
+)
+
 
 def ingest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest ``raw_flights``; the cleaned flights, also if an audit keeps them unpublished."""
     return _ingested_flights(spark, table_path(data_dir, "raw_flights"))
 
 
-def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the archived deliveries to CSV files and ingest those; the cleaned flights."""
-    lines = load(spark, data_dir, "flight_csv_lines")
-    try:
-        with temporary_path(spark) as folder:
-            return _ingested_flights(spark, restore_archive(lines, folder))
-    except SourceError as error:
-        log.error("%s", error)
-        return literal_frame(spark, [], FLIGHTS.ddl)
+def ingest_csv_files(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    store: ObjectStore | None = None,
+) -> DataFrame:
+    """Ingest the CSV files at ``location``, or else the archived ones; the cleaned flights."""
+    with _deliveries(spark, data_dir, location, store) as files:
+        return _ingested_flights(spark, _records_if_any(spark, files))
 
 
 def ingest_airports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,13 +173,83 @@ def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(build.BEST_AIRLINES)
 
 
-def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load and reload the stored tables into the session's database; its flight table."""
-    database, warehouse = named_or_embedded_database(spark), scratch_warehouse(spark)
+def database_load(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Load and reload the stored tables into this or the session's database; its flight table."""
+    database, warehouse = database or named_or_embedded_database(spark), scratch_warehouse(spark)
     flights, airports = load_stored(spark, data_dir)
     for _ in ("load", "reload"):
         export.export(flights, airports, database, warehouse)
-    return export.read_exported(spark, database)[FLIGHTS]
+    loaded = export.read_exported(spark, database)
+    if not airports.subtract(loaded[AIRPORTS].select(*airports.columns)).isEmpty():
+        raise LoadFailed("the database has changed or lost airports")
+    return loaded[FLIGHTS]
+
+
+def database_models(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Load the stored tables into a database and build the models there; all five models' rows."""
+    database = database or named_or_embedded_database(spark)
+    export.export(*load_stored(spark, data_dir), database, scratch_warehouse(spark))
+    export.build_database_models(spark, database)
+    rows = literal_frame(spark, [], _ANY_MODEL_ROW)
+    for table in build.MODELS:
+        model = DatabaseTables(spark, database).read(table).withColumn("model", F.lit(table.name))
+        model = model.withColumnRenamed("airline_code", "airline")
+        rows = rows.unionByName(model, allowMissingColumns=True).select(*rows.columns)
+    return rows
+
+
+def object_store_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    store: ObjectStore | None = None,
+    database: Database | None = None,
+) -> DataFrame:
+    """Take deliveries all the way to a database; each table's row count and control total there.
+
+    If the audit fails, the two cleaned tables' figures are those of what would have been loaded.
+    """
+    database = database or named_or_embedded_database(spark)
+    warehouse, tables = scratch_warehouse(spark), DatabaseTables(spark, database)
+    try:
+        with _deliveries(spark, data_dir, location, store) as files:
+            daily.deliveries_to_database(_records_if_any(spark, files), database, warehouse)
+        cleaned, published = export.read_exported(spark, database), True
+        figures = {name: rest for name, *rest in build.control_totals(tables).collect()}
+    except AuditFailed as failure:
+        log.error("%s", failure)
+        cleaned, published, figures = failure.tables, False, {}
+    delay = F.zeroifnull(F.sum("dep_delay")).cast("double")
+    figures[FLIGHTS.name] = cleaned[FLIGHTS].agg(F.count("*"), delay).first()
+    figures[AIRPORTS.name] = cleaned[AIRPORTS].count(), None
+    report = [(t.name, *figures.get(t.name, (None, None)), published) for t in refresh.TABLES]
+    ddl = "table_name string, row_count bigint, total double, published boolean"
+    return literal_frame(spark, report, ddl)
+
+
+@contextmanager
+def _deliveries(
+    spark: SparkSession, data_dir: str, location: str | None, store: ObjectStore | None
+) -> Iterator[CsvFiles]:
+    """The files at ``location``, or the data folder's archived ones, restored for the block."""
+    if location:
+        yield CsvFiles(location, store)
+        return
+    with temporary_path(spark) as folder:
+        yield restore_archive(load(spark, data_dir, "flight_csv_lines"), folder)
+
+
+def _records_if_any(spark: SparkSession, files: CsvFiles) -> DataFrame:
+    """No files, or only refused ones, are a delivery without records. Other faults raise."""
+    try:
+        return ingest.open_source(spark, files)
+    except NothingToLoad as error:
+        log.error("%s", error)
+        return literal_frame(spark, [], RAW_DDL)
 
 
 def _ingested_flights(spark: SparkSession, source: ingest.Source) -> DataFrame:

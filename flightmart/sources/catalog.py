@@ -20,8 +20,7 @@ def point_at(
     One folder makes an external table and several make a view. Neither owns its files, so
     changing or dropping the catalog entry never touches data.
     """
-    name = f"{_name(namespace)}.{_name(table.name)}"
-    kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+    name, kind = _entry(spark, namespace, table)
     if len(folders) > 1:
         if kind == "EXTERNAL":
             spark.sql(f"DROP TABLE {name}")
@@ -37,6 +36,18 @@ def point_at(
     spark.sql(f"CREATE TABLE {name} ({table.ddl}) USING parquet LOCATION {location}")
 
 
+def forget(spark: SparkSession, namespace: str, table: Table) -> None:
+    """Take back an entry that ``point_at`` has made. A table that owns its files is left alone."""
+    name, kind = _entry(spark, namespace, table)
+    if kind in ("EXTERNAL", "VIEW"):
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+
+def _entry(spark: SparkSession, namespace: str, table: Table) -> tuple[str, str | None]:
+    name = f"{_name(namespace)}.{_name(table.name)}"
+    return name, spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+
+
 def _name(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 

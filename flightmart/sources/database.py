@@ -7,9 +7,10 @@ here, through the same JDBC classes, so no Python database package is needed.
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from flightmart.errors import ConfigurationError
 from flightmart.sources.files import Folder
@@ -31,6 +32,15 @@ def quoted(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'
 
 
+@dataclass(frozen=True)
+class Definition:
+    """A table to be created. Its ``exact`` text columns are fit for ``Database.exact_key``."""
+
+    name: str
+    schema: StructType
+    exact: tuple[str, ...] = ()
+
+
 class Transaction:
     """Statements that take effect together or not at all."""
 
@@ -44,10 +54,14 @@ class Transaction:
 
     def scalar(self, query: str):
         """The value of a query with one row and one column."""
+        return self.rows(query)[0][0]
+
+    def rows(self, query: str) -> list[tuple]:
+        """The result of a query with few rows."""
         with closing(self._connection.createStatement()) as cursor:
             result = cursor.executeQuery(query)
-            result.next()
-            return result.getObject(1)
+            columns = range(1, result.getMetaData().getColumnCount() + 1)
+            return [tuple(map(result.getObject, columns)) for _ in iter(result.next, False)]
 
     def has_schema(self, schema: str) -> bool:
         """Whether the database has this schema."""
@@ -84,6 +98,28 @@ class Database:
         name = column.dataType.simpleString().upper()
         return {"STRING": text, "DOUBLE": "DOUBLE PRECISION"}.get(name, name)
 
+    def exact_key(self, column: str) -> str:
+        """A text column as a key. Derby ignores trailing spaces, so there its length counts too."""
+        columns = [column, f"{column}_length"] if self.is_derby else [column]
+        return f"({', '.join(map(quoted, columns))})"
+
+    def create_statement(self, table: Definition) -> str:
+        """The statement that creates a typed table. Its only constraint is that ids aren't null."""
+        types = {column.name: self.type_of(column) for column in table.schema}
+        for name in table.exact if self.is_derby else ():
+            types[f"{name}_length"] = f"INT GENERATED ALWAYS AS (LENGTH({quoted(name)}))"
+        parts = [
+            f"{quoted(name)} {kind}{' NOT NULL' if name in ('id', 'id_length') else ''}"
+            for name, kind in types.items()
+        ]
+        return f"CREATE TABLE {self.name_of(table.name)} ({', '.join(parts)})"
+
+    def rename_statement(self, table: str, new_name: str) -> str:
+        """The statement that renames a table within the schema."""
+        if self.is_derby:
+            return f"RENAME TABLE {self.name_of(table)} TO {quoted(new_name)}"
+        return f"ALTER TABLE {self.name_of(table)} RENAME TO {quoted(new_name)}"
+
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator[Transaction]:
         """A transaction that is committed when the block ends, or rolled back if it raises."""
@@ -102,11 +138,25 @@ class Database:
                 raise
             connection.commit()
 
-    def write_new(self, table: str, rows: DataFrame) -> None:
-        """Create ``table`` and fill it from the executors, in batches."""
-        # With a shuffle, only the writing is limited to the connections, not the work before it.
-        writer = rows.repartition(self.max_connections).write.option("batchsize", self.batch_size)
-        writer.jdbc(self.url, self.name_of(table), "errorifexists", dict(self.properties))
+    def write_new(self, table: Definition, rows: DataFrame) -> None:
+        """Create ``table`` and fill it."""
+        with self.transaction(rows.sparkSession) as transaction:
+            transaction.execute(self.create_statement(table))
+        self.append(table, rows)
+
+    def append(self, table: Definition, rows: DataFrame) -> None:
+        """Insert rows from the executors, in batches, with a connection for each partition."""
+        # Spark sends null text as a CLOB, which Derby won't put in a VARCHAR. So it gets a stand-in.
+        texts = [column.name for column in table.schema if column.dataType == StringType()]
+        masked, stand_in = texts if self.is_derby else [], uuid4().hex
+        rows, name = rows.select(*table.schema.names), self.name_of(table.name)
+        writer = rows.fillna(stand_in, masked).write.option("batchsize", self.batch_size)
+        writer.jdbc(self.url, name, "append", dict(self.properties))
+        if columns := list(map(quoted, masked)):
+            nulls = ", ".join(f"{column} = NULLIF({column}, '{stand_in}')" for column in columns)
+            affected = " OR ".join(f"{column} = '{stand_in}'" for column in columns)
+            with self.transaction(rows.sparkSession) as transaction:
+                transaction.execute(f"UPDATE {name} SET {nulls} WHERE {affected}")
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table; with the integer column ``split_by``, in parallel ranges of that column."""
@@ -128,7 +178,8 @@ class Database:
 def named_database(spark: SparkSession) -> Database:
     """The database that the session names in ``spark.flightmart.jdbc.url`` and ``.schema``.
 
-    Other settings with that prefix, such as ``.user``, are passed on as JDBC properties.
+    ``.connections`` is the number of parallel writers or readers of a table. Other settings with
+    that prefix, such as ``.user``, are passed on as JDBC properties.
     """
     settings = {
         name.removeprefix(_SETTINGS_PREFIX): spark.conf.get(name)
@@ -138,7 +189,8 @@ def named_database(spark: SparkSession) -> Database:
     if "url" not in settings:
         raise ConfigurationError(f"set {_SETTINGS_PREFIX}url to a database all executors can reach")
     url, schema = settings.pop("url"), settings.pop("schema", Database.schema)
-    return Database(url, settings, schema)
+    connections = int(settings.pop("connections", Database.max_connections))
+    return Database(url, settings, schema, max_connections=connections)
 
 
 def named_or_embedded_database(spark: SparkSession) -> Database:
@@ -152,7 +204,8 @@ def named_or_embedded_database(spark: SparkSession) -> Database:
         return named_database(spark)
     for name, value in {**_EMBEDDED_SETTINGS, "derby.stream.error.file": f"{path}.log"}.items():
         spark._jvm.System.getProperties().putIfAbsent(name, value)
-    return Database(f"jdbc:derby:{path};create=true")
+    connections = spark.conf.get(f"{_SETTINGS_PREFIX}connections", str(Database.max_connections))
+    return Database(f"jdbc:derby:{path};create=true", max_connections=int(connections))
 
 
 def _lists(result, **wanted: str) -> bool:

@@ -31,17 +31,13 @@ class Folder:
         """Whether the entry ``name``, or the folder itself, exists."""
         return self._fs.exists(self._path(name))
 
-    def size(self) -> int:
-        """The bytes stored in and below the folder."""
-        return self._fs.getContentSummary(self._path()).getLength()
-
     def entries(self, name: str = "") -> list[str]:
         """Names in the folder or its subfolder ``name``, without those Spark treats as hidden."""
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(name)))
         return sorted(entry for entry in names if not entry.startswith((".", "_")))
 
     def first_line(self, name: str) -> str:
-        """The first non-blank line of a file, which may be compressed; empty if it has none."""
+        """A file's first line that isn't empty or all spaces, if any. It may be compressed."""
         path = self._path(name)
         codecs = self._class("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._conf)
         codec = codecs.getCodec(path)
@@ -49,7 +45,7 @@ class Folder:
         text = self._class("java.io.InputStreamReader")(stream, "UTF-8")
         with closing(self._class("java.io.BufferedReader")(text)) as reader:
             lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
-            return next((line for line in lines if line.strip()), "")
+            return next((line for line in lines if line.strip(" ")), "")
 
     def create(self, name: str, text: str) -> bool:
         """Make a file appear whole or not at all. False if the name is already taken."""

@@ -7,7 +7,6 @@ manifest. Nothing is overwritten or deleted; ``unused_folders`` lists what reten
 """
 
 import json
-import logging
 from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -26,35 +25,21 @@ from flightmart.sources import catalog
 from flightmart.sources.files import Folder, without_wildcards
 from flightmart.sources.scratch import literal_frame, scratch_path
 
-log = logging.getLogger(__name__)
-
-PERIODS = ("day", "month")
-
-# Below this size, a year of data split by day would be mostly file overhead.
-_BYTES_FOR_DAILY_FOLDERS = 4 * 2**30
-
 _publishing = RLock()
 
 
 class Warehouse:
     """The tables below ``root``.
 
-    With a ``namespace`` they are also kept in Spark's catalog. ``period`` is the span of one
-    folder in tables that are changed piecemeal. A ``draft`` is a separate set of tables in the
-    same place, which readers of the warehouse don't see until it is adopted.
+    With a ``namespace`` they are also kept in Spark's catalog. A ``draft`` is a separate set of
+    tables in the same place, which readers of the warehouse don't see until it is adopted. One
+    process at a time may publish, from any number of threads.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        namespace: str | None = None,
-        period: str = "day",
-        draft: str | None = None,
+        self, spark: SparkSession, root: str, namespace: str | None = None, draft: str | None = None
     ):
-        if period not in PERIODS:
-            raise ValueError(f"period must be one of {PERIODS}, not {period!r}")
-        self.spark, self.namespace, self.period = spark, namespace, period
+        self.spark, self.namespace = spark, namespace
         self._home = Folder(spark, root)
         self.root = self._home.location
         line = "published" if draft is None else f"draft-{quote(draft, safe='')}"
@@ -88,7 +73,7 @@ class Warehouse:
             return release.replace(table, rows, by_date)
 
     def compact(self, table: Table) -> None:
-        """Rewrite the periods that appends have spread over several folders; no row changes."""
+        """Rewrite the days that appends have spread over several folders; no row changes."""
         with self.release() as release:
             release.compact(table)
 
@@ -101,7 +86,7 @@ class Warehouse:
 
     def draft(self, name: str) -> "Warehouse":
         """The draft called ``name``, with whatever earlier attempts have finished in it."""
-        return Warehouse(self.spark, self.root, period=self.period, draft=name)
+        return Warehouse(self.spark, self.root, draft=name)
 
     def adopt(self, draft: "Warehouse", tables: Collection[Table]) -> None:
         """Publish these tables of a draft in one step, without copying them."""
@@ -141,28 +126,34 @@ class Warehouse:
         return known
 
     def _publish(self, entries: dict[Table, dict], base: dict[str, dict]) -> None:
+        """Adding the manifest decides, so it comes last. If it isn't reached, nothing has changed."""
         with _publishing:
-            while not self._add_manifest(entries, base):
-                log.info("another job published to %s first; trying again", self.root)
+            current = self._manifest()
+            if any(current["tables"].get(table.name) != base.get(table.name) for table in entries):
+                raise PublishConflict(f"another job changed the same tables in {self.root}")
+            tables = current["tables"] | {table.name: entry for table, entry in entries.items()}
             if self.namespace:
                 catalog.create_namespace(self.spark, self.namespace, self.root)
-                for table, entry in entries.items():
-                    home = f"{self.root}/{table.name}"
-                    catalog.point_at(self.spark, self.namespace, table, home, entry["folders"])
-
-    def _add_manifest(self, entries: dict[Table, dict], base: dict[str, dict]) -> bool:
-        """False if another job took the next version number in the meantime."""
-        current = self._manifest()
-        if any(current["tables"].get(table.name) != base.get(table.name) for table in entries):
-            raise PublishConflict(f"another job changed the same tables in {self.root}")
-        tables = current["tables"] | {table.name: entry for table, entry in entries.items()}
-        if tables == current["tables"]:
-            return True
-        manifest = {"version": current["version"] + 1, "tables": tables}
-        added = self._manifests.create(f"{manifest['version']}.json", json.dumps(manifest))
-        if added:
-            self._known = manifest
-        return added
+            try:
+                self._update_catalog(entries, tables)
+                if tables != current["tables"]:
+                    self._add_manifest({"version": current["version"] + 1, "tables": tables})
+            except BaseException:
+                self._update_catalog(entries, self._manifest()["tables"])
+                raise
+
+    def _update_catalog(self, changed: Collection[Table], tables: dict[str, dict]) -> None:
+        for table in changed if self.namespace else ():
+            if entry := tables.get(table.name):
+                home = f"{self.root}/{table.name}"
+                catalog.point_at(self.spark, self.namespace, table, home, entry["folders"])
+            else:
+                catalog.forget(self.spark, self.namespace, table)
+
+    def _add_manifest(self, manifest: dict) -> None:
+        if not self._manifests.create(f"{manifest['version']}.json", json.dumps(manifest)):
+            raise PublishConflict(f"another process is publishing to {self.root}")
+        self._known = manifest
 
 
 class Release:
@@ -177,27 +168,36 @@ class Release:
         """The table, or these ``days`` of it, with the changes so far."""
         return self._warehouse._scan(table, self._entry(table)["folders"], days)
 
+    def properties(self, table: Table) -> dict:
+        """The table's progress notes, with the changes so far."""
+        return self._entry(table)["properties"]
+
     def replace(self, table: Table, rows: DataFrame, by_date: bool = False) -> DataFrame:
         """Replace the table and return it. ``by_date`` lays it out for changes to single days."""
         self.entries[table] = {**_new_entry(), "folders": self._write(table, rows, by_date)}
         return self.read(table)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the table."""
+    def clear(self, table: Table) -> None:
+        """Replace the table by an empty one."""
+        self.entries[table] = _new_entry()
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to the table, and return them as written."""
         folders = self._write(table, rows, by_date=table.date_column is not None)
         self._update(table, folders=self._entry(table)["folders"] + folders)
+        return self._warehouse._scan(table, {folder.partition("/")[0] for folder in folders})
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         """Replace the rows of ``days`` by ``rows``. Folders without such a day stay untouched."""
         folders = self._entry(table)["folders"]
         touched = set(_folders_of(folders, days))
-        wider = [folder for folder in touched if not _period(folder).startswith("day=")]
-        other_days = self._warehouse._scan(table, wider).where(~holds(_is_on(table, days)))
+        undated = [folder for folder in touched if not _period(folder)]
+        other_days = self._warehouse._scan(table, undated).where(~holds(_is_on(table, days)))
         self._update(table, folders=[folder for folder in folders if folder not in touched])
         self.append(table, other_days.union(_conform(rows, table)))
 
     def compact(self, table: Table) -> None:
-        """Merge the folders that share a period. Periods with one folder stay untouched."""
+        """Merge the folders that share a day. Days with one folder stay untouched."""
         periods = {folder: _period(folder) for folder in self._entry(table)["folders"]}
         sharing = Counter(periods.values())
         spread = {folder for folder, period in periods.items() if sharing[period] > 1}
@@ -207,7 +207,7 @@ class Release:
 
     def note(self, table: Table, **properties) -> None:
         """Record progress with the table, so that rows and progress are published as one."""
-        self._update(table, properties={**self._entry(table)["properties"], **properties})
+        self._update(table, properties={**self.properties(table), **properties})
 
     def _entry(self, table: Table) -> dict:
         return self.entries.get(table) or self.base.get(table.name) or _new_entry()
@@ -216,16 +216,15 @@ class Release:
         self.entries[table] = {**self._entry(table), **fields}
 
     def _write(self, table: Table, rows: DataFrame, by_date: bool) -> list[str]:
-        write_id, period = uuid4().hex, self._warehouse.period
+        write_id = uuid4().hex
         path = f"{self._warehouse.root}/{table.name}/{write_id}"
         rows = _conform(rows, table)
         if not by_date:
             rows.write.parquet(path)
             return [write_id]
-        day = F.to_date(table.date_column)
-        rows = rows.withColumn(period, day if period == "day" else F.trunc(day, "month"))
+        rows = rows.withColumn("day", F.to_date(table.date_column))
         # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-        rows.hint("rebalance", period).write.partitionBy(period).parquet(path)
+        rows.hint("rebalance", "day").write.partitionBy("day").parquet(path)
         return [f"{write_id}/{name}" for name in Folder(self._warehouse.spark, path).entries()]
 
 
@@ -235,13 +234,10 @@ def days_of(rows: DataFrame, column: str) -> list[date]:
     return sorted(row.day for row in days.collect())
 
 
-def scratch_warehouse(
-    spark: SparkSession, sized_for: str | None = None, in_catalog: bool = False
-) -> Warehouse:
-    """A new warehouse in the shared folder, with periods that suit the data at ``sized_for``."""
-    small = sized_for is not None and Folder(spark, sized_for).size() < _BYTES_FOR_DAILY_FOLDERS
+def scratch_warehouse(spark: SparkSession, in_catalog: bool = False) -> Warehouse:
+    """A new warehouse in the shared folder."""
     namespace = f"flightmart_{uuid4().hex}" if in_catalog else None
-    return Warehouse(spark, scratch_path(spark), namespace, "month" if small else "day")
+    return Warehouse(spark, scratch_path(spark), namespace)
 
 
 def _new_entry() -> dict:
@@ -259,8 +255,8 @@ def _is_on(table: Table, days: Collection[date]) -> Column:
 
 
 def _folders_of(folders: Collection[str], days: Collection[date]) -> list[str]:
-    """The folders that can hold one of ``days``: their periods', and those not split by date."""
-    wanted = {name for day in days for name in ("", f"day={day}", f"month={day.replace(day=1)}")}
+    """The folders that can hold one of ``days``: their own, and those not split by date."""
+    wanted = {name for day in days for name in ("", f"day={day}")}
     return [folder for folder in folders if _period(folder) in wanted]
 
 

@@ -1,7 +1,7 @@
 """Tables that follow the stream of carriers' reports.
 
 Corrections come weeks late and none may be lost, so no job uses a watermark, and each result is
-the same however the reports are ordered or batched. Jobs that keep whole flights look them up in
-their own tables, by day. Jobs that keep only counts remember what they have counted in Spark's
-state store.
+the same however the reports are ordered or batched. What a job has seen is kept in tables by day,
+not in Spark's state store, which could never let go of it. A micro-batch looks up its own keys
+there and appends only what is new.
 """

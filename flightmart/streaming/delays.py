@@ -1,14 +1,17 @@
 """Departure delay at each airport as it happens: sliding windows and bursts."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.flights import late_flag
 from flightmart.functions.parsing import parse_int
+from flightmart.incremental.lookups import unseen_rows
 from flightmart.plans.reports import is_departure_report
 from flightmart.schemas import Table
+from flightmart.sources.scratch import materialized
 from flightmart.sources.warehouse import Release, days_of
-from flightmart.streaming.arrivals import first_arrivals
 from flightmart.streaming.runner import StreamJob
 
 DELAY_WINDOWS = Table(
@@ -24,6 +27,10 @@ DELAY_EPISODES = Table(
     "last_at",
 )
 
+_DEPARTURE = "report_id bigint, reported_at timestamp_ntz, airport string, dep_delay int"
+IN_WINDOWS = Table("delay_windows_departures", _DEPARTURE, "reported_at")
+IN_EPISODES = Table("delay_episodes_departures", _DEPARTURE, "reported_at")
+
 WINDOW_LENGTH, WINDOW_SLIDE = "3 hours", "1 hour"
 EPISODE_GAP = "INTERVAL 60 MINUTES"
 
@@ -35,19 +42,15 @@ def departures(reports: DataFrame) -> DataFrame:
     return departed.select("report_id", "reported_at", airport, delay).dropna()
 
 
-def new_departures(reports: DataFrame) -> DataFrame:
-    """Each departure report once."""
-    return first_arrivals(departures(reports))
-
-
-def new_late_departures(reports: DataFrame) -> DataFrame:
-    """Each report of a late departure once."""
-    return first_arrivals(departures(reports).where(F.col("dep_delay") > 0))
+def late_departures(reports: DataFrame) -> DataFrame:
+    """The departure reports with a delay above 0."""
+    return departures(reports).where(F.col("dep_delay") > 0)
 
 
 def add_to_windows(batch: DataFrame, release: Release) -> None:
     """Add new departures to their windows, including those that were written long ago."""
-    placed = batch.select(F.window("reported_at", WINDOW_LENGTH, WINDOW_SLIDE), *batch.columns)
+    new = _count_in(batch, release, IN_WINDOWS)
+    placed = new.select(F.window("reported_at", WINDOW_LENGTH, WINDOW_SLIDE), *new.columns)
     additions = placed.select(
         "airport",
         F.col("window.start").alias("window_start"),
@@ -67,22 +70,22 @@ def add_to_windows(batch: DataFrame, release: Release) -> None:
 
 def extend_episodes(batch: DataFrame, release: Release) -> None:
     """Merge new late departures into the episodes around them; one report can join two episodes."""
+    new = _count_in(batch, release, IN_EPISODES)
     # A clock hour can't hold a gap of over an hour, so even a hub adds one piece per hour at most.
-    pieces = batch.groupBy("airport", F.window("reported_at", "1 hour")).agg(
+    pieces = new.groupBy("airport", F.window("reported_at", "1 hour")).agg(
         F.min("reported_at").alias("first_at"),
         F.max("reported_at").alias("last_at"),
         F.count("*").alias("late_departures"),
         F.sum("dep_delay").alias("total_delay"),
     )
-    gap = F.expr(EPISODE_GAP)
-    reach = batch.agg(F.min("reported_at") - gap, F.max("reported_at") + gap).first()
-    if reach[0] is None:
-        return
-    earliest, latest = (F.lit(moment.isoformat()).cast("timestamp_ntz") for moment in reach)
-    near = (F.col("last_at") >= earliest) & (F.col("first_at") <= latest)
-    days = days_of(release.read(DELAY_EPISODES).where(near), "last_at")
+    # An episode is stored under its last day, so the longest one says how far ahead to look.
+    longest = release.properties(DELAY_EPISODES).get("longest_days", 0)
+    days = {day + timedelta(n) for day in days_of(new, "reported_at") for n in range(-1, longest + 2)}
     both = release.read(DELAY_EPISODES, days).unionByName(pieces.drop("window"))
-    release.replace_days(DELAY_EPISODES, join_pieces(both), days)
+    with materialized(join_pieces(both)) as episodes:
+        release.replace_days(DELAY_EPISODES, episodes, days)
+        span = episodes.agg(F.max(F.datediff("last_at", "first_at"))).first()[0]
+        release.note(DELAY_EPISODES, longest_days=max(longest, span or 0))
 
 
 def join_pieces(pieces: DataFrame) -> DataFrame:
@@ -97,5 +100,10 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
-SLIDING_DELAY = StreamJob(DELAY_WINDOWS, new_departures, add_to_windows)
-EPISODES = StreamJob(DELAY_EPISODES, new_late_departures, extend_episodes)
+def _count_in(batch: DataFrame, release: Release, counted: Table) -> DataFrame:
+    """Add the departures that ``counted`` lacks to it, and return them."""
+    return release.append(counted, unseen_rows(batch, release, counted, ["report_id"]))
+
+
+SLIDING_DELAY = StreamJob(DELAY_WINDOWS, departures, add_to_windows, (IN_WINDOWS,))
+EPISODES = StreamJob(DELAY_EPISODES, late_departures, extend_episodes, (IN_EPISODES,))

@@ -1,4 +1,4 @@
-"""Live tables with a row per flight or departure. A micro-batch touches only its flights' days."""
+"""Live tables of flights and departures. A micro-batch writes only the rows that it changes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from flightmart.functions.flights import flight_rules, is_completed, typed_measures
 from flightmart.functions.parsing import parse_int, parse_number
 from flightmart.functions.rules import holds
-from flightmart.incremental.flights import unseen_rows
+from flightmart.incremental.lookups import newer_than_stored, stored_under_keys, unseen_rows
 from flightmart.jobs.quarantine import REJECTED
 from flightmart.operators.integrity import split_valid
+from flightmart.operators.ranking import top_n_per_group
 from flightmart.operators.running import with_least_ahead
 from flightmart.plans.cleaning import filled_flights
 from flightmart.plans.reports import is_departure_report, keyed_reports, latest_reports
 from flightmart.schemas import FLIGHT_DDL, FLIGHT_KEY, FLIGHT_KEY_DDL, Table
 from flightmart.session import side_by_side
-from flightmart.sources.warehouse import Release, days_of
+from flightmart.sources.warehouse import Release
 from flightmart.streaming.runner import StreamJob
 
 _REPORT = "report_id bigint, reported_at timestamp_ntz"
@@ -29,7 +30,8 @@ FLIGHT_STATUS = Table(
 FLIGHT_EVENTS = Table("flight_events", f"{FLIGHT_KEY_DDL}, {_REPORT}, departs boolean", "fl_date")
 DEPARTURE_MATCHES = Table(
     "departure_matches",
-    f"{_REPORT}, {FLIGHT_KEY_DDL}, closing_report_id bigint, overdue boolean",
+    f"{_REPORT}, {FLIGHT_KEY_DDL}, closing_report_id bigint, overdue boolean, "
+    "closed_at timestamp_ntz",
     "fl_date",
 )
 
@@ -38,7 +40,7 @@ OVERDUE_AFTER = "INTERVAL 24 HOURS"
 
 def append_new_flights(batch: DataFrame, release: Release) -> None:
     """Append the distinct valid and the distinct rejected flights that aren't stored yet."""
-    valid, rejected = split_valid(batch.distinct(), flight_rules())
+    valid, rejected = split_valid(batch, flight_rules())
     side_by_side(
         batch.sparkSession,
         lambda: release.append(LIVE_FLIGHTS, unseen_rows(valid, release, LIVE_FLIGHTS)),
@@ -59,10 +61,8 @@ def statuses(reports: DataFrame) -> DataFrame:
 
 
 def upsert_statuses(batch: DataFrame, release: Release) -> None:
-    """Keep each flight's latest status; an older report never overwrites a newer one."""
-    days = days_of(batch, "fl_date")
-    both = release.read(FLIGHT_STATUS, days).unionByName(batch)
-    release.replace_days(FLIGHT_STATUS, latest_reports(both), days)
+    """Add each flight's new status; an older report never supersedes a newer one."""
+    release.append(FLIGHT_STATUS, newer_than_stored(batch, release, FLIGHT_STATUS))
 
 
 def events(reports: DataFrame) -> DataFrame:
@@ -81,20 +81,31 @@ def match_departures(all_events: DataFrame) -> DataFrame:
     minute = F.date_format("reported_at", "yyyy-MM-dd HH:mm")
     ahead = with_least_ahead(moments, "closing", closing, FLIGHT_KEY, "reported_at", minute)
     in_time = F.col("closing.reported_at") <= F.col("reported_at") + F.expr(OVERDUE_AFTER)
-    closed = ahead.where(in_time).selectExpr(*moment, "closing.closer AS closing_report_id")
+    closed = ahead.where(in_time).selectExpr(
+        *moment, "closing.closer AS closing_report_id", "closing.reported_at AS closed_at"
+    )
     matched = all_events.where("departs").join(closed, moment, "left")
     return matched.withColumn("overdue", F.isnull("closing_report_id"))
 
 
-def rematch_days(batch: DataFrame, release: Release) -> None:
-    """Match the batch's days anew, since a late report can close a flight that was overdue."""
-    days = days_of(batch, "fl_date")
-    earlier = release.read(FLIGHT_EVENTS, days)
-    release.append(FLIGHT_EVENTS, batch.distinct().join(earlier, "report_id", "left_anti"))
-    matches = match_departures(release.read(FLIGHT_EVENTS, days))
-    release.replace_days(DEPARTURE_MATCHES, matches, days)
+def rematch_flights(batch: DataFrame, release: Release) -> None:
+    """Match the batch's flights anew, since a late report can close one that was overdue."""
+    earlier = stored_under_keys(batch, release, FLIGHT_EVENTS)
+    new = release.append(FLIGHT_EVENTS, batch.distinct().join(earlier, "report_id", "anti"))
+    known = stored_under_keys(new, release, DEPARTURE_MATCHES)
+    changed = earlier.join(new, list(FLIGHT_KEY), "semi").unionByName(new)
+    matches = match_departures(changed).select(*known.columns)
+    release.append(DEPARTURE_MATCHES, matches.subtract(known))
+
+
+def best_matches(matches: DataFrame) -> DataFrame:
+    """Each departure's current match. More reports can only bring its closing report forward."""
+    order = [F.asc_nulls_last("closed_at"), F.asc("closing_report_id")]
+    return top_n_per_group(matches, ["report_id"], order, 1).drop("closed_at", "rank")
 
 
 INGEST = StreamJob(LIVE_FLIGHTS, filled_flights, append_new_flights, (LIVE_REJECTED,))
-LATEST_STATUS = StreamJob(FLIGHT_STATUS, statuses, upsert_statuses)
-DEPARTURE_MATCH = StreamJob(DEPARTURE_MATCHES, events, rematch_days, (FLIGHT_EVENTS,))
+LATEST_STATUS = StreamJob(FLIGHT_STATUS, statuses, upsert_statuses, current=latest_reports)
+DEPARTURE_MATCH = StreamJob(
+    DEPARTURE_MATCHES, events, rematch_flights, (FLIGHT_EVENTS,), current=best_matches
+)

@@ -9,55 +9,58 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.incremental.lookups import newer_than_stored, unseen_rows
 from flightmart.jobs import build
 from flightmart.plans.cleaning import completed_records
 from flightmart.plans.models import airport_traffic, with_location
-from flightmart.plans.reports import keyed_reports, latest_reports
+from flightmart.plans.reports import keyed_reports
 from flightmart.plans.totals import TOTALS_DDL, add_up, best_airlines_at_hubs, delay_totals
-from flightmart.schemas import AIRPORTS, CARRIER, FLIGHT_KEY, ORIGIN, Table
-from flightmart.sources.warehouse import Release, days_of
-from flightmart.streaming.arrivals import first_arrivals
+from flightmart.schemas import AIRPORTS, CARRIER, FLIGHT_KEY, FLIGHT_KEY_DDL, ORIGIN, Table
+from flightmart.sources.scratch import materialized
+from flightmart.sources.warehouse import Release
 from flightmart.streaming.flights import FLIGHT_STATUS, statuses
 from flightmart.streaming.runner import StreamJob
 
 LIVE_TOP_AIRPORTS = Table("live_top_airports", build.TOP_AIRPORTS.ddl)
 TRAFFIC_TOTALS = Table("live_traffic", "airport string, flights_from bigint, flights_to bigint")
+COUNTED_FLIGHTS = Table("live_traffic_flights", FLIGHT_KEY_DDL, "fl_date")
 
 LIVE_BEST_AIRLINES = Table("live_best_airlines", build.BEST_AIRLINES.ddl)
 DELAY_TOTALS = Table("live_delay_totals", TOTALS_DDL)
 COUNTED_STATUS = replace(FLIGHT_STATUS, name="live_delay_totals_status")
 
 
-def new_flights(reports: DataFrame) -> DataFrame:
-    """Each flight key once, when it is first reported as neither cancelled nor diverted."""
-    return first_arrivals(keyed_reports(completed_records(reports)).select(*FLIGHT_KEY))
+def flown_keys(reports: DataFrame) -> DataFrame:
+    """The flight keys that are reported as neither cancelled nor diverted."""
+    return keyed_reports(completed_records(reports)).select(*FLIGHT_KEY)
 
 
 def add_traffic(batch: DataFrame, release: Release) -> None:
     """Add new flights to the departures and arrivals of their airports."""
-    both = release.read(TRAFFIC_TOTALS).unionByName(airport_traffic(batch))
+    new = release.append(COUNTED_FLIGHTS, unseen_rows(batch, release, COUNTED_FLIGHTS))
+    both = release.read(TRAFFIC_TOTALS).unionByName(airport_traffic(new))
     totals = both.groupBy("airport").agg(*[F.sum(name).alias(name) for name in both.columns[1:]])
     totals = release.replace(TRAFFIC_TOTALS, totals)
     release.replace(LIVE_TOP_AIRPORTS, with_location(totals, release.read(AIRPORTS)))
 
 
 def revise_best_airlines(batch: DataFrame, release: Release) -> None:
-    """Take the affected days out of the totals, put them back as corrected, and rank anew."""
-    days = days_of(batch, "fl_date")
-    before = release.read(COUNTED_STATUS, days)
-    release.replace_days(COUNTED_STATUS, latest_reports(before.unionByName(batch)), days)
-    after = release.read(COUNTED_STATUS, days)
+    """Take superseded statuses out of the totals, put the new ones in, and rank anew."""
     counts = F.col("status").isin("departed", "arrived") & F.col("dep_delay").isNotNull()
-    revised = (
-        release.read(DELAY_TOTALS)
-        .unionByName(delay_totals(before.where(counts), sign=-1))
-        .unionByName(delay_totals(after.where(counts)))
-    )
-    totals = release.replace(DELAY_TOTALS, add_up(revised, ORIGIN, CARRIER))
+    with materialized(newer_than_stored(batch, release, COUNTED_STATUS)) as changes:
+        release.append(COUNTED_STATUS, changes)
+        revised = (
+            release.read(DELAY_TOTALS)
+            .unionByName(delay_totals(changes.select("superseded.*").where(counts), sign=-1))
+            .unionByName(delay_totals(changes.where(counts)))
+        )
+        totals = release.replace(DELAY_TOTALS, add_up(revised, ORIGIN, CARRIER))
     release.replace(LIVE_BEST_AIRLINES, best_airlines_at_hubs(totals, release.read(AIRPORTS)))
 
 
-TOP_AIRPORTS = StreamJob(LIVE_TOP_AIRPORTS, new_flights, add_traffic, (TRAFFIC_TOTALS,))
+TOP_AIRPORTS = StreamJob(
+    LIVE_TOP_AIRPORTS, flown_keys, add_traffic, (TRAFFIC_TOTALS, COUNTED_FLIGHTS)
+)
 BEST_AIRLINE = StreamJob(
     LIVE_BEST_AIRLINES, statuses, revise_best_airlines, (DELAY_TOTALS, COUNTED_STATUS)
 )

@@ -5,59 +5,56 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.flights import typed_key, typed_measures
 from flightmart.functions.rules import any_of, holds
+from flightmart.incremental.lookups import unseen_rows
 from flightmart.operators.integrity import mark_orphans
 from flightmart.schemas import AIRPORTS, CARRIER, NON_NEGATIVE_MEASURES, Table
+from flightmart.sources.scratch import materialized
 from flightmart.sources.warehouse import Release, days_of
-from flightmart.streaming.arrivals import count_arrivals
 from flightmart.streaming.runner import StreamJob
 
 _GROUP = ("report_date", CARRIER)
-_COUNTS = ("reports", "broken_keys", "unknown_airports", "negative_measures")
+_COUNTS = ("deliveries", "reports", "broken_keys", "unknown_airports", "negative_measures")
 
 REPORT_QUALITY = Table(
     "report_quality",
-    f"report_date date, {CARRIER} string, deliveries bigint, "
-    + ", ".join(f"{name} bigint" for name in _COUNTS),
+    f"report_date date, {CARRIER} string, " + ", ".join(f"{name} bigint" for name in _COUNTS),
     "report_date",
 )
+COUNTED_REPORTS = Table("report_quality_reports", "report_date date, report_id bigint", "report_date")
 
 
 def findings(reports: DataFrame) -> DataFrame:
-    """Each new ``report``'s faults and, with ``report`` null, each group's deliveries so far."""
+    """Each delivered report with the faults that it shows by itself."""
     negative = any_of(value < 0 for value in typed_measures(NON_NEGATIVE_MEASURES).values())
-    report = F.struct(
+    return reports.select(
+        F.to_date("reported_at").alias("report_date"),
+        CARRIER,
         "report_id",
         "origin",
         "dest",
         any_of(part.isNull() for part in typed_key().values()).alias("broken_key"),
         holds(negative).alias("negative_measure"),
     )
-    checked = reports.select(
-        F.to_date("reported_at").alias("report_date"),
-        CARRIER,
-        F.explode(F.array(report, F.lit(None))).alias("report"),
-    )
-    counted = count_arrivals(checked).withColumnRenamed("arrivals", "deliveries")
-    return counted.where(F.col("is_new") | F.col("report").isNull())
 
 
 def add_findings(batch: DataFrame, release: Release) -> None:
     """Add new reports to their day's counts, checking codes against the current airports."""
-    reports = batch.select(*_GROUP, "deliveries", "report.*")
-    marked = mark_orphans(reports, ["origin", "dest"], release.read(AIRPORTS).select("id"))
-    additions = marked.groupBy(*_GROUP).agg(
-        F.max("deliveries").alias("deliveries"),
-        F.count("report_id").alias("reports"),
-        F.count_if("broken_key").alias("broken_keys"),
-        F.count_if(F.col("origin_is_orphan") | F.col("dest_is_orphan")).alias("unknown_airports"),
-        F.count_if("negative_measure").alias("negative_measures"),
-    )
     days = days_of(batch, "report_date")
-    both = release.read(REPORT_QUALITY, days).unionByName(additions)
-    totals = both.groupBy(*_GROUP).agg(
-        F.max("deliveries").alias("deliveries"), *[F.sum(name).alias(name) for name in _COUNTS]
-    )
-    release.replace_days(REPORT_QUALITY, totals, days)
-
-
-QUALITY_MONITOR = StreamJob(REPORT_QUALITY, findings, add_findings)
+    deliveries = batch.groupBy(*_GROUP).agg(F.count("*").alias("deliveries"))
+    with materialized(unseen_rows(batch, release, COUNTED_REPORTS, ["report_id"])) as new:
+        release.append(COUNTED_REPORTS, new)
+        marked = mark_orphans(new, ["origin", "dest"], release.read(AIRPORTS).select("id"))
+        unknown = F.col("origin_is_orphan") | F.col("dest_is_orphan")
+        faults = marked.groupBy(*_GROUP).agg(
+            F.count("*").alias("reports"),
+            F.count_if("broken_key").alias("broken_keys"),
+            F.count_if(unknown).alias("unknown_airports"),
+            F.count_if("negative_measure").alias("negative_measures"),
+        )
+        additions = deliveries.unionByName(faults, allowMissingColumns=True)
+        both = release.read(REPORT_QUALITY, days).unionByName(additions)
+        totals = both.groupBy(*_GROUP).agg(*[F.sum(name).alias(name) for name in _COUNTS])
+        release.replace_days(REPORT_QUALITY, totals, days)
+
+
+QUALITY_MONITOR = StreamJob(REPORT_QUALITY, findings, add_findings, (COUNTED_REPORTS,))

@@ -8,13 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.schemas import AIRPORTS
 from flightmart.sources.datasets import load, table_path
-from flightmart.sources.files import Folder
 from flightmart.sources.warehouse import scratch_warehouse
 from flightmart.streaming import delays, flights, models, monitor
 from flightmart.streaming.runner import StreamJob, replay
 
-_ARCHIVE_BYTES_PER_STATE_PARTITION = 2**30
-
 
 def stream_ingest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean arriving records and append each distinct valid flight exactly once."""
@@ -59,10 +56,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replayed(
     spark: SparkSession, data_dir: str, job: StreamJob, with_airports: bool = False
 ) -> DataFrame:
-    archive = table_path(data_dir, "flight_reports")
-    warehouse = scratch_warehouse(spark, sized_for=archive)
+    warehouse = scratch_warehouse(spark)
     if with_airports:
         warehouse.replace(AIRPORTS, load(spark, data_dir, "stored_airports"))
-    by_size = Folder(spark, archive).size() // _ARCHIVE_BYTES_PER_STATE_PARTITION
-    partitions = max(spark.sparkContext.defaultParallelism, by_size)
-    return replay(job, archive, warehouse, state_partitions=partitions)
+    return replay(job, table_path(data_dir, "flight_reports"), warehouse)

@@ -1,7 +1,7 @@
 """Running a streaming job so that every report takes effect exactly once, across restarts."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -15,27 +15,26 @@ from flightmart.sources.files import without_wildcards
 from flightmart.sources.scratch import temporary_path
 from flightmart.sources.warehouse import Release, Warehouse
 
-# State that is never expired belongs on the executors' disks rather than on their heaps.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class StreamJob:
     """A result table and how it follows the reports.
 
     ``changes`` transforms the stream. ``apply`` folds one micro-batch of it into ``result`` and the
-    ``helpers``, all of which are then published together with the batch's id.
+    ``helpers``, all of which are then published together with the batch's id. Where ``result``
+    gains a row for each change, ``current`` picks those that hold now.
     """
 
     result: Table
     changes: Callable[[DataFrame], DataFrame]
     apply: Callable[[DataFrame, Release], None]
     helpers: tuple[Table, ...] = ()
+    current: Callable[[DataFrame], DataFrame] | None = None
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The job's result as of its last published micro-batch."""
+        stored = warehouse.read(self.result)
+        return self.current(stored) if self.current else stored
 
 
 def start(
@@ -44,13 +43,12 @@ def start(
     warehouse: Warehouse,
     every: str | None = None,
     files_per_batch: int = 10_000,
-    state_partitions: int | None = None,
     file_pattern: str = "*",
 ) -> StreamingQuery:
     """Start or resume ``job`` on the Parquet files of that ``file_pattern`` in ``inbox``.
 
     It looks for new files ``every`` so often, such as ``"5 minutes"``; without an interval it ends
-    once it has caught up. The number of ``state_partitions`` is fixed by the first start.
+    once it has caught up.
     """
     spark = warehouse.spark
     warehouse.create_tables(job.result, *job.helpers)
@@ -61,18 +59,26 @@ def start(
         pathGlobFilter=file_pattern,
         recursiveFileLookup=True,
     )
-    writer = (
+    return (
         job.changes(reader.parquet(inbox))
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: _publish(job, warehouse, batch, batch_id))
+        .writeStream.foreachBatch(lambda batch, batch_id: _publish(job, warehouse, batch, batch_id))
         .option("checkpointLocation", f"{warehouse.root}/_streams/{job.result.name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
     )
-    settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    with _settings(spark, settings):
-        return writer.start()
+
+
+def run_together(
+    jobs: Iterable[StreamJob], inbox: str, warehouse: Warehouse, every: str | None = None
+) -> None:
+    """Run jobs that share a warehouse in this one process, until all have ended or one fails."""
+    with ExitStack() as stopping:
+        running = []
+        for job in jobs:
+            running.append(start(job, inbox, warehouse, every))
+            stopping.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
 
 
 def replay(job: StreamJob, archive: str, warehouse: Warehouse, **options) -> DataFrame:
@@ -85,7 +91,7 @@ def replay(job: StreamJob, archive: str, warehouse: Warehouse, **options) -> Dat
         first_file = min(read_parquet(warehouse.spark, inbox).inputFiles()).rpartition("/")[2]
         for pattern in (without_wildcards(unquote(first_file)), "*"):
             start(job, inbox, warehouse, file_pattern=pattern, **options).awaitTermination()
-    return warehouse.read(job.result)
+    return job.read(warehouse)
 
 
 @contextmanager
@@ -103,27 +109,10 @@ def _as_inbox(spark: SparkSession, archive: str) -> Iterator[str]:
 
 def _publish(job: StreamJob, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     with temporary_path(warehouse.spark) as path, warehouse.release() as release:
-        published = warehouse.properties(job.result).get("batch_id", -1)
+        published = release.properties(job.result).get("batch_id", -1)
         if batch_id not in (published, published + 1):
             raise PublishConflict(f"{job.result.name} doesn't belong to this stream's checkpoint")
-        # Writing the batch runs it exactly once, which commits its state even if it is a repeat.
-        batch.write.parquet(path)
         if batch_id > published:
+            batch.write.parquet(path)
             job.apply(warehouse.spark.read.schema(batch.schema).parquet(path), release)
             release.note(job.result, batch_id=batch_id)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change session settings for a block; a query keeps those that it was started with."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -8,7 +8,7 @@ import pytest
 from flightmart.session import get_session
 from flightmart.sources.warehouse import Warehouse
 
-pytest.register_assert_rewrite("tests.compare")
+pytest.register_assert_rewrite("tests.compare", "tests.samples")
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +38,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data sets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

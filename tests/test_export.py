@@ -1,14 +1,29 @@
 """Loading a relational database. It is an embedded Derby, so no server is needed."""
 
+from dataclasses import replace
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from flightmart.errors import ConfigurationError
+from flightmart.errors import AuditFailed, ConfigurationError, ModelBuildFailed
 from flightmart.jobs import build
-from flightmart.jobs.export import SET_ASIDE, export, export_models, read_exported
+from flightmart.jobs.daily import deliveries_to_database
+from flightmart.jobs.export import (
+    SET_ASIDE,
+    build_database_models,
+    export,
+    export_models,
+    read_exported,
+)
 from flightmart.schemas import AIRPORTS, FLIGHTS
-from flightmart.sources.database import Database, named_database, named_or_embedded_database
-from tests.samples import airport_frame, flight, flight_frame, rows_of, values_of
+from flightmart.sources.database import (
+    Database,
+    Definition,
+    named_database,
+    named_or_embedded_database,
+)
+from flightmart.sources.replacement import DatabaseTables, swap_statements
+from tests.samples import airport_frame, flight, flight_frame, raw_frame, record, rows_of, values_of
 
 ACCEPTED = [flight(1), flight(2, None, dep_delay=-5, distance=None), flight(2**40, "BBB", "AAA ")]
 REFUSED = [flight(3, "BBB "), flight(4, dest="bbb", taxi_in=-1)]
@@ -79,8 +94,78 @@ def test_the_connection_comes_from_the_sessions_settings(spark):
         named_database(session)
     # The address and the credentials are made up for the test.
     url, login = "jdbc:postgresql://db.invalid/mart", {"user": "loader", "password": "made-up"}
-    for name, value in {"url": url, "schema": "cleaned", **login}.items():
+    for name, value in {"url": url, "schema": "cleaned", "connections": 40, **login}.items():
         session.conf.set(f"spark.flightmart.jdbc.{name}", value)
     database = named_or_embedded_database(session)
-    assert database == Database(url, login, "cleaned")
+    assert database == Database(url, login, "cleaned", max_connections=40)
     assert "made-up" not in repr(database)
+
+
+def test_only_the_slice_of_a_retried_task_is_written_again(spark, warehouse, database, monkeypatch):
+    append, written = Database.append, []
+
+    def with_one_retry(self, table, rows):
+        if table.schema == FLIGHTS.schema:
+            written.append(values_of(rows, "id"))
+            rows = rows.union(rows.where("id % 8 = 3")) if len(written) == 1 else rows
+        append(self, table, rows)
+
+    monkeypatch.setattr(Database, "append", with_one_retry)
+    flights = flight_frame(spark, map(flight, range(20)))
+    export(flights, airport_frame(spark, "AAA", "BBB"), database, warehouse)
+    assert written == [list(range(20)), [3, 11, 19]]
+    assert rows_of(read_exported(spark, database)[FLIGHTS]) == rows_of(flights)
+
+
+def test_a_failed_model_keeps_its_database_table_and_stops_its_dependants(
+    spark, warehouse, database, monkeypatch
+):
+    build_database_models(spark, database)
+    flights = flight_frame(spark, [flight(8, op_unique_carrier="XB")])
+    export(flights, airport_frame(spark, "AAA", "BBB"), database, warehouse)
+    broken = replace(build.MODELS[build.HUB_FLIGHTS], plan=lambda rows, _: rows.select("absent"))
+    monkeypatch.setitem(build.MODELS, build.HUB_FLIGHTS, broken)
+    with pytest.raises(ModelBuildFailed):
+        build_database_models(spark, database)
+    tables = DatabaseTables(spark, database)
+    assert values_of(tables.read(build.HUB_FLIGHTS), "id") == [1, 2**40]
+    assert values_of(tables.read(build.AIRLINE_DELAYS), "airline_code") == ["XA"]
+    assert rows_of(tables.read(build.LATE_FLIGHTS).drop("is_late")) == rows_of(flights)
+
+
+def test_a_failed_audit_leaves_the_database_as_it_was(spark, warehouse, database):
+    conflicting = raw_frame(spark, [record(1), record(2, origin_state_nm="Another State")])
+    with pytest.raises(AuditFailed):
+        deliveries_to_database(conflicting, database, warehouse)
+    assert values_of(read_exported(spark, database)[FLIGHTS], "id") == [1, 2, 2**40]
+
+
+def test_the_statements_for_postgresql(spark):
+    # The address is made up for the test, and nothing connects to it.
+    database = Database("jdbc:postgresql://db.invalid/mart", schema="m")
+    assert database.create_statement(Definition("a", AIRPORTS.schema, ("id",))) == (
+        'CREATE TABLE "m"."a" ("id" TEXT NOT NULL, "city" TEXT, "state" TEXT)'
+    )
+    assert database.create_statement(Definition("f", FLIGHTS.schema)).startswith(
+        'CREATE TABLE "m"."f" ("id" BIGINT NOT NULL, "fl_date" DATE, "op_unique_carrier" TEXT,'
+    )
+    assert database.type_of(build.AIRLINE_DELAYS.schema[1]) == "DOUBLE PRECISION"
+
+    statements = swap_statements(database, {AIRPORTS: "a", FLIGHTS: "f"}, [AIRPORTS, FLIGHTS])
+    check = statements.pop(4)
+    assert check.startswith('ALTER TABLE "m"."f" ADD CONSTRAINT measures_not_negative_f CHECK (')
+    assert check.count(" >= 0") == 11 and '"dep_delay"' not in check
+    assert statements == [
+        'ALTER TABLE "m"."a" ADD CONSTRAINT airport_key_a PRIMARY KEY ("id")',
+        'ALTER TABLE "m"."f" ADD CONSTRAINT flight_key_f PRIMARY KEY ("id")',
+        'ALTER TABLE "m"."f" ADD CONSTRAINT origin_is_known_f '
+        'FOREIGN KEY ("origin_airport_id") REFERENCES "m"."a" ("id")',
+        'ALTER TABLE "m"."f" ADD CONSTRAINT dest_is_known_f '
+        'FOREIGN KEY ("dest_airport_id") REFERENCES "m"."a" ("id")',
+        'DROP TABLE "m"."silver_table"',
+        'DROP TABLE "m"."airports_table"',
+        'ALTER TABLE "m"."a" RENAME TO "airports_table"',
+        'ALTER TABLE "m"."f" RENAME TO "silver_table"',
+    ]
+    first_build = swap_statements(database, {build.TOP_AIRPORTS: "t"}, [])
+    assert first_build == ['ALTER TABLE "m"."t" RENAME TO "top_airports"']

@@ -1,6 +1,7 @@
 """Incremental jobs change only what they must, and running one again changes nothing."""
 
 from datetime import date
+from itertools import permutations
 
 import pytest
 
@@ -11,6 +12,7 @@ from flightmart.incremental.flights import UNAPPLIED_REPORTS, merge_reports
 from flightmart.schemas import AIRPORTS, FLIGHT_NUMBER, FLIGHTS, RAW_COLUMNS
 from flightmart.sources.deliveries import CsvFiles
 from flightmart.sources.files import Folder
+from flightmart.sources.warehouse import Warehouse
 from tests.samples import (
     airport_frame,
     csv_lines,
@@ -149,6 +151,48 @@ def test_a_new_hub_brings_its_history_and_a_month_counts_once(spark, warehouse):
     months = [flight(9, "FFF", op_unique_carrier="F", dep_delay=30, fl_date=day) for day in days]
     hub_delays.add_months(flight_frame(spark, months[:1]), airports, warehouse)
     for _ in range(2):
-        hub_delays.add_months(flight_frame(spark, months), airports, warehouse, max_steps=2)
+        hub_delays.add_months(flight_frame(spark, months), airports, warehouse)
     model = rows_of(warehouse.read(hub_delays.HUB_DELAYS))
     assert model == [*[(airline, 1, 10.0) for airline in "ABCD"], ("F", 4, 25.0)]
+
+
+def test_every_month_is_an_update_and_a_redelivered_month_replaces_its_own(
+    spark, warehouse, monkeypatch
+):
+    airports, published, publish = airport_frame(spark, "AAA"), [], Warehouse._publish
+    monkeypatch.setattr(Warehouse, "_publish", lambda *args: published.append(publish(*args)))
+    months = [flight(n, fl_date=date(2020 + n // 12, 1 + n % 12, 1)) for n in range(25)]
+    hub_delays.add_months(flight_frame(spark, months), airports, warehouse)
+    assert len(published) == 25
+
+    completed = [months[0], flight(99, fl_date=date(2020, 1, 31), dep_delay=36)]
+    hub_delays.add_months(flight_frame(spark, completed), airports, warehouse)
+    assert rows_of(warehouse.read(hub_delays.HUB_DELAYS)) == [("XA", 26, 11.0)]
+
+
+# Flight 1 is corrected, 2 cancelled and 3 reinstated. The last word on 4 and on 5 is unusable.
+EARLY = [report(n, 0, number=n, dep_delay="5") for n in (1, 2, 4, 5)]
+MIDDLE = [report(11, 1, number=1, dep_delay="90")]
+MIDDLE += [report(10 + n, 1, number=n, cancelled="1") for n in (2, 3, 4)]
+LATE = [report(23, 1, number=3, dep_delay="7"), report(26, 2, number=6)]
+LATE += [report(20 + n, 2, number=n, distance=None) for n in (4, 5)]
+
+
+@pytest.mark.parametrize(
+    "batches", [[EARLY + MIDDLE + LATE, EARLY], *permutations([EARLY, MIDDLE, LATE])]
+)
+def test_the_order_and_the_splitting_of_reports_do_not_matter(spark, warehouse, batches):
+    stored = [*map(flight, (1, 2, 3, 4)), flight(8, op_carrier_fl_num="4", dep_delay=None)]
+    warehouse.replace(FLIGHTS, flight_frame(spark, stored))
+    for batch in batches:
+        merge_reports(report_frame(spark, batch), warehouse)
+    merged = warehouse.read(FLIGHTS).selectExpr(FLIGHT_NUMBER, "dep_delay", "least(id, 9)")
+    expected = [("1", 90, 1), ("3", 7, 3), ("4", None, 8), ("4", 10, 4), ("6", 10, 9)]
+    assert rows_of(merged) == expected
+
+
+def test_reports_act_again_after_a_full_reload(spark, warehouse):
+    for _ in range(2):
+        warehouse.replace(FLIGHTS, flight_frame(spark, [flight(1), flight(2)]))
+        merge_reports(report_frame(spark, MIDDLE), warehouse)
+        assert rows_of(warehouse.read(FLIGHTS), "id", "dep_delay") == [(1, 90)]

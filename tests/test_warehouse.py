@@ -7,7 +7,7 @@ import pytest
 from flightmart.errors import ConfigurationError, PublishConflict, SourceError
 from flightmart.schemas import AIRPORTS, FLIGHTS
 from flightmart.sources.scratch import materialize, materialized, shared_folder
-from flightmart.sources.warehouse import PERIODS, Warehouse
+from flightmart.sources.warehouse import Warehouse
 from tests.samples import airport_frame, flight, flight_frame, values_of
 
 NEW_YEAR, NEXT_DAY, NEXT_MONTH = date(2024, 1, 1), date(2024, 1, 2), date(2024, 2, 1)
@@ -49,9 +49,7 @@ def test_of_two_jobs_that_change_one_table_the_later_is_refused(spark, warehouse
     assert warehouse.read(FLIGHTS).schema == FLIGHTS.schema
 
 
-@pytest.mark.parametrize("period", PERIODS)
-def test_replacing_a_day_leaves_other_periods_files_alone(spark, tmp_path, period):
-    warehouse = Warehouse(spark, str(tmp_path), period=period)
+def test_replacing_a_day_leaves_other_days_files_alone(spark, warehouse):
     days = {1: NEW_YEAR, 2: NEXT_DAY, 3: NEXT_MONTH, 4: None}
     warehouse.replace(FLIGHTS, on_days(spark, days), by_date=True)
     untouched = warehouse.read(FLIGHTS, [NEXT_MONTH]).inputFiles()
