@@ -37,6 +37,17 @@ def flight(flight_id: int, origin: str | None = "AAA", dest: str | None = "BBB",
     return row | values
 
 
+def flown(origin: str | None, dest: str | None, carrier: str | None, delays, **values) -> list[dict]:
+    """Flights of one service, one for each departure delay. Their ids count from 1."""
+    service = {"op_unique_carrier": carrier, "op_carrier_fl_num": "1", **values}
+    return [flight(n, origin, dest, dep_delay=delay, **service) for n, delay in enumerate(delays, 1)]
+
+
+def day(number: int) -> date:
+    """The ``number``-th day of 2024."""
+    return date(2023, 12, 31) + timedelta(number)
+
+
 def airport(code: str, **values) -> dict:
     """A row of the airport dimension, named as in ``record``."""
     return {"id": code, "city": f"{code} City", "state": f"{code} State"} | values
@@ -110,3 +121,12 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def values_of(result: DataFrame, column: str) -> list:
     """One column, in ascending order with nulls first."""
     return [value for (value,) in rows_of(result, column)]
+
+
+def assert_rows(result: DataFrame, expected: Sequence[tuple], *columns: str) -> None:
+    """The rows, as ``rows_of`` gives them, are ``expected``; fractions need only be close."""
+
+    def rounded(row: tuple) -> tuple:
+        return tuple(round(value, 9) if isinstance(value, float) else value for value in row)
+
+    assert list(map(rounded, rows_of(result, *columns))) == list(map(rounded, expected))
