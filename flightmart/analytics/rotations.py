@@ -3,17 +3,19 @@
 The records name no aircraft, so the legs flown under one flight number on one day stand in for it.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions.flights import scheduled_departure, typed_key, typed_measures
 from flightmart.functions.parsing import minute_to_timestamp
-from flightmart.operators.iteration import until_settled
+from flightmart.functions.rules import holds
 from flightmart.operators.projection import select_once
 from flightmart.operators.ranking import latest_per_key
 from flightmart.plans.cleaning import completed_records, operated_flights
 from flightmart.schemas import CARRIER, CAUSES, DEST, FLIGHT_KEY, FLIGHT_NUMBER, ORIGIN
-from flightmart.sources.scratch import materialize
+from flightmart.sources.scratch import materialize, workspace
 
 _ROTATION = ("fl_date", CARRIER, FLIGHT_NUMBER)
 _OWN_CAUSES = tuple(cause for cause in CAUSES if cause != "late_aircraft_delay")
@@ -58,10 +60,12 @@ def delay_chains(raw: DataFrame) -> DataFrame:
     A chain follows late inbound legs for as long as they blame a late aircraft themselves;
     ``legs_back`` is its length. ``root_cause`` is the root's largest cause, ``unattributed`` if it
     names none, or ``untraced`` if its aircraft came late from outside the rotation. Of several
-    versions of a leg, the most delayed is used.
+    versions of a leg, the most delayed is used. A leg needs only its key and scheduled departure;
+    a missing cause counts as 0.
     """
     times = {"departs": scheduled_departure(), **typed_measures(["arr_delay", *CAUSES])}
-    versions = select_once(completed_records(raw), {**typed_key(), **times}).dropna()
+    versions = select_once(completed_records(raw), {**typed_key(), **times})
+    versions = versions.dropna(subset=[*FLIGHT_KEY, "departs"]).fillna(0, list(CAUSES))
     legs = latest_per_key(versions, [*FLIGHT_KEY, "departs"], ["arr_delay", *CAUSES])
     largest = F.greatest(*_OWN_CAUSES, F.lit(1))
     named = [F.when(F.col(cause) == largest, cause) for cause in _OWN_CAUSES]
@@ -78,8 +82,9 @@ def delay_chains(raw: DataFrame) -> DataFrame:
         "late_aircraft_delay",
         F.when(came_late, F.col("inbound")).otherwise(itself).alias("root"),
         F.when(came_late, 1).otherwise(0).alias("legs_back"),
+        holds(came_late & (F.col("inbound.cause") == "untraced")).alias("open"),
     )
-    return until_settled(materialize(links), _jump_to_roots).select(
+    return _follow_to_roots(links).select(
         *_ROTATION,
         f"leg.{ORIGIN}",
         f"leg.{DEST}",
@@ -94,19 +99,34 @@ def delay_chains(raw: DataFrame) -> DataFrame:
     )
 
 
-def _jump_to_roots(links: DataFrame) -> DataFrame:
+def _follow_to_roots(links: DataFrame) -> DataFrame:
+    """Move roots back while they are ``open``. A pass writes only the legs that it moves."""
+    is_open = F.col("open")
+    with workspace(links.sparkSession) as work:
+        moved, settled = links, []
+        while True:
+            moved, counted = work.store_and_measure(moved, open=F.count_if(is_open))
+            everyone = reduce(DataFrame.unionByName, settled, moved)
+            if not counted["open"]:
+                return materialize(everyone)
+            settled.append(moved.where(~is_open))
+            moved = _jump(moved.where(is_open), everyone)
+
+
+def _jump(unsettled: DataFrame, links: DataFrame) -> DataFrame:
     """Replace each leg's root by that root's own, which halves what is left of every chain."""
-    further = links.where(F.col("legs_back") > 0).select(
+    further = links.select(
         *_ROTATION,
         F.col("leg").alias("root"),
         F.col("root").alias("earlier_root"),
         F.col("legs_back").alias("more_legs"),
+        "open",
     )
-    return links.join(further, [*_ROTATION, "root"], "left").select(
+    return unsettled.drop("open").join(further, [*_ROTATION, "root"]).select(
         *_ROTATION,
         "leg",
         "late_aircraft_delay",
-        F.coalesce("earlier_root", "root").alias("root"),
-        (F.col("legs_back") + F.zeroifnull("more_legs")).alias("legs_back"),
-        F.col("more_legs").isNotNull().alias("changed"),
+        F.col("earlier_root").alias("root"),
+        (F.col("legs_back") + F.col("more_legs")).alias("legs_back"),
+        "open",
     )

@@ -51,3 +51,16 @@ def test_long_chains_agree_with_a_walk_back_along_each_rotation(spark):
         "hour(root_scheduled_departure) AS root_departs",
     )
     assert rows_of(chains) == sorted(expected)
+
+
+def test_a_leg_with_a_missing_cause_or_arrival_stays_in_its_chain(spark):
+    records = [
+        leg(1, "AAA", "BBB", 6, 60, carrier_delay=60) | {"nas_delay": None},
+        leg(1, "BBB", "CCC", 9, 40, late_aircraft_delay=40) | {"weather_delay": None},
+        leg(1, "CCC", "DDD", 12, 20, late_aircraft_delay=20) | {"arr_delay": None},
+    ]
+    chains = delay_chains(raw_frame(spark, records))
+    assert rows_of(chains, "origin_airport_id", "legs_back", "root_origin", "root_cause") == [
+        ("BBB", 1, "AAA", "carrier_delay"),
+        ("CCC", 2, "AAA", "carrier_delay"),
+    ]
