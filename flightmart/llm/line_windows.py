@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.llm.columns import WORD, set_aside, text_or_empty, text_version, with_results
+from flightmart.llm.columns import (
+    WORD,
+    never_broadcast,
+    set_aside,
+    text_or_empty,
+    text_version,
+    with_results,
+)
 from flightmart.sources.scratch import materialize, workspace
 
 # Orders the documents and identifies each: one without an id comes after all others.
@@ -39,7 +46,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
         removals = materialize(_covered_by_repeats(work.store(_windows(lined, window_lines))))
 
     removed = F.coalesce("covered", F.array().cast("array<int>"))
-    marked = lined.join(removals, _DOCUMENT, "left").withColumn("removed_lines", removed)
+    joined = lined.join(never_broadcast(removals), _DOCUMENT, "left")
+    marked = joined.withColumn("removed_lines", removed)
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     clean_text = F.array_join(F.transform(remaining, lambda at: F.col("lines")[at]), "\n")
     results = [
