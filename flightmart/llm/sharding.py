@@ -13,6 +13,8 @@ from flightmart.operators.joins import broadcast_if_small
 from flightmart.sources.scratch import Workspace, materialize, workspace
 
 _DIMENSIONS = ("size", "n_tokens", "n_rows")
+# Where groups are too few to balance all dimensions, bytes matter most.
+_WEIGHTS = (16, 4, 1)
 _GROUP = ["content", "part"]
 _ROW = ["content", "rank"]
 _PLACEMENT = "content binary, part bigint, shard int"
@@ -22,6 +24,8 @@ _LARGE_LOAD = 1 / 256
 # A group that overfills a shard is cut into parts of this share of one, but of no fewer rows.
 _PART_LOAD = 1 / 32
 _LEAST_PART_ROWS = 16
+# A group is placed while a shard still has room for this many like it.
+_AMPLE_ROOM = 32
 
 
 def assign_shards(
@@ -37,13 +41,13 @@ def assign_shards(
     count, and a null counts as 0. Slots count from 0 without gaps, in seeded random order.
 
     Equal texts form a group and share a shard, unless the group alone overfills one: balance comes
-    first, so that group is cut into parts. Groups are packed largest first, each into the shard
-    whose residual capacity has the highest dot product with its demand. The few large groups are
-    placed together. The others are dealt over lanes of ``groups_per_lane``, which pack in parallel,
-    each into its own share of the room that is left.
+    first, so that group is cut into parts. Each group goes into the shard whose residual
+    capacity has the highest dot product with its demand. The few large groups are placed together.
+    The others are dealt over lanes of ``groups_per_lane``, which pack in parallel, each into its
+    own share of the room that is left.
 
-    Null and empty texts are one group. Ids may be null; repeated rows each get a slot. Shards stay
-    empty if there are fewer groups than shards.
+    Null and empty texts are one group. Ids may be null. Repeated rows each get a slot, in one
+    shard. Shards stay empty if there are fewer groups than shards.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
@@ -75,10 +79,17 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 
 
 def place_by_dot_product(demands: np.ndarray, residual: np.ndarray) -> np.ndarray:
-    """The bin of each row of ``demands``, placed largest first. ``residual`` is used up in place."""
-    bins = np.empty(len(demands), np.int32)
-    for item in np.argsort(-np.linalg.norm(demands, axis=1), kind="stable"):
-        bins[item] = best = np.argmax(residual @ demands[item])
+    """The bin of each row of ``demands``. The bins' ``residual`` capacity is used up in place.
+
+    Large items go first, by size. Any other takes a random turn among those at which there is still
+    ample room for it. Strictly by size, only items of one shape would be left at the end, and a bin
+    that needs another shape could not catch up.
+    """
+    sizes, room = np.linalg.norm(demands, axis=1), np.linalg.norm(residual.mean(axis=0))
+    turns = np.random.default_rng(0).random(len(sizes)) * np.maximum(room - _AMPLE_ROOM * sizes, 0)
+    bins, weighted = np.empty(len(demands), np.int32), demands * _WEIGHTS
+    for item in np.argsort(turns - sizes, kind="stable"):
+        bins[item] = best = np.argmax(residual @ weighted[item])
         residual[best] -= demands[item]
     return bins
 
