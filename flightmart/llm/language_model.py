@@ -23,6 +23,8 @@ from flightmart.llm.vocabulary import Lexicon, collect_lexicon, count_words
 from flightmart.sources.scratch import materialize, materialize_and_measure, workspace
 
 _TEXT = ["id", "version"]
+# Each lookup hashes the lexicon anew, so it should serve many more words than that has.
+_LOOKUP_BYTES = 3 * 2**20
 
 
 @dataclass(frozen=True)
@@ -109,13 +111,13 @@ def _train_and_average(
     n_rows, n_columns = start.shape
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, network, seen = Lexicon(*shared.value), LogBilinear(start.copy()), 0
+        lexicon, network, seen = Lexicon(*shared.value), LogBilinear(start).copy(), 0
         seed = [training.seed, lot, TaskContext.get().partitionId()]
         trainer = NoiseContrastiveTrainer(
             network, lexicon.frequencies(), training.n_noise, training.learning_rate, seed
         )
         for batch in batches:
-            for rows in text_blocks(batch["text"]):
+            for rows in text_blocks(batch["text"], _LOOKUP_BYTES):
                 tokens = lexicon.tokens(batch["text"][rows])
                 trainer.learn(tokens.contexts, tokens.targets)
                 seen += len(tokens.targets)
@@ -140,7 +142,7 @@ def _score_without_rare_counts(shared: Broadcast, text: Column) -> Column:
         lexicon, parameters, normalisers = shared.value
         scored = [
             _score(texts[rows], Lexicon(*lexicon), LogBilinear(parameters), normalisers)
-            for rows in text_blocks(texts)
+            for rows in text_blocks(texts, _LOOKUP_BYTES)
         ]
         return pa.concat_arrays(scored)
 
@@ -177,7 +179,7 @@ def _rare_word_totals(rows: DataFrame, counts: DataFrame, shared: Broadcast) ->
     @F.arrow_udf("array<string>")
     def rare_words(texts: pa.Array) -> pa.Array:
         lexicon, found = Lexicon(*shared.value[0]), []
-        for block in text_blocks(texts):
+        for block in text_blocks(texts, _LOOKUP_BYTES):
             words, bounds, entries = lexicon.look_up(texts[block])
             rare = entries < 0
             found.append(lists(words.filter(rare), bounds_of(row_sums(rare, bounds))))

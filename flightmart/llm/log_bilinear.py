@@ -6,7 +6,7 @@ dot product of that with its own output embedding, plus its bias.
 
 import numpy as np
 
-# Examples per gradient step, and per draw of noise symbols.
+# Examples per matrix product or gradient step, and per draw of noise symbols.
 _BATCH = 2048
 _SHARING_NOISE = 32
 
@@ -33,6 +33,11 @@ class LogBilinear:
         model.outputs[:, -1] = np.log(frequencies)
         return model
 
+    def copy(self) -> "LogBilinear":
+        """An independent model with the same parameters."""
+        # An unpickled array has a dtype object of its own, for which np.add.at is 25 times slower.
+        return LogBilinear(self.parameters.astype(np.float32))
+
     def predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The contexts' embeddings side by side, and the predicted ones with a 1 for the bias."""
         embedded = self.inputs.take(contexts, axis=0).reshape(len(contexts), 2 * self.dim)
@@ -57,9 +62,12 @@ class LogBilinear:
         self, contexts: np.ndarray, targets: np.ndarray, normalisers: np.ndarray
     ) -> np.ndarray:
         """The natural log of each target's probability after its context, exactly normalised."""
-        _, predicted = self.predict(contexts)
-        scores = np.einsum("ij,ij->i", predicted, self.outputs.take(targets, axis=0))
-        return scores.astype(float) - normalisers[contexts[:, 0], contexts[:, 1]]
+        scores = np.empty(len(targets))
+        for start in range(0, len(targets), _BATCH):
+            batch = slice(start, start + _BATCH)
+            _, predicted = self.predict(contexts[batch])
+            scores[batch] = np.einsum("ij,ij->i", predicted, self.outputs[targets[batch]])
+        return scores - normalisers[contexts[:, 0], contexts[:, 1]]
 
 
 class NoiseContrastiveTrainer:
@@ -72,7 +80,7 @@ class NoiseContrastiveTrainer:
         self._n_noise, self._rate = n_noise, rate
         self._cumulative = np.cumsum(noise)[:-1]
         self._log_expected = np.log(n_noise * noise).astype(np.float32)
-        self._squares = np.ones_like(model.parameters)
+        self._squares, self._scratch = np.ones((2, *model.parameters.shape), np.float32)
         self._random = np.random.default_rng(seed)
 
     def learn(self, contexts: np.ndarray, targets: np.ndarray) -> None:
@@ -83,9 +91,11 @@ class NoiseContrastiveTrainer:
             batch = np.resize(batch, -(-len(batch) // _SHARING_NOISE) * _SHARING_NOISE)
             draws = self._random.random((len(batch) // _SHARING_NOISE, self._n_noise))
             noise = np.searchsorted(self._cumulative, draws)
-            gradient = self.gradient(contexts[batch], targets[batch], noise)
-            self._squares += gradient * gradient
-            self.model.parameters += self._rate * gradient / np.sqrt(self._squares)
+            gradient = self.gradient(contexts.take(batch, axis=0), targets.take(batch), noise)
+            self._squares += np.square(gradient, out=self._scratch)
+            gradient /= np.sqrt(self._squares, out=self._scratch)
+            gradient *= self._rate
+            self.model.parameters += gradient
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """Of the log-likelihood of the labels. Each row of ``noise`` serves a run of examples."""
