@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from flightmart.llm.arrays import byte_strings, slices_of_about, text_blocks
 from flightmart.llm.columns import text_or_empty, text_version
 from flightmart.llm.token_format import TokenFile, TokenFileWriter, open_location
-from flightmart.llm.tokenizing import Encoder
+from flightmart.llm.tokenizing import encoder_for
 from flightmart.operators.running import with_running_total
 from flightmart.sources.files import Folder
 from flightmart.sources.scratch import workspace
 
-_TASK_BYTES = 64 * 2**20
+_TASK_BYTES = 32 * 2**20
 _ENCODING_BYTES = 4 * 2**20
 _IDS_PER_BATCH = 2**20
 _DOCS_PER_LOOKUP = 2**14
@@ -85,7 +85,7 @@ def _write_partition(
     ids_per_file: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    encoder, task = Encoder(tokenizer.value), TaskContext.get()
+    encoder, task = encoder_for(tokenizer.value), TaskContext.get()
     id_bytes = 2 if max(encoder.largest_id, end_id) < 2**16 else 4
     storage, folder = open_location(location)
     storage.create_dir(folder)

@@ -7,39 +7,61 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from flightmart.llm.arrays import bounds_of, byte_strings, bytes_of, ranges, text_blocks
 
+_SPACE = ord(" ")
 # The first UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 # What commonly follows a word at once.
 _WORD_CLOSERS = b".,\n"
 
 _MEMO_BYTES = 16 * 2**20
-_CALL_BYTES = 2**15
+_PIECES_PER_STRING = 32
+_CALL_BYTES = 2**13
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives for each whole text, several times faster.
+    """Encodes each text with one call of the tokenizer. See ``encoder_for``."""
 
-    A byte-level tokenizer never merges across the start of a word or the punctuation after it. So
-    texts are cut there, and the ids of each piece are remembered. With any other tokenizer, a
-    piece is a whole text.
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self.largest_id: int = max(tokenizer.get_vocab().values())
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of non-null texts, as a ragged array."""
+        ids, lengths = [np.empty(0, np.uint32)], []
+        for rows in text_blocks(texts, _CALL_BYTES):
+            strings = texts[rows].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            found = [encoding.ids for encoding in encodings]
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+            lengths += map(len, found)
+        return np.concatenate(ids), bounds_of(lengths)
+
+
+class PiecewiseEncoder(Encoder):
+    """Gives the same ids several times faster, for a byte-level tokenizer.
+
+    That never merges across the start of a word or the punctuation after it. So texts are cut
+    there, and the ids of each distinct piece are remembered.
     """
 
-    def __init__(self, tokenizer_json: str):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.largest_id: int = max(tokenizer.get_vocab().values())
-        self._opens_word = self._word_openers()
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        vocabulary = tokenizer.get_vocab()
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._opens_word = np.arange(256) > _SPACE
+        self._opens_word[_WIDE_SPACE_LEADS] = False
+        for number, token in tokenizer.get_added_tokens_decoder().items():
+            spelled = token.content.encode()
+            self._token_bytes[number], self._opens_word[spelled[0]] = len(spelled), False
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-null texts, as a ragged array."""
         if self._pieces.nbytes > _MEMO_BYTES:
             self._forget()
         data, text_bounds = bytes_of(texts)
@@ -47,50 +69,64 @@ class Encoder:
         n_known = len(self._pieces)
         coded = pc.dictionary_encode(pa.concat_arrays([self._pieces, byte_strings(data, cuts)]))
         self._pieces = coded.dictionary
-        self._learn(self._pieces[n_known:].cast(pa.string()))
+        self._learn(self._pieces[n_known:])
 
         codes = coded.indices.to_numpy()[n_known:]
-        lengths = self._lengths[codes]
-        ids = self._ids[ranges(bounds_of(self._lengths)[codes], lengths)]
+        lengths = self._lengths.take(codes)
+        ids = self._ids.take(ranges(bounds_of(self._lengths).take(codes), lengths))
         return ids, bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
 
-    def _word_openers(self) -> np.ndarray | None:
-        """For each byte, whether a space before it starts a piece. None if texts can't be cut."""
-        splitter = self._tokenizer.pre_tokenizer
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        plain = isinstance(splitter, ByteLevel) and splitter.use_regex
-        if not plain or splitter.add_prefix_space or self._tokenizer.normalizer is not None:
-            return None
-        spelled = [token.content.encode() for token in added]
-        greedy = any(token.lstrip or token.rstrip or token.single_word for token in added)
-        if greedy or set(b"".join(spelled)) & set(b" " + _WORD_CLOSERS):
-            return None
-        opens = np.arange(256) > ord(" ")
-        opens[_WIDE_SPACE_LEADS + [token[0] for token in spelled]] = False
-        return opens
+    def _word_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each position, whether it has a space and then a word within the same string."""
+        starts = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data[:-1] == _SPACE)
+        starts[spaces] = self._opens_word.take(data.take(spaces + 1))
+        starts[bounds - 1] = False
+        return starts
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-        cut = np.zeros(len(data) + 1, bool)
-        if self._opens_word is not None:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            cut[spaces] = self._opens_word[data[spaces + 1]]
-            # A space that ends a text is not followed by the next text's first word.
-            cut[text_bounds - 1] = False
-            closers = np.flatnonzero(np.any([data[1:] == byte for byte in _WORD_CLOSERS], axis=0))
-            cut[closers + 1] = (data[closers] >= ord("a")) & (data[closers] <= ord("z"))
+        cut = self._word_starts(data, text_bounds)
+        closed = np.flatnonzero(np.any([data[1:] == byte for byte in _WORD_CLOSERS], axis=0))
+        cut[closed + 1] = (data[closed] >= ord("a")) & (data[closed] <= ord("z"))
         cut[text_bounds] = True
         return np.flatnonzero(cut)
 
     def _learn(self, pieces: pa.Array) -> None:
-        ids, lengths = [self._ids], [self._lengths]
-        for rows in text_blocks(pieces, _CALL_BYTES):
-            strings = pieces[rows].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            found = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
-            lengths.append(np.fromiter(map(len, found), np.int32))
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        """Words are encoded many to a string, and their ids parted again by the tokens' bytes."""
+        data, bounds = bytes_of(pieces)
+        follows_on = self._word_starts(data, bounds)[bounds]
+        follows_on[::_PIECES_PER_STRING] = False
+        ids, _ = super().encode(byte_strings(data, bounds[~follows_on]))
+        lengths = np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+        self._ids = np.concatenate([self._ids, ids])
+        self._lengths = np.concatenate([self._lengths, lengths], dtype=np.int32)
 
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.binary())
         self._ids, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int32)
+
+
+def encoder_for(tokenizer_json: str) -> Encoder:
+    """The fastest encoder that gives this tokenizer's ids for whole, untruncated texts."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return PiecewiseEncoder(tokenizer) if _is_plain_byte_level(tokenizer) else Encoder(tokenizer)
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(model.token_to_id, ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any({_SPACE, *_WORD_CLOSERS} & set(token.content.encode()) for token in added)
+    )
