@@ -1,21 +1,26 @@
 """The risk that a flight leaves late, from what is known before the day of the flight.
 
-A logistic regression on hashed terms for airline, airport, route and calendar. Null and unseen
-values need no dictionary, and since log-odds add up, every prediction can be split exactly into
-those four parts.
+A logistic regression on hashed terms for airline, airport, route and calendar. Its size is
+bounded, and a null value says as little as an unseen one. Since log-odds add up, every
+prediction can be split exactly into those four parts.
 """
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.flights import late_flag
+from flightmart.functions.rules import all_of
 from flightmart.operators.joins import broadcast_if_small
 from flightmart.schemas import CARRIER, DEST, FLIGHT_NUMBER, ORIGIN
-from flightmart.sources.scratch import literal_frame, materialize, materialize_and_measure
+from flightmart.sources.scratch import literal_frame, materialize, workspace
+
+log = logging.getLogger(__name__)
 
 _SERVICE = (CARRIER, FLIGHT_NUMBER, ORIGIN, DEST)
 
@@ -26,36 +31,43 @@ FACTORS = {
     "route": [(ORIGIN, DEST), _SERVICE],
     "calendar": [("weekday",)],
 }
-_MAX_FEATURES = 2**20
 
+# Each factor's terms are hashed to a range of its own, of this fixed width, and the places in use
+# get a weight. Where terms come near that number some share a weight, but never across factors.
+WIDTHS = {"airline": 2**18, "airport": 2**16, "route": 2**20, "calendar": 2**10}
 
-def fit(flights: DataFrame, path: str, penalty: float = 10.0, iterations: int = 30) -> None:
+
+def fit(flights: DataFrame, path: str, penalty: float = 10.0, max_iterations: int = 100) -> None:
     """Learn from flights with a known delay and save the model at ``path``.
 
     ``penalty`` pulls the effects of rare terms toward zero. Equal flights are merged into weighted
-    rows first, so the ``iterations`` cost as much as the timetable, not the traffic.
+    rows first, so an iteration costs as much as the timetable, not the traffic. A fit that has not
+    converged after ``max_iterations`` is saved with a warning.
     """
     labelled = _with_weekday(flights.dropna(subset="dep_delay")).withColumn("label", late_flag())
-    cells, measured = materialize_and_measure(
-        labelled.groupBy(*_SERVICE, "weekday", "label").count(),
-        flights=F.sum("count"),
-        services=F.approx_count_distinct(F.struct(*_SERVICE)),
-    )
-    # Laplace's prior, one flight of either kind, keeps the odds finite for any training set.
-    ddl = "terms array<string>, label int, count bigint"
-    prior = literal_frame(flights.sparkSession, [([], 0, 1), ([], 1, 1)], ddl)
-    features = min(2 ** (16 * measured["services"] + 1024).bit_length(), _MAX_FEATURES)
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=features),
-        LogisticRegression(
-            weightCol="count",
-            regParam=penalty / (measured["flights"] or 1),
-            standardization=False,
-            maxIter=iterations,
-        ),
-    ]
-    training = prior.union(cells.select(_terms(*FACTORS), "label", "count"))
-    Pipeline(stages=stages).fit(training).save(path)
+    with workspace(flights.sparkSession) as work:
+        cells, measured = work.store_and_measure(
+            labelled.groupBy(*_SERVICE, "weekday", "label").count(), flights=F.sum("count")
+        )
+        # Laplace's prior, one flight of either kind, keeps the odds finite for any training set.
+        ddl = "terms array<string>, label int, count bigint"
+        prior = literal_frame(flights.sparkSession, [(["prior"], 0, 1), (["prior"], 1, 1)], ddl)
+        places = sum(WIDTHS.values()) + 1
+        stages = [
+            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=places),
+            LogisticRegression(
+                weightCol="count",
+                regParam=penalty / (measured["flights"] or 1),
+                standardization=False,
+                maxIter=max_iterations,
+                tol=1e-4,
+            ),
+        ]
+        training = prior.union(cells.select(_terms(*FACTORS), "label", "count"))
+        model = Pipeline(stages=stages).fit(training)
+        if model.stages[-1].summary.totalIterations >= max_iterations:
+            log.warning("the fit has not converged within %d iterations", max_iterations)
+        model.save(path)
 
 
 def score(flights: DataFrame, path: str) -> DataFrame:
@@ -100,5 +112,12 @@ def _with_weekday(flights: DataFrame) -> DataFrame:
 
 
 def _terms(*factors: str) -> Column:
-    terms = [(factor, columns) for factor in factors for columns in FACTORS[factor]]
-    return F.array(*[F.concat_ws("|", F.lit(factor), *columns) for factor, columns in terms])
+    terms = [_term(factor, columns) for factor in factors for columns in FACTORS[factor]]
+    return F.array_compact(F.array(*terms))
+
+
+def _term(factor: str, columns: tuple[str, ...]) -> Column:
+    """The place of these columns' names and values in the factor's range; null if a value is."""
+    place = F.pmod(F.xxhash64(F.lit(" ".join(columns)), *columns), F.lit(WIDTHS[factor]))
+    known = all_of(F.col(name).isNotNull() for name in columns)
+    return F.when(known, F.concat_ws(" ", F.lit(factor), place.cast("string")))

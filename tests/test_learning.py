@@ -128,3 +128,15 @@ def test_there_are_as_many_peer_groups_as_the_profiles_allow(spark, delays, grou
     found = peer_groups(airport_profiles(flight_frame(spark, rows), min_flights=1)).collect()
     assert len(found) == len(delays)
     assert {row.cluster_id for row in found} == set(range(groups))
+
+
+def test_a_null_origin_counts_like_an_unseen_one_and_a_cut_fit_is_reported(spark, tmp_path, caplog):
+    late = [flight(n, op_unique_carrier="XB", op_carrier_fl_num="1") for n in range(200)]
+    punctual = [flight(n, dep_delay=0, op_carrier_fl_num="1") for n in range(200)]
+    late_departure.fit(flight_frame(spark, late + punctual), str(tmp_path / "m"), max_iterations=2)
+    assert "not converged" in caplog.text
+    flights = [flight(1, origin, op_unique_carrier="XB") for origin in (None, "NEW")]
+    explained = late_departure.explain(flight_frame(spark, flights), str(tmp_path / "m"))
+    of_null, of_unseen = explained.select("airline_effect", "airport_effect").collect()
+    assert of_null == of_unseen
+    assert of_null.airline_effect > 0 == of_null.airport_effect
