@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flightmart.operators.ranking import top_n_per_group
 from flightmart.schemas import DEST, ORIGIN
-from flightmart.sources.scratch import materialize_and_measure
+from flightmart.sources.scratch import Workspace, materialize, workspace
 
 
 def communities(flights: DataFrame, tolerance: float = 0.0005) -> DataFrame:
@@ -19,28 +19,34 @@ def communities(flights: DataFrame, tolerance: float = 0.0005) -> DataFrame:
 
     No single move or merger would raise the modularity by more than ``tolerance``.
     """
+    with workspace(flights.sparkSession) as work:
+        return materialize(_search(flights, tolerance, work))
+
+
+def _search(flights: DataFrame, tolerance: float, work: Workspace) -> DataFrame:
     ends = f"stack(2, {ORIGIN}, {DEST}, {DEST}, {ORIGIN}) AS (airport, neighbour)"
     both_ways = flights.where(F.col(ORIGIN) != F.col(DEST)).selectExpr(ends)
-    links, measured = materialize_and_measure(
+    links, measured = work.store_and_measure(
         both_ways.groupBy("airport", "neighbour").agg(F.count("*").alias("flights")),
         ends=F.sum("flights"),
     )
     weight = F.col("flights") / (measured["ends"] or 1)
-    links, modularity = _place(links.withColumns({"weight": weight, "community": F.col("airport")}))
+    alone = links.withColumns({"weight": weight, "community": F.col("airport")})
+    links, modularity = _place(alone, work)
 
     while True:
-        options, best = materialize_and_measure(
+        options, best = work.store_and_measure(
             _best_changes(links), gain=F.max("gain"), unit=F.max_by("unit", "priority")
         )
         if best["gain"] is None:
             break
         changes = options.where(F.col("unit") == best["unit"])
-        changed, reached = _place(_apply(links, _compatible(changes), best["unit"]))
+        changed, reached = _place(_apply(links, _compatible(changes), best["unit"]), work)
         if reached < modularity + tolerance:
             if best["gain"] <= tolerance:
                 break
             single = changes.orderBy(F.desc("priority")).limit(1)
-            changed, reached = _place(_apply(links, single, best["unit"]))
+            changed, reached = _place(_apply(links, single, best["unit"]), work)
         links, modularity = changed, reached
 
     members = links.groupBy("community", "airport").agg(F.sum("flights").alias("flights"))
@@ -50,7 +56,7 @@ def communities(flights: DataFrame, tolerance: float = 0.0005) -> DataFrame:
     )
 
 
-def _place(links: DataFrame) -> tuple[DataFrame, float]:
+def _place(links: DataFrame, work: Workspace) -> tuple[DataFrame, float]:
     """From each link's own community, derive its neighbour's, both volumes and the modularity."""
     members = links.groupBy("community", "airport").agg(F.sum("weight").alias("weight"))
     volume = F.sum("weight").over(Window.partitionBy("community"))
@@ -61,7 +67,7 @@ def _place(links: DataFrame) -> tuple[DataFrame, float]:
         .join(members.toDF("neighbour", "target", "target_volume"), "neighbour")
     )
     inside = (F.col("community") == F.col("target")).cast("int")
-    placed, measured = materialize_and_measure(
+    placed, measured = work.store_and_measure(
         placed, modularity=F.sum(F.col("weight") * (inside - F.col("volume")))
     )
     return placed, measured["modularity"] or 0.0

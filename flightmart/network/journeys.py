@@ -11,13 +11,17 @@ from flightmart.functions.rules import any_of
 from flightmart.operators.iteration import until_settled
 from flightmart.plans.cleaning import operated_flights
 from flightmart.schemas import DEST, ORIGIN
-from flightmart.sources.scratch import materialize, materialized
+from flightmart.sources.scratch import materialized
 
 
 def shortest_journeys(flights: DataFrame) -> DataFrame:
     """The fewest legs and, maybe by another way, the fewest miles between connected airports."""
     flown = flights.where((F.col(ORIGIN) != F.col(DEST)) & (F.col("distance") > 0))
-    legs = materialize(flown.groupBy(ORIGIN, DEST).agg(F.min("distance").alias("miles")))
+    with materialized(flown.groupBy(ORIGIN, DEST).agg(F.min("distance").alias("miles"))) as legs:
+        return _shortest_over(legs)
+
+
+def _shortest_over(legs: DataFrame) -> DataFrame:
     direct = legs.select(
         F.col(ORIGIN).alias("from_airport"),
         F.col(DEST).alias("to_airport"),
@@ -51,8 +55,8 @@ def earliest_arrivals(raw: DataFrame, hub: str | None = None, min_layover: int =
             onward = legs.join(stops, ["fl_date", "origin"]).where(in_time)
             return onward.select("fl_date", "airport", "arrives")
 
-        first = materialize(direct.agg(F.min("arrives").alias("arrival")))
-        earliest = _cheapest(first, ["fl_date", "airport"], one_leg_further)
+        with materialized(direct.agg(F.min("arrives").alias("arrival"))) as first:
+            earliest = _cheapest(first, ["fl_date", "airport"], one_leg_further)
     return earliest.select(
         "fl_date",
         "airport",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flightmart.operators.joins import broadcast_if_small
 from flightmart.schemas import DEST, ORIGIN
-from flightmart.sources.scratch import materialize, materialize_and_measure
+from flightmart.sources.scratch import Workspace, materialize, workspace
 
 _STEPS = 12
 _STEP_PAIRS = list(combinations_with_replacement(range(_STEPS), 2))
@@ -26,14 +26,18 @@ def pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
     The errors of all scores add up to at most ``tolerance``.
     """
-    links = materialize(_links(flights, damping))
+    with workspace(flights.sparkSession) as work:
+        return materialize(_solve(work.store(_links(flights, damping)), damping, tolerance, work))
+
+
+def _solve(links: DataFrame, damping: float, tolerance: float, work: Workspace) -> DataFrame:
     scores = links.where("airport = target").select("airport", F.lit(1.0).alias("x0"))
     links = broadcast_if_small(links)
     products = ", ".join(f"sum((x{i + 1} - x{i}) * (x{j + 1} - x{j}))" for i, j in _STEP_PAIRS)
     totals = ", ".join(f"sum(x{i + 1})" for i in range(_STEPS))
     error, extrapolate = inf, True
     while error > tolerance:
-        trail, measured = materialize_and_measure(
+        trail, measured = work.store_and_measure(
             _iterate(scores, links),
             airports=F.count("*"),
             products=F.expr(f"array({products})"),

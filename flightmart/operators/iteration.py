@@ -1,20 +1,26 @@
 """Fixed-point iteration over DataFrames."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.sources.scratch import materialize_and_measure
+from flightmart.sources.scratch import materialize, materialize_and_measure, temporary_path
 
 
 def until_settled(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``step`` until no row of its result has the column ``changed`` set.
 
     There is no cap on the number of steps. Each result is materialized, so plans stay short and
-    a lost executor costs one step at most.
+    a lost executor costs one step at most. It is removed as soon as the next one is stored.
     """
-    while True:
-        state, measured = materialize_and_measure(step(state), changes=F.count_if("changed"))
-        if not measured["changes"]:
-            return state.drop("changed")
+    with ExitStack() as earlier:
+        while True:
+            with ExitStack() as current:
+                path = current.enter_context(temporary_path(state.sparkSession))
+                state, found = materialize_and_measure(step(state), path, n=F.count_if("changed"))
+                earlier.close()
+                earlier.push(current.pop_all())
+            if not found["n"]:
+                return materialize(state.drop("changed"))
