@@ -41,13 +41,14 @@ def set_aside(docs: DataFrame, **working: Column) -> DataFrame:
 
 def with_results(docs: DataFrame, rows: DataFrame, results: Sequence[Column | str]) -> DataFrame:
     """From ``rows`` that began as ``set_aside(docs)``: the columns of ``docs``, then ``results``."""
-    replaced = {name.lower() for name in rows.select(*results).columns}
-    restored = [
-        F.col(aside).alias(name)
+    added = rows.select(*results).columns
+    restored = {
+        aside: name
         for aside, name in zip(_aside_names(docs), docs.columns)
-        if name.lower() not in replaced
-    ]
-    return rows.select(*restored, *results)
+        if name.lower() not in map(str.lower, added)
+    }
+    # Renaming comes last, or a result could take a restored column for a working one.
+    return rows.select(*restored, *results).toDF(*restored.values(), *added)
 
 
 def _aside_names(docs: DataFrame) -> list[str]:
