@@ -33,6 +33,15 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def for_joining_back(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join with the rows that it was made from, where a key may be hot.
+
+    Spark would run that join in the aggregate's own partitions, and then can't split a hot key over
+    tasks. A one-row generator hides the partitioning, so the join gets a shuffle of its own.
+    """
+    return never_broadcast(per_key.selectExpr("inline(array(struct(*)))"))
+
+
 def set_aside(docs: DataFrame, **working: Column) -> DataFrame:
     """The ``working`` columns, beside the input's columns under names that cannot clash."""
     names = [*_aside_names(docs), *working]

@@ -8,6 +8,7 @@ node may have any number of links.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.llm.columns import for_joining_back, never_broadcast
 from flightmart.sources.scratch import Workspace
 
 
@@ -31,7 +32,7 @@ def contract_to_stars(links: DataFrame, work: Workspace) -> DataFrame:
 
 def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Move each link's low end on to that node's smallest neighbour."""
-    onward = links.join(nodes.withColumnRenamed("node", "low"), "low", "left")
+    onward = links.join(never_broadcast(nodes.withColumnRenamed("node", "low")), "low", "left")
     return onward.select("high", F.coalesce("least", "low").alias("low"))
 
 
@@ -39,5 +40,5 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and each of its smaller neighbours, to the smallest of those."""
     smallest = links.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = links.join(smallest, "high")
+    joined = links.join(for_joining_back(smallest), "high")
     return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()

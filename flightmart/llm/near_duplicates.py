@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.llm.columns import (
+    for_joining_back,
     never_broadcast,
     set_aside,
     text_or_empty,
@@ -52,8 +53,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
     Equal sets are merged first. The others are bucketed by the bands of their circulant MinHash
     signatures, and every link is confirmed on the full sets. No bucket is expanded into pairs or
-    cut short: its members are compared with the most central one, which settles a group of near
-    copies of any size. Buckets that still span several groups go to an exact prefix filter.
+    cut short. A document is compared with the most central one that it meets, which settles a group
+    of near copies of any size. Buckets that still span several groups go to an exact prefix filter.
 
     A text without words has no shingles and no links. Rows that share an id are one document, which
     has the links of all its texts. A row without an id is kept and has a null ``component_id``.
@@ -76,7 +77,7 @@ def _link(
     texts: DataFrame, sketches: DataFrame, similarity: Similarity, work: Workspace
 ) -> DataFrame:
     """A link from every document that is not the first of its group to the one that is."""
-    firsts = sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    firsts = for_joining_back(sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     marked = work.store(sketches.join(firsts, "fingerprint").select("doc_id", "first", "buckets"))
     copies = _pairs(marked, "first")
     members = work.store(_bucket_members(marked.where("doc_id = first")))
@@ -119,21 +120,26 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     """The documents in each bucket that has several."""
     entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("n_members"))
-    return entries.join(never_broadcast(sizes.where("n_members > 1")), "bucket")
+    return entries.join(for_joining_back(sizes.where("n_members > 1")), "bucket")
 
 
 def _pairs_with_centre(members: DataFrame) -> DataFrame:
-    """Each member with its bucket's centre: the member that collides with others most often."""
+    """Each document with the most central one in its buckets: that with the most collisions.
+
+    Besides, the two members of every bucket that has no others.
+    """
     collisions = F.sum(F.col("n_members") - 1).over(Window.partitionBy("doc_id"))
     ranked = members.withColumn("rank", F.struct(-collisions, "doc_id"))
-    centres = ranked.groupBy("bucket").agg(F.min("rank")["doc_id"].alias("centre"))
-    return _pairs(members.join(centres, "bucket"), "centre").distinct()
+    centres = for_joining_back(ranked.groupBy("bucket").agg(F.min("rank").alias("centre")))
+    alone_together = F.when(F.col("n_members") == 2, F.col("centre.doc_id"))
+    choices = members.join(centres, "bucket").groupBy("doc_id", alone_together)
+    return _pairs(choices.agg(F.min("centre")["doc_id"].alias("other")), "other").distinct()
 
 
 def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
     """The documents that share a bucket with one of another group that they weren't compared to."""
     grouped = _with_component(members.where("n_members > 2"), stars)
-    split = grouped.groupBy("bucket").agg(_spans_groups()).where("spans_groups")
+    split = for_joining_back(grouped.groupBy("bucket").agg(_spans_groups()).where("spans_groups"))
     return grouped.join(split, "bucket", "semi").select("doc_id", "component").distinct()
 
 
@@ -148,7 +154,7 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     counts = entries.groupBy("shingle").agg(F.count("*").alias("frequency"), _spans_groups())
     commonest_first = Window.partitionBy(*_TEXT).orderBy(F.desc("frequency"), "shingle")
     reach = F.row_number().over(commonest_first).cast("bigint").alias("reach")
-    shared = entries.join(never_broadcast(counts.where("spans_groups")), "shingle")
+    shared = entries.join(for_joining_back(counts.where("spans_groups")), "shingle")
     ranked = shared.select("shingle", "doc_id", "component", "size", reach)
     return ranked.where(similarity.holds(F.col("reach"), F.col("size"), F.col("reach")))
 
@@ -163,10 +169,10 @@ def _pairs_across_groups(prefixes: DataFrame, similarity: Similarity) -> DataFra
     possible = (F.col("other_size") <= F.col("size")) & similarity.holds(
         F.least("reach", "other_reach"), F.col("size"), F.col("other_size")
     )
-    groups = prefixes.join(best_case, "shingle").where("component != other_component")
-    groups = groups.where(possible).drop("other_size", "other_reach")
-    documents = groups.join(smaller, ["shingle", "other_component"]).where(possible)
-    return _pairs(documents, "other").distinct()
+    groups = prefixes.join(never_broadcast(best_case), "shingle").where(possible)
+    groups = groups.where("component != other_component").drop("other_size", "other_reach")
+    documents = groups.join(never_broadcast(smaller), ["shingle", "other_component"])
+    return _pairs(documents.where(possible), "other").distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -184,7 +190,7 @@ def _pairs(rows: DataFrame, other: str) -> DataFrame:
 
 
 def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
-    joined = rows.join(stars.toDF("doc_id", "component"), "doc_id", "left")
+    joined = rows.join(never_broadcast(stars.toDF("doc_id", "component")), "doc_id", "left")
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
