@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flightmart.llm.columns import (
     WORD,
+    for_joining_back,
     never_broadcast,
     set_aside,
     text_or_empty,
@@ -67,10 +68,13 @@ def _windows(lined: DataFrame, width: int) -> DataFrame:
         fields = F.struct(position.alias("position"), high.alias("high"), low.alias("low"))
         return F.when(_has_word(line), fields)
 
+    def starting(_: Column, at: Column) -> Column:
+        # Within a lambda, slice would copy all lines for every window.
+        return F.array(*[F.get("lines", at + step) for step in range(width)])
+
     written = lined.select(*_DOCUMENT, F.array_compact(F.transform("lines", hashed)).alias("lines"))
-    starting = F.transform("lines", lambda _, at: F.slice("lines", at + 1, width))
-    windows = written.select(*_DOCUMENT, F.explode(starting).alias("window"))
-    return windows.where(F.size("window") == width).select(
+    windows = written.select(*_DOCUMENT, F.explode(F.transform("lines", starting)).alias("window"))
+    return windows.where(F.col("window")[width - 1].isNotNull()).select(
         *_DOCUMENT,
         *[F.xxhash64(f"window.{half}").alias(half) for half in _WINDOW],
         F.col("window.position").alias("positions"),
@@ -80,7 +84,8 @@ def _windows(lined: DataFrame, width: int) -> DataFrame:
 def _covered_by_repeats(windows: DataFrame) -> DataFrame:
     place = F.struct(*_DOCUMENT, F.col("positions")[0].alias("position"))
     firsts = windows.groupBy(*_WINDOW).agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    later = windows.join(firsts.where(F.col("n") > 1), _WINDOW).where(place != F.col("first"))
+    repeated = for_joining_back(firsts.where(F.col("n") > 1))
+    later = windows.join(repeated, _WINDOW).where(place != F.col("first"))
     lines = later.select(*_DOCUMENT, F.explode("positions").alias("position"))
     return lines.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("position")).alias("covered"))
 
