@@ -146,7 +146,7 @@ class Database:
 
     def append(self, table: Definition, rows: DataFrame) -> None:
         """Insert rows from the executors, in batches, with a connection for each partition."""
-        # Spark sends null text as a CLOB, which Derby won't put in a VARCHAR. So it gets a stand-in.
+        # Spark sends null text as a CLOB, which Derby won't put in a VARCHAR. It gets a stand-in.
         texts = [column.name for column in table.schema if column.dataType == StringType()]
         masked, stand_in = texts if self.is_derby else [], uuid4().hex
         rows, name = rows.select(*table.schema.names), self.name_of(table.name)

@@ -126,7 +126,7 @@ class Warehouse:
         return known
 
     def _publish(self, entries: dict[Table, dict], base: dict[str, dict]) -> None:
-        """Adding the manifest decides, so it comes last. If it isn't reached, nothing has changed."""
+        """Adding the manifest decides, so it comes last. Without it, nothing has changed."""
         with _publishing:
             current = self._manifest()
             if any(current["tables"].get(table.name) != base.get(table.name) for table in entries):

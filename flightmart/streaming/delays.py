@@ -80,7 +80,8 @@ def extend_episodes(batch: DataFrame, release: Release) -> None:
     )
     # An episode is stored under its last day, so the longest one says how far ahead to look.
     longest = release.properties(DELAY_EPISODES).get("longest_days", 0)
-    days = {day + timedelta(n) for day in days_of(new, "reported_at") for n in range(-1, longest + 2)}
+    reach = [timedelta(ahead) for ahead in range(-1, longest + 2)]
+    days = {day + ahead for day in days_of(new, "reported_at") for ahead in reach}
     both = release.read(DELAY_EPISODES, days).unionByName(pieces.drop("window"))
     with materialized(join_pieces(both)) as episodes:
         release.replace_days(DELAY_EPISODES, episodes, days)

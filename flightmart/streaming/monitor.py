@@ -20,7 +20,9 @@ REPORT_QUALITY = Table(
     f"report_date date, {CARRIER} string, " + ", ".join(f"{name} bigint" for name in _COUNTS),
     "report_date",
 )
-COUNTED_REPORTS = Table("report_quality_reports", "report_date date, report_id bigint", "report_date")
+COUNTED_REPORTS = Table(
+    "report_quality_reports", "report_date date, report_id bigint", "report_date"
+)
 
 
 def findings(reports: DataFrame) -> DataFrame:

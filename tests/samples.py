@@ -37,10 +37,12 @@ def flight(flight_id: int, origin: str | None = "AAA", dest: str | None = "BBB",
     return row | values
 
 
-def flown(origin: str | None, dest: str | None, carrier: str | None, delays, **values) -> list[dict]:
+def flown(
+    origin: str | None, dest: str | None, carrier: str | None, delays: Iterable, **values
+) -> list[dict]:
     """Flights of one service, one for each departure delay. Their ids count from 1."""
     service = {"op_unique_carrier": carrier, "op_carrier_fl_num": "1", **values}
-    return [flight(n, origin, dest, dep_delay=delay, **service) for n, delay in enumerate(delays, 1)]
+    return [flight(n, origin, dest, dep_delay=late, **service) for n, late in enumerate(delays, 1)]
 
 
 def day(number: int) -> date:

@@ -53,7 +53,8 @@ def test_negative_measures_break_a_check_but_zero_null_and_early_flights_do_not(
 
 
 def test_repeated_keys_tell_copies_from_versions(run):
-    records = [record(42), record(42), record(op_carrier_fl_num="0042"), record(42, distance="10.9")]
+    records = [record(42), record(42), record(op_carrier_fl_num="0042")]
+    records += [record(42, distance="10.9")]
     records += [record(42, distance=None, cancelled="1"), record(42, distance="n/a")]
     records += [record(7), record(7, "aaa"), record(8, None), record(8, None)]
     expected = [(day(1), "XA", "42", "AAA", "BBB", 6, 5, 2)]
@@ -153,4 +154,5 @@ def test_a_repair_is_suggested_only_where_one_known_code_fits(run):
     flights = [flight(1, " aaa"), flight(2, " aaa", " aaa"), flight(3, "Bbb", "ZZZ")]
     known = [*KNOWN, airport("bbb")]
     expected = [(" aaa", 2, 1, "AAA"), ("Bbb", 1, 0, None), ("ZZZ", 0, 1, None)]
-    assert_rows(run("airport_code_repairs", stored_flights=flights, stored_airports=known), expected)
+    repairs = run("airport_code_repairs", stored_flights=flights, stored_airports=known)
+    assert_rows(repairs, expected)

@@ -15,7 +15,7 @@ from tests.awkward import INPUT_TABLES
 
 
 def run_on(spark: SparkSession, folder: Path, name: str, **tables: list[dict]) -> DataFrame:
-    """The result of the query ``name`` on these input tables, which are written below ``folder``."""
+    """The result of the query ``name`` on these input tables, written below ``folder``."""
     data_dir = mkdtemp(dir=folder)
     for table, rows in tables.items():
         schema = to_arrow_schema(StructType.fromDDL(INPUT_TABLES[table]))
