@@ -23,6 +23,7 @@ from flightmart.llm.arrays import (
 from flightmart.llm.bwt import merged_suffix_array
 from flightmart.llm.columns import (
     digest,
+    for_joining_back,
     never_broadcast,
     set_aside,
     text_or_empty,
@@ -121,7 +122,7 @@ def _split_off_copies(passages: DataFrame, work: Workspace) -> tuple[DataFrame,
     stored = work.store(passages.withColumn("content", digest(F.col("bytes"))))
     earliest = stored.groupBy("content").agg(F.min("doc_id").alias("earliest"))
     marked = work.store(
-        stored.join(earliest, "content").select(
+        stored.join(for_joining_back(earliest), "content").select(
             *_TEXT,
             "group",
             "offset",
