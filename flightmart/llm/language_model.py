@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.llm.arrays import bounds_of, lists, row_sums, text_blocks
+from flightmart.llm.batches import use_small_batches
 from flightmart.llm.columns import set_aside, text_or_empty, text_version, with_results
 from flightmart.llm.log_bilinear import LogBilinear, NoiseContrastiveTrainer
 from flightmart.llm.vocabulary import Lexicon, collect_lexicon, count_words
@@ -59,6 +60,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     the network on its own documents by noise-contrastive estimation, and Spark averages the copies.
     A null text is just an end. Without documents, all symbols are about equally likely.
     """
+    use_small_batches(docs.sparkSession)
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(training.n_averagings))
     texts = docs.select(text_or_empty().alias("text"), lot.alias("lot"))
     with workspace(docs.sparkSession):
@@ -83,6 +85,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``base_score``, the log10 probability under add-one word frequencies, as a yardstick. A null or
     empty text is scored as its end. Ids may be null or repeat.
     """
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(
         (tuple(model.lexicon), model.network.parameters, model.network.log_normalisers())
     )

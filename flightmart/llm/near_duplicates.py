@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightmart.llm.batches import use_small_batches
 from flightmart.llm.columns import (
     for_joining_back,
     never_broadcast,
@@ -59,6 +60,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     A text without words has no shingles and no links. Rows that share an id are one document, which
     has the links of all its texts. A row without an id is kept and has a null ``component_id``.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select("doc_id", text_version().alias("version"), text_or_empty().alias("text"))
     with workspace(docs.sparkSession) as work:
         sketches = work.store(_sketches(texts, similarity))

@@ -20,6 +20,7 @@ from flightmart.llm.arrays import (
     split_words,
     text_blocks,
 )
+from flightmart.llm.batches import use_small_batches
 from flightmart.llm.columns import set_aside, text_or_empty, with_results
 
 # Characters that are rare in prose and common in markup and spam.
@@ -81,6 +82,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     Rows are judged alone, so ids may be null or repeat. A null or empty text is too short, and its
     ``clean_text`` is empty. A value exactly at a limit passes.
     """
+    use_small_batches(docs.sparkSession)
 
     @F.arrow_udf(_MEASURES)
     def clean(texts: pa.Array) -> pa.Array:

@@ -20,6 +20,7 @@ from flightmart.llm.arrays import (
     slices_of_about,
     text_blocks,
 )
+from flightmart.llm.batches import use_small_batches
 from flightmart.llm.bwt import merged_suffix_array
 from flightmart.llm.columns import (
     digest,
@@ -64,6 +65,7 @@ def remove_repeated_substrings(
     """
     if not 1 <= min_bytes <= _LONGEST_MIN_BYTES:
         raise ValueError(f"min_bytes must be from 1 to {_LONGEST_MIN_BYTES}")
+    use_small_batches(docs.sparkSession)
     rows = set_aside(
         docs,
         doc_id=F.col("doc_id").cast("bigint"),

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.llm.arrays import byte_strings, slices_of_about, text_blocks
+from flightmart.llm.batches import use_small_batches
 from flightmart.llm.columns import text_or_empty, text_version
 from flightmart.llm.token_format import TokenFile, TokenFileWriter, open_location
 from flightmart.llm.tokenizing import encoder_for
@@ -49,6 +50,7 @@ def write_token_files(
     folder = Folder(spark, path)
     if folder.exists():
         raise FileExistsError(path)
+    use_small_batches(spark)
     tokenizer = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
