@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.llm.arrays import lists, text_blocks
+from flightmart.llm.batches import use_small_batches
 from flightmart.llm.benchmark_index import BenchmarkIndex, Match
-from flightmart.llm.columns import set_aside, text_or_empty, with_results
+from flightmart.llm.columns import set_aside, text_or_empty, text_version, with_results
 from flightmart.llm.shuffled_order import slice_offsets, with_offsets, with_slices
-from flightmart.sources.scratch import materialize, workspace
+from flightmart.operators.joins import broadcast_if_small
+from flightmart.sources.scratch import Workspace, literal_frame, materialize, workspace
 
-_MATCHES = "array<struct<item_id: bigint, edits: bigint, end_word: bigint>>"
+_TEXT = ["id", "version"]
+_MATCH = "struct<item_id: bigint, edits: bigint, end_word: bigint>"
 
 
 @dataclass(frozen=True)
@@ -43,35 +46,43 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = S
     aside. A match has the ``item_id``, the ``edits`` of the closest stretch and its ``end_word``.
 
     Windows of the items' lengths, at every word, are embedded by CGK walks and looked up in
-    bit-sampling hash tables. Each hit is confirmed by exact edit distance, so none is false. The
-    documents are not shuffled. At most ``batch_bytes`` of the benchmark, plus one item, are indexed
-    and broadcast at a time; a larger one takes several passes.
+    bit-sampling hash tables. Each hit is confirmed by exact edit distance, so none is false. At
+    most ``batch_bytes`` of the benchmark, plus one item, are indexed and broadcast at a time, and
+    each such batch takes one scan of the documents.
 
     Null and empty texts and items match nothing, but an item of one word does match. Repeated
     items count once. Ids may be null or repeat on either side.
     """
-    rows = set_aside(docs, words=F.make_valid_utf8(text_or_empty()), found=F.array().cast(_MATCHES))
-    for number, items in enumerate(_batches(benchmark, search.batch_bytes)):
-        if number:
-            # Otherwise all passes would run in one task, with all their indexes in its memory.
-            rows = materialize(rows)
-        more = _matches(docs.sparkSession, F.col("words"), items, search)
-        rows = rows.withColumn("found", F.concat("found", more))
-    results = [(F.size("found") > 0).alias("contaminated"), F.sort_array("found").alias("matches")]
-    return with_results(docs, rows, results)
-
-
-def _batches(benchmark: DataFrame, batch_bytes: int) -> Iterator[pa.Table]:
+    spark = docs.sparkSession
+    use_small_batches(spark)
+    words = F.make_valid_utf8(text_or_empty())
+    rows = set_aside(docs, id=F.coalesce("doc_id", F.lit(0)), version=text_version(), words=words)
+    with workspace(spark) as work:
+        found = literal_frame(spark, [], f"id bigint, version bigint, match {_MATCH}")
+        for items in _batches(benchmark, search.batch_bytes, work):
+            searched = rows.withColumn("found", _matches(spark, F.col("words"), items, search))
+            found = found.union(work.store(searched.select(*_TEXT, F.explode("found"))))
+        listed = F.sort_array(F.collect_set("match")).alias("found")
+        found = broadcast_if_small(materialize(found.groupBy(*_TEXT).agg(listed)))
+    results = [
+        F.col("found").isNotNull().alias("contaminated"),
+        F.coalesce("found", F.array()).alias("matches"),
+    ]
+    return with_results(docs, rows.join(found, _TEXT, "left"), results)
+
+
+def _batches(benchmark: DataFrame, batch_bytes: int, work: Workspace) -> Iterator[pa.Table]:
     text = F.make_valid_utf8("text").alias("text")
     items = benchmark.select(F.col("item_id").cast("bigint"), text).where("text != ''").distinct()
     order = {"all": F.lit(0), "rank": F.xxhash64("item_id", "text")}
     sliced, size = with_slices(items.withColumns(order)), F.octet_length("text")
     placed = with_offsets(sliced, slice_offsets(sliced, "all", size), "all", size)
-    numbered = placed.select("item_id", "text", F.floor(F.col("offset") / batch_bytes).alias("batch"))
-    with workspace(benchmark.sparkSession) as work:
-        stored, found = work.store_and_measure(numbered, batches=F.collect_set("batch"))
-        for number in sorted(found["batches"]):
-            yield stored.where(F.col("batch") == number).toArrow()
+    batch = F.floor(F.col("offset") / batch_bytes).alias("batch")
+    stored, measured = work.store_and_measure(
+        placed.select("item_id", "text", batch), batches=F.collect_set("batch")
+    )
+    for number in sorted(measured["batches"]):
+        yield stored.where(F.col("batch") == number).toArrow()
 
 
 def _matches(spark: SparkSession, text: Column, items: pa.Table, search: Search) -> Column:
@@ -79,7 +90,7 @@ def _matches(spark: SparkSession, text: Column, items: pa.Table, search: Search)
     index = BenchmarkIndex.of(item_texts, search.edit_percent, search.recall, search.seed)
     shared = spark.sparkContext.broadcast((item_ids, tuple(index)))
 
-    @F.arrow_udf(_MATCHES)
+    @F.arrow_udf(f"array<{_MATCH}>")
     def find(texts: pa.Array) -> pa.Array:
         ids, fields = shared.value
         blocks = (texts[rows] for rows in text_blocks(texts))
