@@ -43,7 +43,8 @@ class Match(NamedTuple):
 
 def word_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the texts' words as a ragged array, in lower case and without punctuation."""
-    data, bounds = bytes_of(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "))
+    lower = pc.utf8_lower(texts)
+    data, bounds = bytes_of(pc.replace_substring_regex(lower, _WIDE_PUNCTUATION, " "))
     plain = np.frombuffer(data.tobytes().translate(_ASCII_PUNCTUATION), np.uint8)
     words, bounds = split_words(byte_strings(plain, bounds).view(pa.string()))
     return hash_strings(words), bounds
@@ -143,7 +144,9 @@ def _gram_slots(symbols: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return (hash_windows(symbols, _GRAM_WORDS) & np.uint64(len(grams) - 1)).view(np.int64)
 
 
-def _starts_with_enough_grams(known: np.ndarray, n_words: int, width: int, edits: int) -> np.ndarray:
+def _starts_with_enough_grams(
+    known: np.ndarray, n_words: int, width: int, edits: int
+) -> np.ndarray:
     """The windows that hold as many ``known`` trigrams as ``edits`` edits must leave whole."""
     n_grams = width - _GRAM_WORDS + 1
     needed = n_grams - _GRAM_WORDS * edits

@@ -50,7 +50,9 @@ def sort_rotations(ring: np.ndarray, depth: int) -> np.ndarray:
         rank_bits = index_bits
 
 
-def refine_interleave(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
+def refine_interleave(
+    transforms: Sequence[np.ndarray], depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Which shard each row of the merged transform comes from, and the rows' common prefixes.
 
     No suffixes are compared. A pass reads the transforms in the order of the current interleave and

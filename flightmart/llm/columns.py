@@ -49,7 +49,7 @@ def set_aside(docs: DataFrame, **working: Column) -> DataFrame:
 
 
 def with_results(docs: DataFrame, rows: DataFrame, results: Sequence[Column | str]) -> DataFrame:
-    """From ``rows`` that began as ``set_aside(docs)``: the columns of ``docs``, then ``results``."""
+    """From ``rows`` that began as ``set_aside(docs)``: the input's columns, then ``results``."""
     added = rows.select(*results).columns
     restored = {
         aside: name

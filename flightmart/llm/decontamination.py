@@ -38,7 +38,9 @@ class Search:
             raise ValueError("edit_percent must be from 0 to 30, and recall between 0 and 1")
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """Add ``contaminated`` and the ``matches`` of each text with the items of ``benchmark``.
 
     An item (``item_id``, ``text``) matches if some stretch of the document differs from it by
@@ -94,7 +96,7 @@ def _matches(spark: SparkSession, text: Column, items: pa.Table, search: Search)
     def find(texts: pa.Array) -> pa.Array:
         ids, fields = shared.value
         blocks = (texts[rows] for rows in text_blocks(texts))
-        found = [_listed(BenchmarkIndex(*fields).search(block), len(block), ids) for block in blocks]
+        found = [_listed(BenchmarkIndex(*fields).search(some), len(some), ids) for some in blocks]
         return pa.concat_arrays(found)
 
     # A deterministic function would be run once more for every filter on its results.

@@ -59,8 +59,8 @@ SENTENCES = {
     "PublicDomain": r"(?:released|placed|dedicated) (?:in|into|to) the public domain",
     "MitPermission": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": "the above copyright notice and this permission notice shall be included",
-    "IscPermission": "distribute this software for any purpose with or without fee is hereby granted",
-    "BsdPermission": "redistribution and use in source and binary forms with or without modification",
+    "IscPermission": "distribute this software for any purpose with or without fee",
+    "BsdPermission": "redistribution and use in source and binary forms with or without",
     "BsdSource": "redistributions of source code must retain the above copyright notice",
     "BsdBinary": "redistributions in binary form must reproduce the above copyright notice",
     "BsdAdvertising": "all advertising materials mentioning features or use of this software",

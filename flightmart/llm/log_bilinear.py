@@ -71,7 +71,7 @@ class LogBilinear:
 
 
 class NoiseContrastiveTrainer:
-    """Teaches a model to tell real symbols from noise, which needs no softmax. Steps are AdaGrad."""
+    """Teaches a model to tell real symbols from noise, by AdaGrad. That needs no softmax."""
 
     def __init__(
         self, model: LogBilinear, noise: np.ndarray, n_noise: int, rate: float, seed: list[int]

@@ -75,7 +75,7 @@ def _plan(slices: DataFrame, weight: Column, mix: Mix) -> DataFrame:
     """Per source: its target, where its ring starts, and the ``stretches`` that shards take."""
     size = F.col("source_size")
     sources = slices.groupBy("source_key").agg(F.sum("slice_total").alias("source_size"))
-    name = F.when(F.col("source_key") != "unnamed", F.substr("source_key", F.lit(len("named ") + 1)))
+    name = F.when(F.col("source_key") != "unnamed", F.regexp_replace("source_key", "^named ", ""))
     usable_weight = F.greatest(weight.cast("double"), F.lit(0.0))
     weighed = sources.withColumn("source", name).withColumn("weight", usable_weight)
     budget = mix.budget * F.sum(size).over(Window.partitionBy())

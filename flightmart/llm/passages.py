@@ -170,7 +170,8 @@ def _elect(offers: pa.Table) -> pa.Table:
     firsts = np.flatnonzero(changes(ordered >> _HALF))
     counts = np.diff(firsts, append=len(records))
     elected, shared = np.empty_like(records), np.empty(len(records), bool)
-    elected[order], shared[order] = np.repeat(ordered[firsts], counts), np.repeat(counts > 1, counts)
+    elected[order] = np.repeat(ordered[firsts], counts)
+    shared[order] = np.repeat(counts > 1, counts)
     lengths = row_sums(shared, bounds)
     answers = byte_strings(elected[shared], bounds_of(lengths))
     return offers.drop_columns("records").append_column("records", answers).filter(lengths > 0)

@@ -44,9 +44,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _texts(spark, sf_dir).withColumn("held_out", held_out)
     model = train_language_model(docs.where(~F.col("held_out")))
     train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
-    return score_documents(docs, model).select(
-        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
-    )
+    counts, scores = ["n_tokens", "n_known", train_tokens], ["base_score", "score", "perplexity"]
+    return score_documents(docs, model).select("doc_id", "held_out", *counts, *scores)
 
 
 def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:

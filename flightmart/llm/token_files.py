@@ -64,7 +64,7 @@ def write_token_files(
     with workspace(spark) as work:
         length, thousand = F.col("n_tokens"), F.floor(F.col("task") / 1000)
         files = with_running_total(work.store(written), "end", length, [], "file", thousand)
-        manifest = files.select("file", "n_docs", "n_tokens", (F.col("end") - length).alias("start"))
+        manifest = files.selectExpr("file", "n_docs", "n_tokens", "`end` - n_tokens AS start")
         manifest.write.parquet(f"{folder.location}/manifest")
 
 

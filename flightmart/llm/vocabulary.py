@@ -87,11 +87,11 @@ def count_words(texts: DataFrame, n_classes: int) -> DataFrame:
                 yield pa.record_batch({"word": words, "symbol": symbols, "count": counts})
 
     partial = texts.mapInArrow(count, "word string, symbol bigint, count bigint")
-    return partial.groupBy("word").agg(F.max("symbol").alias("symbol"), F.sum("count").alias("count"))
+    return partial.groupBy("word", "symbol").agg(F.sum("count").alias("count"))
 
 
 def collect_lexicon(counts: DataFrame, n_own: int, n_classes: int, max_common: int) -> Lexicon:
-    """Fetch the words that make up ``1 / max_common`` of all tokens each: ``max_common`` at most."""
+    """Fetch the words that each make up ``1 / max_common`` of all tokens: that many at most."""
     totals = counts.groupBy("symbol").agg(F.sum("count"), F.count("*")).collect()
     symbol_counts, class_sizes = np.zeros((2, 1 + n_classes), np.int64)
     for symbol, n_tokens, n_words in totals:

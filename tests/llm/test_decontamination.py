@@ -65,7 +65,7 @@ def test_worked_examples_in_one_pass_or_several(spark, batch_bytes):
     items = [(1, item), (1, item), (2, "Name the blue moon"), (None, "unnamed item"), (3, None)]
     cases = {
         f"Quiz. {item} Name the blue moon.": [(1, 0, 15), (2, 0, 19)],
-        "“WHICH river flows\nthrough the old-town of élan” — and how long is it": [(1, 0, 14)],
+        "“WHICH river flows\nthrough the old-town of élan”—and how long is it": [(1, 0, 14)],
         "Which river runs through the town of Élan, and how long is it?": [(1, 2, 13)],
         "Which canal runs through the town of Élan, and how long is it?": [],
         "Which river flows through the old town": [],
@@ -86,7 +86,8 @@ def test_a_benchmark_without_words_matches_nothing(spark, items):
 
 def test_the_query_flags_the_sample_documents_that_quote_an_item(spark, data_root):
     data = data_root / "sf0.01"
-    docs, items = (pq.read_table(data / f"{n}.parquet").to_pylist() for n in ("documents", "benchmark"))
+    docs = pq.read_table(data / "documents.parquet").to_pylist()
+    items = pq.read_table(data / "benchmark.parquet").to_pylist()
     expected = {doc["doc_id"] for doc in docs if any(item["text"] in doc["text"] for item in items)}
     flagged = queries.benchmark_contamination(spark, str(data)).where("contaminated")
     assert by_id(flagged).keys() == expected != set()

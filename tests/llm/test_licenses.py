@@ -23,7 +23,7 @@ HOLDER = "Copyright (c) 2020 Example Gardens. All rights reserved.\n\n"
 
 CASES = {
     "Some words.\nReleased under the MIT License.\nMore words.": ["MIT"],
-    "buy buy buy\nLICENCED  UNDER the Apache Licence, Version 2.0 (the “Licence”);": ["Apache-2.0"],
+    "buy\nLICENCED  UNDER the Apache Licence, Version 2.0 (the “Licence”);": ["Apache-2.0"],
     "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0-only"],
     "# You can redistribute it and/or modify\n# it under the terms of the GNU General Public\n"
     "# License as published by the Free Software Foundation; either version 2 of the\n"
@@ -34,7 +34,7 @@ CASES = {
     "// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
     "Licensed under CC BY-NC 4.0.": ["CC-BY-NC"],
     "Licensed under CC BY 4.0.": ["CC-BY"],
-    "Shared under a Creative Commons Attribution-NonCommercial-ShareAlike licence.": ["CC-BY-NC-SA"],
+    "Shared under Creative Commons Attribution-NonCommercial-ShareAlike licence.": ["CC-BY-NC-SA"],
     HOLDER: [NO_LICENSE],
     HOLDER + BSD_PERMISSION + BSD_SOURCE + BSD_BINARY: ["BSD-2-Clause"],
     HOLDER + BSD_PERMISSION + BSD_SOURCE + BSD_BINARY + BSD_ENDORSEMENT: ["BSD-3-Clause"],

@@ -24,8 +24,8 @@ def _reshared(weights, caps, budget):
 
 @pytest.mark.parametrize("budget", [0, 500, 6000, 10**6])
 def test_targets_equal_those_of_repeated_resharing(spark, budget):
-    random = Random(budget)
-    rows = [(f"s{n}", float(random.randint(0, 3)), random.choice([0, 50, 400, 900])) for n in range(30)]
+    random, caps = Random(budget), [0, 50, 400, 900]
+    rows = [(f"s{n}", float(random.randint(0, 3)), random.choice(caps)) for n in range(30)]
     sources = frame(spark, rows, "source_key string, weight double, cap bigint")
     result = with_capped_targets(sources, F.lit(budget), F.col("cap")).collect()
     expected = _reshared({r[0]: r[1] for r in rows}, {r[0]: r[2] for r in rows}, budget)

@@ -109,7 +109,7 @@ def test_components_of_a_long_path_and_random_links(spark):
     random = Random(13)
     path = random.sample(range(200), 200)
     links = [*zip(path, path[1:]), *[random.sample(range(200, 500), 2) for _ in range(170)]]
-    ordered = frame(spark, [sorted(link, reverse=True) for link in links], "high bigint, low bigint")
+    ordered = frame(spark, [(max(link), min(link)) for link in links], "high bigint, low bigint")
     with workspace(spark) as work:
         stars = dict(contract_to_stars(ordered, work).collect())
     expected = _smallest_reachable(range(500), links)

@@ -44,7 +44,8 @@ CLASHING = (
     "words", "found", "measures", "sentences", "component", "part", "spans", "weight", "a.b", "a b",
     "KEPT", "licenses", "score", "n_removed", "shard", "taken", "size", "clean_text",
 )
-DDL = "doc_id bigint, text string, source string, " + ", ".join(f"`{n}` string" for n in CLASHING)
+DOCS = "doc_id bigint, text string, source string"
+DDL = ", ".join([DOCS, *[f"`{name}` string" for name in CLASHING]])
 
 
 @pytest.mark.parametrize("name", OPERATORS)
@@ -66,7 +67,7 @@ def test_odd_rows_and_clashing_columns_come_back_with_a_result(spark, name):
 @pytest.mark.parametrize("name", OPERATORS)
 def test_an_empty_table_gives_an_empty_result(spark, name):
     operator, result_column = OPERATORS[name]
-    result = operator(frame(spark, [], "doc_id bigint, text string, source string"))
+    result = operator(frame(spark, [], DOCS))
     assert result_column in result.columns
     assert result.collect() == []
 
@@ -74,12 +75,12 @@ def test_an_empty_table_gives_an_empty_result(spark, name):
 @pytest.mark.parametrize("name", OPERATORS)
 def test_a_table_without_any_word_is_processed(spark, name):
     operator, result_column = OPERATORS[name]
-    docs = frame(spark, [(1, None, None), (2, "", None)], "doc_id bigint, text string, source string")
+    docs = frame(spark, [(1, None, None), (2, "", None)], DOCS)
     assert [row[result_column] is None for row in operator(docs).collect()] == [False, False]
 
 
 @pytest.mark.parametrize("name", ["mixing", "lines", "licenses"])
 def test_operators_made_of_built_in_functions_run_no_python(spark, name):
-    docs = frame(spark, [(1, "a\nb\nc", "web")], "doc_id bigint, text string, source string")
+    docs = frame(spark, [(1, "a\nb\nc", "web")], DOCS)
     plan = OPERATORS[name][0](docs)._jdf.queryExecution().executedPlan().toString()
-    assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Cartesian", "Nested"))

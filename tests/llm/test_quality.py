@@ -23,7 +23,7 @@ HARMLESS = [
     "He asked: “Is it 5% or $3?”",
     "Wow!",
     "A paragraph may end. Its last sentence can be cut off in the",
-    "Either this long clause about many things | or that long clause about others | or none of them.",
+    "Either this long clause about things | or that long clause about others | or none of them.",
     "这是一个句子。",
     "All rights reserved.",
 ]
@@ -62,7 +62,8 @@ def test_values_at_a_limit_pass_and_those_beyond_fail(spark):
 
 
 def test_windows_do_not_run_from_one_text_into_the_next(spark):
-    docs = frame(spark, enumerate(["a b", "c", "a b", "c", "a b c", "a b c", "z z z z"])).coalesce(1)
+    texts = ["a b", "c", "a b", "c", "a b c", "a b c", "z z z z"]
+    docs = frame(spark, enumerate(texts)).coalesce(1)
     assert [row.n_repeat_words for row in apply_quality_rules(docs).collect()] == [0] * 6 + [4]
 
 

@@ -31,7 +31,8 @@ def _by_shard(assigned) -> dict[int, list]:
 
 
 def _spread(shards: dict[int, list]) -> float:
-    loads = np.array([np.sum([(r.size, r.n_tokens, 1) for r in rows], 0) for rows in shards.values()])
+    demands = [[(row.size, row.n_tokens, 1) for row in rows] for rows in shards.values()]
+    loads = np.array([np.sum(rows, axis=0) for rows in demands])
     return np.max(np.ptp(loads, axis=0) / loads.mean(axis=0))
 
 

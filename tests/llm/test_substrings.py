@@ -93,7 +93,8 @@ def test_rows_with_one_id_or_none(spark):
     text = prose(Random(23), 2)
     rows = [(None, text), (3, text), (3, text), (3, f"{text}!"), (4, f"{text}?"), (4, f"{text}?")]
     result = remove_repeated_substrings(frame(spark, rows)).collect()
-    assert Counter((r.doc_id, r.clean_text) for r in result) == Counter([*rows[:4], *[(4, "?")] * 2])
+    expected = Counter([*rows[:4], (4, "?"), (4, "?")])
+    assert Counter((row.doc_id, row.clean_text) for row in result) == expected
 
 
 def test_the_query_on_the_sample(spark, data_root):

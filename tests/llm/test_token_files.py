@@ -52,7 +52,8 @@ def test_boundaries_take_little_more_than_their_entropy():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_pieces_equals_encoding_whole_texts(tokenizer_dir, name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 30_000)
-    parts = [*"  \n\n\t\r\x1c\x85\xa0  　.,'!<é漢🙂9sA", "'s", "'ll", "the", "<|endoftext|>"]
+    spaces = "  \n\n\t\r\x1c\x85\xa0\u1680\u2003\u3000"
+    parts = [*spaces, *".,'!<é漢🙂9sA", "'s", "'ll", "the", "<|endoftext|>"]
     random, encoder = Random(31), tokenizing.encoder_for((tokenizer_dir / name).read_text())
     assert isinstance(encoder, tokenizing.PiecewiseEncoder) == name.startswith("byte")
     for _ in range(8):
@@ -78,7 +79,8 @@ def test_odd_rows_make_the_round_trip_over_many_files(spark, tmp_path, tokenizer
     assert Counter(zip([row.doc_id for row in read], ids)) == Counter(
         (doc_id, (*whole, end_id)) for (doc_id, _), whole in expected
     )
-    assert [row.doc_id for row in read] == [None, None, *sorted(n for n, _ in rows if n is not None)]
+    named = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in read] == [None, None, *named]
     assert [row.start for row in read] == [0, *np.cumsum([row.n_tokens for row in read])[:-1]]
     files = [TokenFile(pa.OSFile(str(file))) for file in sorted(tmp_path.glob("*/*.tokens"))]
     assert len(files) > 20
@@ -104,7 +106,7 @@ def test_an_empty_table_gives_an_empty_corpus(spark, tmp_path, tokenizer_file):
 
 
 def test_the_query_on_the_sample(spark, data_root, tokenizer_file):
-    sample = pq.read_table(data_root / "sf0.001" / "documents.parquet").sort_by("doc_id").to_pydict()
+    sample = pq.read_table(data_root / "sf0.001/documents.parquet").sort_by("doc_id").to_pydict()
     expected, start = [], 0
     for doc_id, ids in zip(sample["doc_id"], _whole(tokenizer_file, sample["text"])):
         expected.append((doc_id, start, len(ids) + 1, crc32(np.array([*ids, 0], "<u4"))))
