@@ -20,9 +20,11 @@ from flightmart.llm.columns import (
 )
 from flightmart.llm.components import contract_to_stars
 from flightmart.llm.minhash import CirculantMinHash, shingle_sets
+from flightmart.operators.ranking import top_n_per_group
 from flightmart.sources.scratch import Workspace, materialize, workspace
 
 _TEXT = ["doc_id", "version"]
+_ROW = ["unnamed", "id", "version"]
 
 
 @dataclass(frozen=True)
@@ -60,19 +62,29 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     A text without words has no shingles and no links. Rows that share an id are one document, which
     has the links of all its texts. A row without an id is kept and has a null ``component_id``.
     """
+    results = ["n_shingles", "component_id", "kept"]
+    return with_results(docs, _with_groups(docs, similarity), results)
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows that ``group_near_duplicates`` keeps. Of those equal in id and text, one stays."""
+    kept = _with_groups(docs, similarity).where("kept")
+    by_content = F.xxhash64(F.struct(*set_aside(docs).columns).cast("string"))
+    return with_results(docs, top_n_per_group(kept, _ROW, [by_content], 1), [])
+
+
+def _with_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     use_small_batches(docs.sparkSession)
     texts = docs.select("doc_id", text_version().alias("version"), text_or_empty().alias("text"))
+    key = {"unnamed": F.isnull("doc_id"), "id": F.coalesce("doc_id", F.lit(0))}
     with workspace(docs.sparkSession) as work:
         sketches = work.store(_sketches(texts, similarity))
         linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         stars = _link(texts, linkable, similarity, work)
-        grouped = _with_component(sketches.select(*_TEXT, "n_shingles"), stars)
+        results = "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
+        grouped = _with_component(sketches, stars).withColumns(key).selectExpr(*_ROW, *results)
         grouped = materialize(grouped.distinct())
-    rows = set_aside(docs, id=F.col("doc_id"), own_version=text_version())
-    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("own_version") == F.col("version"))
-    kept = F.col("id").eqNullSafe(F.col("component")).alias("kept")
-    results = ["n_shingles", F.col("component").alias("component_id"), kept]
-    return with_results(docs, rows.join(never_broadcast(grouped), same), results)
+    return set_aside(docs, **key, version=text_version()).join(never_broadcast(grouped), _ROW)
 
 
 def _link(

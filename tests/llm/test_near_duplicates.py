@@ -1,5 +1,6 @@
 """Groups of near copies equal those from comparing all pairs."""
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -9,7 +10,7 @@ import pytest
 from flightmart.llm import near_duplicates
 from flightmart.llm.components import contract_to_stars
 from flightmart.llm.minhash import CirculantMinHash
-from flightmart.llm.near_duplicates import Similarity, group_near_duplicates
+from flightmart.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from flightmart.sources.scratch import workspace
 from tests.llm.corpus import by_id, edited, frame, lowered_words, random_words
 
@@ -91,6 +92,8 @@ def test_rows_with_one_id_or_none(spark):
     expected = {(1, 1, True), (5, 1, False), (7, 1, False), (None, None, True), (9, 9, True)}
     assert len(result) == len(rows)
     assert {(row.doc_id, row.component_id, row.kept) for row in result} == expected
+    remaining = drop_near_duplicates(frame(spark, rows)).collect()
+    assert Counter(remaining) == Counter([(1, "a"), (None, "a"), (9, "c")])
 
 
 def test_signatures_estimate_similarity_and_bands_catch_pairs_at_the_threshold():
