@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flightmart.llm.decontamination import find_contamination
 from flightmart.llm.mixing import mix_sources, repeating_weights
-from flightmart.llm.near_duplicates import group_near_duplicates
+from flightmart.llm.near_duplicates import drop_near_duplicates
 from flightmart.llm.quality import apply_quality_rules
 from flightmart.llm.queries import N_SHARDS, SOURCE_WEIGHTS
 from flightmart.llm.sharding import assign_shards, write_shards
@@ -33,8 +33,8 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id from each group of near copies."""
-    return group_near_duplicates(_wrapped(docs)).where("kept").select("row.*")
+    """Keep the document with the smallest id from each group of near copies, as one row."""
+    return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
