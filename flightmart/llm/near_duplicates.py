@@ -20,6 +20,7 @@ from flightmart.llm.columns import (
 )
 from flightmart.llm.components import contract_to_stars
 from flightmart.llm.minhash import CirculantMinHash, shingle_sets
+from flightmart.llm.repeated_rows import without_repeated_rows
 from flightmart.operators.ranking import top_n_per_group
 from flightmart.sources.scratch import Workspace, materialize, workspace
 
@@ -78,6 +79,7 @@ def _with_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select("doc_id", text_version().alias("version"), text_or_empty().alias("text"))
     key = {"unnamed": F.isnull("doc_id"), "id": F.coalesce("doc_id", F.lit(0))}
     with workspace(docs.sparkSession) as work:
+        texts = without_repeated_rows(texts, work)
         sketches = work.store(_sketches(texts, similarity))
         linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         stars = _link(texts, linkable, similarity, work)

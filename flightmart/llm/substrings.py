@@ -32,6 +32,7 @@ from flightmart.llm.columns import (
     with_results,
 )
 from flightmart.llm.passages import Routing, shared_passages
+from flightmart.llm.repeated_rows import without_repeated_rows
 from flightmart.sources.scratch import Workspace, materialize, workspace
 
 _TEXT = ["doc_id", "version"]
@@ -74,6 +75,7 @@ def remove_repeated_substrings(
     )
     texts = rows.where("doc_id IS NOT NULL").select(*_TEXT, F.lit(0).alias("offset"), "bytes")
     with workspace(docs.sparkSession) as work:
+        texts = without_repeated_rows(texts, work)
         spans = _repeated_spans(texts, min_bytes, max_group_bytes, work)
         in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
         spans = materialize(spans.groupBy(*_TEXT).agg(in_order))

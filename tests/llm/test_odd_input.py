@@ -12,8 +12,10 @@ from flightmart.llm.line_windows import remove_repeated_lines
 from flightmart.llm.mixing import mix_sources, repeating_weights
 from flightmart.llm.near_duplicates import group_near_duplicates
 from flightmart.llm.quality import apply_quality_rules
+from flightmart.llm.repeated_rows import without_repeated_rows
 from flightmart.llm.sharding import assign_shards
 from flightmart.llm.substrings import remove_repeated_substrings
+from flightmart.sources.scratch import workspace
 from tests.llm.corpus import ODD_TEXTS, frame, prose
 
 
@@ -84,3 +86,10 @@ def test_operators_made_of_built_in_functions_run_no_python(spark, name):
     docs = frame(spark, [(1, "a\nb\nc", "web")], DOCS)
     plan = OPERATORS[name][0](docs)._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Cartesian", "Nested"))
+
+
+def test_a_row_that_fills_most_of_a_table_is_searched_once(spark):
+    distinct = [(1, 10, "a"), (1, 11, "b"), (2, 10, "a")]
+    texts = frame(spark, distinct + distinct[:1] * 500, "doc_id bigint, version int, text string")
+    with workspace(spark) as work:
+        assert sorted(without_repeated_rows(texts, work).collect()) == distinct

@@ -30,7 +30,7 @@ def test_only_clean_distinct_uncontaminated_documents_reach_the_shards(spark, tm
     texts += [f"{prose(random, 9)} {ITEM}", prose(random, 9).replace(" ", " | "), *ODD_TEXTS]
     sources = ["books", None]
     rows = [(n, text, None, sources[n % 2], None, *EXTRA) for n, text in enumerate(texts)]
-    result = corpus_pipeline.run(spark, _folder(spark, tmp_path, rows)).collect()
+    result = corpus_pipeline.run(spark, _folder(spark, tmp_path, rows + rows[:4])).collect()
 
     # Weights 3 and 1 would give books 2.25 times its size. It stops at 2, so the rest get 1.
     assert Counter(row.doc_id for row in result) == {n: 2 - n % 2 for n in range(40)}
