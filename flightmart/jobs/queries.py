@@ -217,7 +217,9 @@ def object_store_to_database(
     warehouse, tables = scratch_warehouse(spark), DatabaseTables(spark, database)
     try:
         with _deliveries(spark, data_dir, location, store) as files:
-            daily.deliveries_to_database(_records_if_any(spark, files), database, warehouse)
+            # A location without a usable file is a failed delivery, and must not empty the tables.
+            source = files if location else _records_if_any(spark, files)
+            daily.deliveries_to_database(source, database, warehouse)
         cleaned, published = export.read_exported(spark, database), True
         figures = {name: rest for name, *rest in build.control_totals(tables).collect()}
     except AuditFailed as failure:
