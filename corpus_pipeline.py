@@ -64,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored, and only the last one stays."""
+    """Apply the stages to ``documents``. Each stage's documents are stored until the run ends."""
     docs = load(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     with workspace(spark) as work:
