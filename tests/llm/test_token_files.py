@@ -11,9 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from flightmart.llm import queries, tokenizing
+from flightmart.llm import queries, token_files, tokenizing
 from flightmart.llm.elias_fano import EliasFano, encode_sequence
 from flightmart.llm.token_files import read_token_files, write_token_files
 from flightmart.llm.token_format import TokenFile
@@ -100,6 +101,24 @@ def test_files_of_failed_attempts_are_ignored_and_nothing_is_overwritten(
         TokenFile(pa.BufferReader(next(path.glob("*.tokens")).read_bytes()[:-1]))
 
 
+def test_tasks_that_fail_after_writing_add_no_document_twice(
+    spark, tmp_path, tokenizer_file, monkeypatch
+):
+    write = token_files._write_partition
+
+    def failing_once(*arguments):
+        yield from write(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor was lost")
+
+    monkeypatch.setattr(token_files, "_write_partition", failing_once)
+    path = tmp_path / "corpus"
+    write_token_files(frame(spark, [(n, "a") for n in range(20)]), str(path), tokenizer_file)
+    read = read_token_files(spark, str(path)).select("doc_id", "start")
+    assert sorted(read.collect()) == [(n, 2 * n) for n in range(20)]
+    assert len(list(path.glob("*.tokens"))) == 2 * pq.read_table(path / "manifest").num_rows
+
+
 def test_an_empty_table_gives_an_empty_corpus(spark, tmp_path, tokenizer_file):
     write_token_files(frame(spark, []), str(tmp_path / "corpus"), tokenizer_file)
     assert read_token_files(spark, str(tmp_path / "corpus")).collect() == []
