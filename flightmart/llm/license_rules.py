@@ -55,6 +55,8 @@ SENTENCES = {
     "CcByNc": _granted(rf"{_CC_BY} {_NC}(?! {_SA}\b| {_ND}\b)"),
     "CcByNcSa": _granted(f"{_CC_BY} {_NC} {_SA}"),
     "CcByNcNd": _granted(f"{_CC_BY} {_NC} {_ND}"),
+    "CcVersion3": rf"{_CC_BY}(?: {_NC}| {_SA}| {_ND})* 3",
+    "CcVersion4": rf"{_CC_BY}(?: {_NC}| {_SA}| {_ND})* 4",
     "Unencumbered": "this is free and unencumbered software",
     "PublicDomain": r"(?:released|placed|dedicated) (?:in|into|to) the public domain",
     "MitPermission": "permission is hereby granted free of charge to any person obtaining a copy",
@@ -74,8 +76,17 @@ CUES = (
     "governed", "terms",
 )
 
+_CREATIVE_COMMONS = (
+    ("CC-BY", "CcBy"),
+    ("CC-BY-SA", "CcBySa"),
+    ("CC-BY-ND", "CcByNd"),
+    ("CC-BY-NC", "CcByNc"),
+    ("CC-BY-NC-SA", "CcByNcSa"),
+    ("CC-BY-NC-ND", "CcByNcNd"),
+)
+
 # (licence, consecutive sentences). Rules apply in this order and use up their sentences, so a rule
-# comes before any that it extends. Names follow SPDX, without a version for Creative Commons.
+# comes before any that it extends. Names follow SPDX.
 RULES = (
     ("BSD-4-Clause", "BsdPermission BsdSource BsdBinary BsdAdvertising BsdEndorsement"),
     ("BSD-3-Clause", "BsdPermission BsdSource BsdBinary BsdEndorsement"),
@@ -102,12 +113,9 @@ RULES = (
     ("MIT", "Mit"),
     ("ISC", "Isc"),
     ("CC0-1.0", "Cc0"),
-    ("CC-BY", "CcBy"),
-    ("CC-BY-SA", "CcBySa"),
-    ("CC-BY-ND", "CcByNd"),
-    ("CC-BY-NC", "CcByNc"),
-    ("CC-BY-NC-SA", "CcByNcSa"),
-    ("CC-BY-NC-ND", "CcByNcNd"),
+    *[(f"{name}-3.0", f"{grant} CcVersion3") for name, grant in _CREATIVE_COMMONS],
+    *[(f"{name}-4.0", f"{grant} CcVersion4") for name, grant in _CREATIVE_COMMONS],
+    *_CREATIVE_COMMONS,
     ("LicenseRef-Public-Domain", "PublicDomain"),
 )
 

@@ -32,8 +32,9 @@ CASES = {
     "License: AGPLv3+": ["AGPL-3.0-or-later"],
     "This file is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
     "// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
-    "Licensed under CC BY-NC 4.0.": ["CC-BY-NC"],
-    "Licensed under CC BY 4.0.": ["CC-BY"],
+    "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+    "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+    "License: https://creativecommons.org/licenses/by-sa/3.0/": ["CC-BY-SA-3.0"],
     "Shared under Creative Commons Attribution-NonCommercial-ShareAlike licence.": ["CC-BY-NC-SA"],
     HOLDER: [NO_LICENSE],
     HOLDER + BSD_PERMISSION + BSD_SOURCE + BSD_BINARY: ["BSD-2-Clause"],
