@@ -57,8 +57,9 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
     Equal sets are merged first. The others are bucketed by the bands of their circulant MinHash
     signatures, and every link is confirmed on the full sets. No bucket is expanded into pairs or
-    cut short. A document is compared with the most central one that it meets, which settles a group
-    of near copies of any size. Buckets that still span several groups go to an exact prefix filter.
+    cut short. A document is compared with the centre of most of its buckets, then with those of its
+    other buckets that are not yet in its group. That settles families of near copies of any size,
+    even if they resemble each other. Buckets that still span groups go to an exact prefix filter.
 
     A text without words has no shingles and no links. Rows that share an id are one document, which
     has the links of all its texts. A row without an id is kept and has a null ``component_id``.
@@ -100,13 +101,16 @@ def _link(
     compared = never_broadcast(members.select("doc_id").distinct())
     sets = work.store(_sets(texts.join(compared, "doc_id", "semi"), similarity))
 
-    to_centres = _confirmed(_pairs_with_centre(members), sets, similarity)
-    stars = contract_to_stars(work.store(copies.union(to_centres)), work)
+    def with_confirmed(links: DataFrame, pairs: DataFrame) -> DataFrame:
+        return contract_to_stars(work.store(links.union(_confirmed(pairs, sets, similarity))), work)
+
+    with_centres = work.store(_pairs_with_centre(members))
+    stars = with_confirmed(copies, with_centres.where("likeliest"))
+    stars = with_confirmed(stars, _still_apart(with_centres.where("NOT likeliest"), stars))
 
     unsettled = work.store(sets.join(never_broadcast(_unsettled(members, stars)), "doc_id"))
     prefixes = work.store(_prefixes(unsettled, similarity))
-    across = _confirmed(_pairs_across_groups(prefixes, similarity), sets, similarity)
-    return contract_to_stars(work.store(stars.union(across)), work)
+    return with_confirmed(stars, _pairs_across_groups(prefixes, similarity))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -140,16 +144,27 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
 
 
 def _pairs_with_centre(members: DataFrame) -> DataFrame:
-    """Each document with the most central one in its buckets: that with the most collisions.
+    """Each document with the centre of each of its buckets: the member with the most collisions.
 
-    Besides, the two members of every bucket that has no others.
+    That is one pair per band at most. A document's ``likeliest`` pair is with the centre that it
+    meets in the most bands, since shared bands estimate similarity.
     """
-    collisions = F.sum(F.col("n_members") - 1).over(Window.partitionBy("doc_id"))
+    of_document = Window.partitionBy("doc_id")
+    collisions = F.sum(F.col("n_members") - 1).over(of_document)
     ranked = members.withColumn("rank", F.struct(-collisions, "doc_id"))
     centres = for_joining_back(ranked.groupBy("bucket").agg(F.min("rank").alias("centre")))
-    alone_together = F.when(F.col("n_members") == 2, F.col("centre.doc_id"))
-    choices = members.join(centres, "bucket").groupBy("doc_id", alone_together)
-    return _pairs(choices.agg(F.min("centre")["doc_id"].alias("other")), "other").distinct()
+    met = members.join(centres, "bucket").where("doc_id != centre.doc_id")
+    likeliest = F.row_number().over(of_document.orderBy(F.desc("count"), "centre")) == 1
+    choices = met.groupBy("doc_id", "centre").count().withColumn("likeliest", likeliest)
+    return _pairs(choices, "centre.doc_id", "likeliest")
+
+
+def _still_apart(pairs: DataFrame, stars: DataFrame) -> DataFrame:
+    """The pairs whose documents are in different groups so far."""
+    for end in ("high", "low"):
+        grouped = _with_component(pairs.withColumn("doc_id", F.col(end)), stars)
+        pairs = grouped.withColumnRenamed("component", f"{end}_component")
+    return pairs.where("high_component != low_component").select("high", "low")
 
 
 def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
@@ -200,9 +215,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     return pairs.where(similarity.holds(overlap, *sizes)).select("high", "low")
 
 
-def _pairs(rows: DataFrame, other: str) -> DataFrame:
+def _pairs(rows: DataFrame, other: str, *kept: str) -> DataFrame:
     ends = F.greatest("doc_id", other).alias("high"), F.least("doc_id", other).alias("low")
-    return rows.select(*ends).where("high > low")
+    return rows.select(*ends, *kept).where("high > low")
 
 
 def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:

@@ -69,23 +69,39 @@ def test_the_prefix_filter_finds_the_links_that_no_centre_does(spark, tangled, m
     assert _grouped(spark, tangled) == _all_pairs(tangled)
 
 
-def test_large_groups_need_about_one_comparison_per_document(spark, monkeypatch):
-    random, compared = Random(12), []
-    base, passage = random_words(random, 200), random_words(random, 80)
-    texts = [edited(random, base, 2) for _ in range(1000)]
-    texts += [passage + random_words(random, 30) for _ in range(1000)]
-    confirmed = near_duplicates._confirmed
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each step has compared on their full sets."""
+    counts, confirmed = [], near_duplicates._confirmed
 
     def counting(pairs, *rest):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return confirmed(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    return counts
+
+
+def test_large_groups_need_about_one_comparison_per_document(spark, compared):
+    random = Random(12)
+    base, passage = random_words(random, 200), random_words(random, 80)
+    texts = [edited(random, base, 2) for _ in range(1000)]
+    texts += [passage + random_words(random, 30) for _ in range(1000)]
     result = _grouped(spark, [" ".join(words) for words in texts])
     assert [result[n][1] for n in range(2000)] == [0] * 1000 + list(range(1000, 2000))
     assert sum(compared) < 5 * len(texts)
 
 
+def test_families_that_resemble_each_other_are_not_expanded_into_pairs(spark, compared):
+    random = Random(14)
+    template = random_words(random, 160)
+    originals = [template + random_words(random, 40) for _ in range(3)]
+    texts = [edited(random, words, min(n, 1)) for words in originals for n in range(500)]
+    result = _grouped(spark, [" ".join(words) for words in texts])
+    assert [result[n][1] for n in range(1500)] == [0] * 500 + [500] * 500 + [1000] * 500
+    assert sum(compared) < 5 * len(texts)
+
+
 def test_rows_with_one_id_or_none(spark):
     rows = [(1, "a"), (5, "a"), (5, "b"), (5, "b"), (7, "b"), (None, "a"), (9, "c"), (9, "c")]
     result = group_near_duplicates(frame(spark, rows)).collect()
