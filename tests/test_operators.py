@@ -97,8 +97,8 @@ def test_keys_must_be_unique_and_never_null(spark):
 
 def test_bit_masks_find_exactly_the_ranges_with_a_repeated_or_null_id(spark):
     ids = [*range(-130, 130), 2**63 - 1, -(2**63), -1, 63, 63, None]
-    broken = integrity.broken_id_ranges(literal_frame(spark, list(zip(ids)), "id bigint"), "id")
-    assert rows_of(broken) == [(None, 1), (-64, 1), (0, 2)]
+    ranges = integrity.id_ranges(literal_frame(spark, list(zip(ids)), "id bigint"), "id")
+    assert rows_of(ranges.where("surplus_rows != 0")) == [(None, 1), (-64, 1), (0, 2)]
 
 
 def test_a_null_foreign_key_is_no_orphan(spark):
