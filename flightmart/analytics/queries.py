@@ -127,6 +127,11 @@ def aircraft_rotation_delay_chains(spark: SparkSession, data_dir: str) -> DataFr
     return rotations.delay_chains(load(spark, data_dir, "raw_flights"))
 
 
+def tail_number_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-aircraft delay traced back along each named aircraft, across numbers and days."""
+    return rotations.aircraft_delay_chains(load(spark, data_dir, "aircraft_flights"))
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail arrival delay per airline, by month and overall, from small summaries."""
     return sketches.arrival_delay_quantiles(load(spark, data_dir, "stored_flights"))

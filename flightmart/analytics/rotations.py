@@ -1,15 +1,16 @@
 """How delay travels from one leg of an aircraft's day to the next.
 
-The records name no aircraft, so the legs flown under one flight number on one day stand in for it.
+Where records name no aircraft, the legs flown under one flight number on one day stand in for it.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions.flights import scheduled_departure, typed_key, typed_measures
-from flightmart.functions.parsing import minute_to_timestamp
+from flightmart.functions.parsing import minute_to_timestamp, parse_number
 from flightmart.functions.rules import holds
 from flightmart.operators.projection import select_once
 from flightmart.operators.ranking import latest_per_key
@@ -19,6 +20,9 @@ from flightmart.sources.scratch import materialize, workspace
 
 _ROTATION = ("fl_date", CARRIER, FLIGHT_NUMBER)
 _OWN_CAUSES = tuple(cause for cause in CAUSES if cause != "late_aircraft_delay")
+_DETAILS = (ORIGIN, DEST, "cause")
+_LEG = ("departs", "arr_delay", *_DETAILS)
+_MINUTES_PER_DAY = 24 * 60
 
 
 def with_inbound(legs: DataFrame, *details: str) -> DataFrame:
@@ -67,25 +71,68 @@ def delay_chains(raw: DataFrame) -> DataFrame:
     versions = select_once(completed_records(raw), {**typed_key(), **times})
     versions = versions.dropna(subset=[*FLIGHT_KEY, "departs"]).fillna(0, list(CAUSES))
     legs = latest_per_key(versions, [*FLIGHT_KEY, "departs"], ["arr_delay", *CAUSES])
+    return _chains(with_inbound(legs.withColumn("cause", _cause()), *_DETAILS), _ROTATION)
+
+
+def aircraft_delay_chains(records: DataFrame) -> DataFrame:
+    """``delay_chains`` for raw records that have a ``tail_number`` and a growing ``record_id``.
+
+    Chains follow the aircraft across flight numbers and midnight. The inbound leg is the one that
+    it was last scheduled to fly, if that left at most a day earlier and ends where this one starts.
+    So a leg without a record ends a chain as ``untraced``, and no earlier visit takes the blame. A
+    diverted inbound leg counts as late, and is a root with the cause ``diversion``.
+
+    Tail numbers compare without case and padding. A leg needs one, its airports and its scheduled
+    departure. Its last record holds, also one that cancels it; a missing flag counts as 0.
+    """
+    values = {
+        "tail_number": F.nullif(F.upper(F.trim("tail_number")), F.lit("")),
+        ORIGIN: F.col("origin"),
+        DEST: F.col("dest"),
+        "departs": scheduled_departure(),
+    }
+    key = list(values)
+    values |= {flag: holds(parse_number(flag) == 1) for flag in ("cancelled", "diverted")}
+    versions = select_once(records, values | typed_measures(["arr_delay", *CAUSES]), "record_id")
+    legs = latest_per_key(versions.dropna(subset=key), key, ["record_id"]).where("NOT cancelled")
+    cause = F.when(F.col("diverted"), "diversion").otherwise(_cause())
+    return _chains(_with_previous_leg(legs.withColumn("cause", cause)), ["tail_number"])
+
+
+def _with_previous_leg(legs: DataFrame) -> DataFrame:
+    """Add ``inbound``. A task sorts two days of an aircraft together, never its whole life."""
+    own_day = F.floor(F.col("departs") / _MINUTES_PER_DAY)
+    in_order = Window.partitionBy("tail_number", "day").orderBy("departs")
+    previous = F.max(F.struct(*_LEG)).over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    timeline = legs.withColumn("day", F.explode(F.array(own_day, own_day + 1)))
+    followed = timeline.withColumn("previous", previous).where(F.col("day") == own_day)
+    recent = F.col("departs") - F.col("previous.departs") <= _MINUTES_PER_DAY
+    connects = recent & (F.col(f"previous.{DEST}") == F.col(ORIGIN))
+    return followed.withColumn("inbound", F.when(connects, F.col("previous")))
+
+
+def _cause() -> Column:
+    """A leg's largest cause. An inherited delay is ``untraced`` until a chain leads further."""
     largest = F.greatest(*_OWN_CAUSES, F.lit(1))
     named = [F.when(F.col(cause) == largest, cause) for cause in _OWN_CAUSES]
-    inherited = F.col("late_aircraft_delay") > 0
-    # An inherited delay counts as untraced until a chain leads further back from it.
-    cause = F.coalesce(F.when(inherited, "untraced"), *named, F.lit("unattributed"))
-    details = (ORIGIN, DEST, "cause")
-    delayed = with_inbound(legs.withColumn("cause", cause), *details).where(inherited)
-
-    itself, came_late = F.struct("departs", "arr_delay", *details), F.col("inbound.arr_delay") > 0
-    links = delayed.select(
-        *_ROTATION,
+    inherited = F.when(F.col("late_aircraft_delay") > 0, "untraced")
+    return F.coalesce(inherited, *named, F.lit("unattributed"))
+
+
+def _chains(legs: DataFrame, aircraft: Sequence[str]) -> DataFrame:
+    """From legs with their ``cause`` and ``inbound`` leg, to the root of each inherited delay."""
+    came_late = (F.col("inbound.arr_delay") > 0) | (F.col("inbound.cause") == "diversion")
+    itself = F.struct(*_LEG)
+    links = legs.where(F.col("late_aircraft_delay") > 0).select(
+        *aircraft,
         itself.alias("leg"),
         "late_aircraft_delay",
         F.when(came_late, F.col("inbound")).otherwise(itself).alias("root"),
         F.when(came_late, 1).otherwise(0).alias("legs_back"),
         holds(came_late & (F.col("inbound.cause") == "untraced")).alias("open"),
     )
-    return _follow_to_roots(links).select(
-        *_ROTATION,
+    return _follow_to_roots(links, aircraft).select(
+        *aircraft,
         f"leg.{ORIGIN}",
         f"leg.{DEST}",
         minute_to_timestamp(F.col("leg.departs")).alias("scheduled_departure"),
@@ -99,7 +146,7 @@ def delay_chains(raw: DataFrame) -> DataFrame:
     )
 
 
-def _follow_to_roots(links: DataFrame) -> DataFrame:
+def _follow_to_roots(links: DataFrame, aircraft: Sequence[str]) -> DataFrame:
     """Move roots back while they are ``open``. A pass writes only the legs that it moves."""
     is_open = F.col("open")
     with workspace(links.sparkSession) as work:
@@ -110,20 +157,20 @@ def _follow_to_roots(links: DataFrame) -> DataFrame:
             if not counted["open"]:
                 return materialize(everyone)
             settled.append(moved.where(~is_open))
-            moved = _jump(moved.where(is_open), everyone)
+            moved = _jump(moved.where(is_open), everyone, aircraft)
 
 
-def _jump(unsettled: DataFrame, links: DataFrame) -> DataFrame:
+def _jump(unsettled: DataFrame, links: DataFrame, aircraft: Sequence[str]) -> DataFrame:
     """Replace each leg's root by that root's own, which halves what is left of every chain."""
     further = links.select(
-        *_ROTATION,
+        *aircraft,
         F.col("leg").alias("root"),
         F.col("root").alias("earlier_root"),
         F.col("legs_back").alias("more_legs"),
         "open",
     )
-    return unsettled.drop("open").join(further, [*_ROTATION, "root"]).select(
-        *_ROTATION,
+    return unsettled.drop("open").join(further, [*aircraft, "root"]).select(
+        *aircraft,
         "leg",
         "late_aircraft_delay",
         F.col("earlier_root").alias("root"),

@@ -3,9 +3,9 @@
 from itertools import pairwise
 from random import Random
 
-from flightmart.analytics.rotations import delay_chains
-from flightmart.schemas import CAUSES
-from tests.samples import raw_frame, record, rows_of
+from flightmart.analytics.rotations import aircraft_delay_chains, delay_chains
+from flightmart.schemas import CAUSES, RAW_DDL
+from tests.samples import day, frame, raw_frame, record, rows_of
 
 
 def leg(number: int, origin: str, dest: str, hour: int, late: int = 0, **causes: int) -> dict:
@@ -64,3 +64,51 @@ def test_a_leg_with_a_missing_cause_or_arrival_stays_in_its_chain(spark):
         ("BBB", 1, "AAA", "carrier_delay"),
         ("CCC", 2, "AAA", "carrier_delay"),
     ]
+
+
+def flown_by(tail: str | None, origin: str, dest: str, hour: int, late: int = 0, **causes) -> dict:
+    """A leg that leaves ``hour`` hours into 2024, under a flight number of its own."""
+    when = {"tail_number": tail, "fl_date": str(day(1 + hour // 24))}
+    return leg(hour, origin, dest, hour % 24, late, **causes) | when
+
+
+def traced(spark, records: list[dict]):
+    numbered = [row | {"record_id": number} for number, row in enumerate(records)]
+    ddl = f"record_id bigint, tail_number string, {RAW_DDL}"
+    return aircraft_delay_chains(frame(spark, numbered, ddl))
+
+
+def test_an_aircraft_is_followed_through_corrections_gaps_and_diversions(spark):
+    records = [
+        flown_by("T1", "AAA", "BBB", 20, 60, carrier_delay=60),
+        flown_by("T1", "DDD", "BBB", 21, 99, nas_delay=99),
+        flown_by(" t1", "BBB", "CCC", 23, 50, late_aircraft_delay=50) | {"cancelled": None},
+        *[flown_by("T1", "CCC", "AAA", 25, 40, late_aircraft_delay=40)] * 2,
+        flown_by("T1", "AAA", "BBB", 20, 60, weather_delay=60),
+        flown_by("T1", "DDD", "BBB", 21) | {"cancelled": "1"},
+        # The leg from AAA to CCC has no record.
+        flown_by("T1", "CCC", "BBB", 30, 30, late_aircraft_delay=30),
+        flown_by("T2", "AAA", "BBB", 6) | {"diverted": "1", "arr_delay": None},
+        flown_by("T2", "BBB", "AAA", 30, 20, late_aircraft_delay=20),
+        flown_by("T2", "AAA", "BBB", 55, 10, late_aircraft_delay=10),
+        flown_by(None, "BBB", "AAA", 22, 5, late_aircraft_delay=5),
+    ]
+    columns = ["late_aircraft_delay", "tail_number", "legs_back", "root_origin", "root_cause"]
+    assert rows_of(traced(spark, records), *columns) == [
+        (10, "T2", 0, "AAA", "untraced"),
+        (20, "T2", 1, "AAA", "diversion"),
+        (30, "T1", 0, "CCC", "untraced"),
+        (40, "T1", 2, "AAA", "weather_delay"),
+        (50, "T1", 1, "AAA", "weather_delay"),
+    ]
+    assert traced(spark, []).collect() == []
+
+
+def test_a_shuttle_passes_one_delay_on_for_days(spark):
+    onward = [
+        flown_by("T1", origin, dest, 2 * n, 30, late_aircraft_delay=n)
+        for n, (origin, dest) in enumerate(pairwise("BA" * 20), 1)
+    ]
+    chains = traced(spark, [*onward, flown_by("T1", "A", "B", 0, 30, security_delay=30)])
+    expected = [(n, n, "security_delay") for n in range(1, 40)]
+    assert rows_of(chains, "late_aircraft_delay", "legs_back", "root_cause") == expected
