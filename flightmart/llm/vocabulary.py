@@ -19,7 +19,7 @@ from flightmart.llm.arrays import bounds_of, hash_strings, ranges, split_words,
 END = ""
 
 _ENDING_BYTES = 3
-_LONGEST_COMMON_WORD = 32
+_BYTES_PER_ENTRY = 32
 _COUNTING_BYTES = 8 * 2**20
 
 
@@ -91,14 +91,19 @@ def count_words(texts: DataFrame, n_classes: int) -> DataFrame:
 
 
 def collect_lexicon(counts: DataFrame, n_own: int, n_classes: int, max_common: int) -> Lexicon:
-    """Fetch the words that each make up ``1 / max_common`` of all tokens: that many at most."""
+    """Fetch the words that each make up ``1 / max_common`` of all tokens: that many at most.
+
+    A long word needs that share for every 32 of its bytes. So the words have ``32 * max_common``
+    bytes at most, and an address or a ruled line that most texts have is still among them.
+    """
     totals = counts.groupBy("symbol").agg(F.sum("count"), F.count("*")).collect()
     symbol_counts, class_sizes = np.zeros((2, 1 + n_classes), np.int64)
     for symbol, n_tokens, n_words in totals:
         symbol_counts[symbol], class_sizes[symbol] = n_tokens, n_words
 
-    is_common = F.col("count") >= int(symbol_counts.sum()) / max_common
-    common = counts.where(is_common & F.octet_length("word").between(1, _LONGEST_COMMON_WORD))
+    entries = F.ceil(F.octet_length("word") / _BYTES_PER_ENTRY)
+    is_common = F.col("count") >= entries * (int(symbol_counts.sum()) / max_common)
+    common = counts.where(is_common & (F.col("word") != END))
     common = common.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     word_counts, symbols = (common[name].to_numpy().copy() for name in ("count", "symbol"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flightmart.llm import queries
 from flightmart.llm.language_model import Training, score_documents, train_language_model
 from flightmart.llm.log_bilinear import LogBilinear, NoiseContrastiveTrainer
-from flightmart.llm.vocabulary import class_symbols
+from flightmart.llm.vocabulary import class_symbols, collect_lexicon, count_words
 from tests.llm.corpus import by_id, frame, lowered_words, random_words
 
 FREQUENCIES = np.arange(1, 8) / 28
@@ -89,6 +89,14 @@ def test_scores_equal_a_word_by_word_computation_and_prefer_the_learned_order(
     assert all(result[n].score > result[n].base_score > result[n + 20].score for n in range(20))
 
 
+def test_a_long_word_is_broadcast_if_it_is_common_for_its_length(spark):
+    rule, rarer_rule = "=" * 80, "-" * 80
+    words = [rule] * 50 + [rarer_rule] * 20 + ["common"] * 20 + ["rare"] * 9
+    counts = count_words(frame(spark, [(1, " ".join(words))]), n_classes=4)
+    lexicon = collect_lexicon(counts, n_own=1, n_classes=4, max_common=10)
+    assert lexicon.words.to_pylist() == [rule, "common"]
+
+
 def test_a_model_without_training_texts_still_scores(spark):
     model = train_language_model(frame(spark, []), Training(n_averagings=1))
     row = score_documents(frame(spark, [(1, "two words")]), model).first()
