@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.llm.apportionment import sainte_lague_quotas, with_capped_targets
-from flightmart.llm.columns import set_aside, with_results, word_count
+from flightmart.llm.columns import WORD, set_aside, with_results, word_count
 from flightmart.llm.shuffled_order import seeded_rank, slice_offsets, with_offsets, with_slices
 from flightmart.operators.joins import broadcast_if_small
 from flightmart.sources.scratch import materialize
@@ -71,6 +71,21 @@ def mix_sources(docs: DataFrame, weight: Column, mix: Mix = Mix()) -> DataFrame:
     return with_results(docs, chosen.withColumn("taken", taken), results)
 
 
+def mixed_texts(mixed: DataFrame) -> DataFrame:
+    """The mix itself, from the result of ``mix_sources``: a row for each piece taken.
+
+    It has the ``doc_id`` and ``source``, the piece's ``shard``, ``first_word`` and ``n_words``, and
+    its ``text``. A whole document keeps its text as it is, and a part has each of its words with
+    the white space that follows. A document of which nothing is taken has no row.
+    """
+    spaced_words = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), 0)
+    first, count = (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")
+    part = F.array_join(F.slice(spaced_words, first, count), "")
+    text = F.when(F.col("n_words") == F.col("size"), F.col("text")).otherwise(part)
+    pieces = mixed.select("doc_id", "source", F.inline("pieces"), "text", "size")
+    return pieces.withColumn("text", text).drop("size")
+
+
 def _plan(slices: DataFrame, weight: Column, mix: Mix) -> DataFrame:
     """Per source: its target, where its ring starts, and the ``stretches`` that shards take."""
     size = F.col("source_size")

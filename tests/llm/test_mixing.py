@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart.llm.apportionment import sainte_lague_quotas, with_capped_targets
-from flightmart.llm.mixing import Mix, mix_sources, named_weights, repeating_weights
-from tests.llm.corpus import frame
+from flightmart.llm.mixing import Mix, mix_sources, mixed_texts, named_weights, repeating_weights
+from tests.llm.corpus import ODD_TEXTS, frame, prose, words_of
 
 DOCS = "doc_id bigint, text string, source string"
 
@@ -86,3 +86,19 @@ def test_the_seed_alone_decides_the_selection(docs):
     chosen = selection(docs, 1)
     assert {row.source for row in chosen} == {"web", None}
     assert chosen == selection(docs.repartition(7), 1) != selection(docs, 2)
+
+
+def test_the_texts_of_a_mix_are_exactly_the_words_taken(spark):
+    random = Random(6)
+    texts = [*ODD_TEXTS, *[f" {prose(random, 5)}\n" for _ in range(30)]]
+    docs = frame(spark, [(n, text, "ab"[n % 2]) for n, text in enumerate(texts)], DOCS)
+    mixed = mix_sources(docs, repeating_weights([3, 2]), Mix(block_words=16, n_shards=4))
+    pieces = mixed_texts(mixed).collect()
+    for piece in pieces:
+        whole = texts[piece.doc_id]
+        assert words_of(piece.text) == words_of(whole)[piece.first_word :][: piece.n_words]
+        assert piece.text in whole
+        assert (piece.text == whole) == (piece.n_words == len(words_of(whole)))
+    assert {piece.first_word > 0 for piece in pieces} == {True, False}
+    taken = mixed.agg(F.sum("taken")).first()[0]
+    assert sum(len(words_of(piece.text)) for piece in pieces) == taken
