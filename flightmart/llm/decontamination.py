@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +63,10 @@ def find_contamination(
     with workspace(spark) as work:
         found = literal_frame(spark, [], f"id bigint, version bigint, match {_MATCH}")
         for items in _batches(benchmark, search.batch_bytes, work):
-            searched = rows.withColumn("found", _matches(spark, F.col("words"), items, search))
+            index = _shared_index(spark, items, search)
+            searched = rows.withColumn("found", _matches(F.col("words"), index))
             found = found.union(work.store(searched.select(*_TEXT, F.explode("found"))))
+            index.destroy()
         listed = F.sort_array(F.collect_set("match")).alias("found")
         found = broadcast_if_small(materialize(found.groupBy(*_TEXT).agg(listed)))
     results = [
@@ -87,11 +90,13 @@ def _batches(benchmark: DataFrame, batch_bytes: int, work: Workspace) -> Iterato
         yield stored.where(F.col("batch") == number).toArrow()
 
 
-def _matches(spark: SparkSession, text: Column, items: pa.Table, search: Search) -> Column:
+def _shared_index(spark: SparkSession, items: pa.Table, search: Search) -> Broadcast:
     item_ids, item_texts = (items[name].combine_chunks() for name in ("item_id", "text"))
     index = BenchmarkIndex.of(item_texts, search.edit_percent, search.recall, search.seed)
-    shared = spark.sparkContext.broadcast((item_ids, tuple(index)))
+    return spark.sparkContext.broadcast((item_ids, tuple(index)))
 
+
+def _matches(text: Column, shared: Broadcast) -> Column:
     @F.arrow_udf(f"array<{_MATCH}>")
     def find(texts: pa.Array) -> pa.Array:
         ids, fields = shared.value
