@@ -54,7 +54,9 @@ def find_contamination(
     each such batch takes one scan of the documents.
 
     Null and empty texts and items match nothing, but an item of one word does match. Repeated
-    items count once. Ids may be null or repeat on either side.
+    items count once. Ids may be null or repeat on either side. Long texts are searched whole, and
+    of equally close stretches the first is reported. No documents give no rows, no items give no
+    matches, and a result replaces an input column of its name.
     """
     spark = docs.sparkSession
     use_small_batches(spark)

@@ -58,7 +58,9 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
 
     The documents are dealt into ``n_averagings`` lots. For each lot, every task trains a copy of
     the network on its own documents by noise-contrastive estimation, and Spark averages the copies.
-    A null text is just an end. Without documents, all symbols are about equally likely.
+
+    A null or empty text is just an end, repeated rows all count, and other columns are ignored.
+    Equally common words rank by spelling. Without documents, all symbols are about equally likely.
     """
     use_small_batches(docs.sparkSession)
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(training.n_averagings))
@@ -83,7 +85,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Also adds ``n_tokens`` (the words and one end), ``n_known`` (those seen in training) and
     ``base_score``, the log10 probability under add-one word frequencies, as a yardstick. A null or
-    empty text is scored as its end. Ids may be null or repeat.
+    empty text is scored as its end, and a long one whole. Ids may be null, and repeated rows each
+    get the same scores. No rows give no rows, and a result replaces an input column of its name.
     """
     use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(

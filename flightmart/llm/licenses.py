@@ -35,7 +35,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     Adds ``licenses`` (distinct, sorted), ``license_sentences`` (the identifiers, in order) and
     ``n_unknown_sentences``: those that speak of a licence in words that no pattern knows, and are
     worth a look if no licence was found. A null or empty text has none of each. Rows are scanned
-    alone, so ids may be null or repeat.
+    alone and whole, so ids may be null or repeat. Where rules compete, the earlier one wins. No
+    rows give no rows, and a result replaces an input column of its name.
     """
     text = text_or_empty()
     identifiers = F.flatten(F.transform(F.split(text, _SENTENCE_BREAK), _identify))

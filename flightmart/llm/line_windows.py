@@ -29,7 +29,9 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
 
     Adds ``clean_text``, ``n_lines`` (those with a word), ``removed_lines`` (positions among all
     lines, from 0) and ``n_removed``. Repeated rows are one document and get the same result;
-    different texts under one id are ordered by a hash of the text.
+    different texts under one id are ordered by a hash of the text. A null text is cleaned to an
+    empty one, and a long one is searched whole. No rows give no rows, and a result replaces an
+    input column of its name.
 
     Only 128-bit window hashes are shuffled to find repeats, and each task first reduces them to
     one row per window, so a window that most documents share is no bottleneck.

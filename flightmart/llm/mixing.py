@@ -54,8 +54,10 @@ def mix_sources(docs: DataFrame, weight: Column, mix: Mix = Mix()) -> DataFrame:
     counted) and the ``pieces`` taken: ``shard``, ``first_word`` and ``n_words`` of each. ``copies``
     is ``taken`` rounded to whole documents; at most two documents of a source need rounding.
 
-    Documents without a source are one source. Those without words have nothing taken. Repeated
-    rows count as separate documents. The same input and seed give the same result.
+    Documents without a source are one source. Null texts and those without words have nothing
+    taken, and a long one spans many blocks. Ids may be null, and repeated rows count as separate
+    documents. Equal quotients go to the first source by name, so the same input and seed give the
+    same result. No rows give no rows, and a result replaces an input column of its name.
     """
     source_key = F.coalesce(F.concat(F.lit("named "), "source"), F.lit("unnamed"))
     rank = seeded_rank(mix.seed)

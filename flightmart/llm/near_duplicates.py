@@ -61,8 +61,10 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     other buckets that are not yet in its group. That settles families of near copies of any size,
     even if they resemble each other. Buckets that still span groups go to an exact prefix filter.
 
-    A text without words has no shingles and no links. Rows that share an id are one document, which
-    has the links of all its texts. A row without an id is kept and has a null ``component_id``.
+    A null text or one without words has no shingles and no links, and a long one is compared whole.
+    A pair exactly at the threshold is linked. Rows that share an id are one document, which has the
+    links of all its texts. A row without an id is kept and has a null ``component_id``. No rows
+    give no rows, and a result replaces an input column of its name.
     """
     results = ["n_shingles", "component_id", "kept"]
     return with_results(docs, _with_groups(docs, similarity), results)

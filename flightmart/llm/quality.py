@@ -80,7 +80,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     if the document is ``kept``, null.
 
     Rows are judged alone, so ids may be null or repeat. A null or empty text is too short, and its
-    ``clean_text`` is empty. A value exactly at a limit passes.
+    ``clean_text`` is empty. A value exactly at a limit passes. Texts of any length are judged
+    whole, no rows give no rows, and a result replaces an input column of its name.
     """
     use_small_batches(docs.sparkSession)
 

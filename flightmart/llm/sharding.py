@@ -47,7 +47,9 @@ def assign_shards(
     own share of the room that is left.
 
     Null and empty texts are one group. Ids may be null. Repeated rows each get a slot, in one
-    shard. Shards stay empty if there are fewer groups than shards.
+    shard. A text is never split, however long. Ties between shards fall the same way on every run.
+    Shards stay empty if there are fewer groups than shards, so no rows give no rows. A result
+    replaces an input column of its name.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

@@ -62,7 +62,8 @@ def remove_repeated_substrings(
     again by whole windows, which splits it into groups of bounded size.
 
     Null, empty and short texts lose nothing. Repeats within a document, or among rows that share an
-    id, stay. A row without an id is neither earlier nor later than any other.
+    id, stay. A row without an id is neither earlier nor later than any other. Long texts are
+    searched whole, no rows give no rows, and a result replaces an input column of its name.
     """
     if not 1 <= min_bytes <= _LONGEST_MIN_BYTES:
         raise ValueError(f"min_bytes must be from 1 to {_LONGEST_MIN_BYTES}")
