@@ -3,8 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 
 ``DATA`` holds the tables ``documents`` and ``benchmark``. Every stage takes the documents that the
-one before it kept, with any further columns, and all but the last return the same columns. Null,
-empty and short texts leave in the first stage; otherwise odd rows fare as the operators describe.
+one before it kept, with any further columns, and all but the last return the same columns, whatever
+their names. Each reads texts whole, accepts nulls in any column, and makes no rows of no rows.
 """
 
 import argparse
@@ -24,7 +24,11 @@ from flightmart.sources.scratch import materialize, workspace
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that break a quality rule, and the documents that the rules reject."""
+    """Remove the lines that break a quality rule, and the documents that the rules reject.
+
+    Null, empty and short texts go. Repeated rows are judged alike. ``n_chars``, if there is one,
+    becomes the length of the cleaned text.
+    """
     kept = apply_quality_rules(_wrapped(docs)).where("kept")
     row = F.col("row").withField("text", F.col("clean_text"))
     if "n_chars" in docs.columns:
@@ -33,24 +37,38 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id from each group of near copies, as one row."""
+    """Keep the document with the smallest id from each group of near copies, as one row.
+
+    Texts without words and rows without an id are copies of nothing. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item, unchanged or slightly edited.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     searched = find_contamination(_wrapped(docs), load(spark, sf_dir, "benchmark"))
     return searched.where(~F.col("contaminated")).select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows as the mix takes it: none, one or two."""
+    """Give each document as many rows as the mix takes it: none, one or two.
+
+    A null source is a source of its own. Texts without words get no row, and repeated rows are
+    drawn separately.
+    """
     mixed = mix_sources(_wrapped(docs, "source"), repeating_weights(SOURCE_WEIGHTS))
     return mixed.select(F.inline(F.array_repeat("row", "copies")))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``, with the ``size`` and ``n_tokens`` that decided it."""
+    """Add each row's ``shard`` and ``slot``, with the ``size`` and ``n_tokens`` that decided it.
+
+    These replace input columns of the same names. Null and empty texts have size 1, and repeated
+    rows get a slot each.
+    """
     return assign_shards(docs, N_SHARDS)
 
 
