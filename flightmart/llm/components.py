@@ -30,6 +30,12 @@ def contract_to_stars(links: DataFrame, work: Workspace) -> DataFrame:
         links = work.store(_small_star(_large_star(links, nodes)))
 
 
+def merge_stars(stars: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
+    """Join stars by stored ``links`` between their smallest nodes. Other nodes move only once."""
+    merged = contract_to_stars(links, work)
+    return work.store(_large_star(stars, merged.toDF("node", "least")).union(merged))
+
+
 def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Move each link's low end on to that node's smallest neighbour."""
     onward = links.join(never_broadcast(nodes.withColumnRenamed("node", "low")), "low", "left")

@@ -18,7 +18,7 @@ from flightmart.llm.columns import (
     text_version,
     with_results,
 )
-from flightmart.llm.components import contract_to_stars
+from flightmart.llm.components import contract_to_stars, merge_stars
 from flightmart.llm.minhash import CirculantMinHash, shingle_sets
 from flightmart.llm.repeated_rows import without_repeated_rows
 from flightmart.operators.ranking import top_n_per_group
@@ -103,11 +103,13 @@ def _link(
     compared = never_broadcast(members.select("doc_id").distinct())
     sets = work.store(_sets(texts.join(compared, "doc_id", "semi"), similarity))
 
-    def with_confirmed(links: DataFrame, pairs: DataFrame) -> DataFrame:
-        return contract_to_stars(work.store(links.union(_confirmed(pairs, sets, similarity))), work)
+    def with_confirmed(stars: DataFrame, pairs: DataFrame) -> DataFrame:
+        between_groups = _confirmed(pairs, sets, similarity).select("groups.*")
+        return merge_stars(stars, work.store(between_groups), work)
 
     with_centres = work.store(_pairs_with_centre(members))
-    stars = with_confirmed(copies, with_centres.where("likeliest"))
+    likeliest = _confirmed(with_centres.where("likeliest").drop("likeliest"), sets, similarity)
+    stars = contract_to_stars(work.store(copies.union(likeliest)), work)
     stars = with_confirmed(stars, _still_apart(with_centres.where("NOT likeliest"), stars))
 
     unsettled = work.store(sets.join(never_broadcast(_unsettled(members, stars)), "doc_id"))
@@ -162,11 +164,11 @@ def _pairs_with_centre(members: DataFrame) -> DataFrame:
 
 
 def _still_apart(pairs: DataFrame, stars: DataFrame) -> DataFrame:
-    """The pairs whose documents are in different groups so far."""
-    for end in ("high", "low"):
+    """The pairs whose documents are in different ``groups`` so far."""
+    for end, name in (("high", "other_component"), ("low", "component")):
         grouped = _with_component(pairs.withColumn("doc_id", F.col(end)), stars)
-        pairs = grouped.withColumnRenamed("component", f"{end}_component")
-    return pairs.where("high_component != low_component").select("high", "low")
+        pairs = grouped.withColumnRenamed("component", name)
+    return pairs.where("component != other_component").select("high", "low", _groups())
 
 
 def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
@@ -205,21 +207,29 @@ def _pairs_across_groups(prefixes: DataFrame, similarity: Similarity) -> DataFra
     groups = prefixes.join(never_broadcast(best_case), "shingle").where(possible)
     groups = groups.where("component != other_component").drop("other_size", "other_reach")
     documents = groups.join(never_broadcast(smaller), ["shingle", "other_component"])
-    return _pairs(documents.where(possible), "other").distinct()
+    return _pairs(documents.where(possible), "other", _groups()).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    columns = pairs.columns
     for end in ("high", "low"):
         own = sets.select("doc_id", "shingles").toDF(end, f"{end}_set")
         pairs = pairs.join(never_broadcast(own), end)
     overlap = F.size(F.array_intersect("high_set", "low_set"))
     sizes = [F.size(name).cast("bigint") for name in ("high_set", "low_set")]
-    return pairs.where(similarity.holds(overlap, *sizes)).select("high", "low")
+    return pairs.where(similarity.holds(overlap, *sizes)).select(*columns)
+
+
+def _pairs(rows: DataFrame, other: str, *kept: Column | str) -> DataFrame:
+    return rows.select(*_ends("doc_id", other), *kept).where("high > low")
+
+
+def _groups() -> Column:
+    return F.struct(*_ends("component", "other_component")).alias("groups")
 
 
-def _pairs(rows: DataFrame, other: str, *kept: str) -> DataFrame:
-    ends = F.greatest("doc_id", other).alias("high"), F.least("doc_id", other).alias("low")
-    return rows.select(*ends, *kept).where("high > low")
+def _ends(one: str, other: str) -> tuple[Column, Column]:
+    return F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
 
 
 def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from flightmart.llm import near_duplicates
-from flightmart.llm.components import contract_to_stars
+from flightmart.llm.components import contract_to_stars, merge_stars
 from flightmart.llm.minhash import CirculantMinHash
 from flightmart.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from flightmart.sources.scratch import workspace
@@ -133,3 +133,11 @@ def test_components_of_a_long_path_and_random_links(spark):
         stars = dict(contract_to_stars(ordered, work).collect())
     expected = _smallest_reachable(range(500), links)
     assert stars == {node: least for node, least in expected.items() if least != node}
+
+
+def test_linked_stars_become_one_and_take_their_nodes_along(spark):
+    stars = frame(spark, [(5, 1), (6, 2), (7, 2), (8, 3), (9, 0)], "high bigint, low bigint")
+    links = frame(spark, [(3, 2), (3, 2), (4, 3), (4, 1)], "high bigint, low bigint")
+    with workspace(spark) as work:
+        merged = sorted(merge_stars(stars, links, work).collect())
+    assert merged == [*[(node, 1) for node in range(2, 9)], (9, 0)]
