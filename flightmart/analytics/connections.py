missed_connections: copy flights into blocks after the shuffle

Symptom: missed_connections wrote and read 545 MB of shuffle for 0.05 GB of input (2 million records).
Evidence: 365 MB of it were 11.6 million copies of arrivals and departures, one per pool and block; another 95 MB went to a merge that removed 0.3% of the rows.
Fix: Shuffle arrivals and departures once, by airport, airline and a span of blocks, and make the copies afterwards. A scan of the key columns finds overfull partitions, whose rows are still merged and shuffled by block.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1506 -> 1286 s, shuffle 5.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.57 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 873 -> 604 MB; at 6 GB of input CPU 8236 -> 5843 s, shuffle 34.81 -> 10.89 GB, spill 14.67 -> 0.00 GB, read 2.88 -> 3.44 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 2047 -> 906 MB; with hot keys, at 1 GB of input CPU 1515 -> 1110 s, shuffle 5.82 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.57 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 873 -> 604 MB.

@@ -5,10 +5,13 @@ running sums, and no flight is ever joined to another:
 
 - Time is cut into blocks as long as the connection window. An arrival's window then opens at some
   offset into one block, and closes just before the same offset into the next.
-- Flights with equal routes and times merge into weighted cells. That bounds a block by the clock
-  and the route map, whatever the traffic.
 - Flying straight back is no connection. So every flight is counted in two pools: among all its
   airline's flights at the airport and, negatively, among those that share its other end.
+- Flights are shuffled by airport, airline and a span of several blocks, and only then copied into
+  their pools and blocks. Just the arrivals whose window crosses into the next span travel twice.
+- A span that would overfill a task is shuffled by block instead, after flights with equal routes
+  and times have merged into weighted cells. That bounds a block by the clock and the route map,
+  whatever the traffic.
 """
 
 from math import isqrt
@@ -17,10 +20,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightmart.functions.flights import scheduled_departure, typed_measures
+from flightmart.operators.partitioning import is_hot, together
 from flightmart.plans.cleaning import operated_flights
 from flightmart.schemas import CARRIER
 
-_BLOCK = ("block", "airport", CARRIER, "sign", "other_end")
+_SPAN = ("span", "airport", CARRIER)
+_BLOCK = ("block", *_SPAN, "sign", "other_end")
+# A longer span sends fewer arrivals twice, but overfills a task sooner.
+_BLOCKS_PER_SPAN = 16
 
 
 def missed_connections(
@@ -32,9 +39,28 @@ def missed_connections(
     later. It is missed if less than ``min_transfer`` minutes actually lay between them.
     """
     width = max_layover - min_layover + 1
+    columns = {name: F.col(name) for name in (CARRIER, "origin", "dest")}
+    columns |= typed_measures(["crs_elapsed_time", "dep_delay", "arr_delay"])
+    columns |= {"departs": scheduled_departure()}
+    movements = _movements(operated_flights(raw, columns), min_layover, min_transfer, width)
+
+    # Spans are sized on the records as they come, since removing repeats takes a shuffle.
+    hot = is_hot(_movements(raw.withColumns(columns), min_layover, min_transfer, width), *_SPAN)
+    usual = together(movements.where(~hot), *_SPAN).withColumn("flights", F.lit(1))
+    merged = movements.where(hot).groupBy(*movements.columns).agg(F.count("*").alias("flights"))
+    cells = _counted_cells(usual, width).unionByName(_counted_cells(merged, width))
+
+    totals = cells.groupBy("airport", CARRIER).agg(
+        *[F.sum(F.col("sign") * F.col(name)).alias(name) for name in ("connections", "missed")]
+    )
+    return totals.where(F.col("connections") > 0)
+
+
+def _counted_cells(movements: DataFrame, width: int) -> DataFrame:
+    """The cells, with the ``connections`` of their arrivals and those ``missed``."""
     by_offset = Window.partitionBy(*_BLOCK).orderBy("offset")
     whole = by_offset.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cells = _cells(_movements(raw, min_layover, min_transfer), width).withColumns(
+    cells = _cells(movements, width).withColumns(
         {
             "connections": _in_windows(_leaving(whole), _leaving(_before("offset"))),
             "arrivals": F.sum(F.col("opening") + F.col("closing")).over(whole),
@@ -50,34 +76,31 @@ def missed_connections(
     )
     gone_close_by = _leaving_below(F.col("offset") % base, base, _before("moment", "first_digit"))
     missed = _in_windows(F.col("gone"), F.col("gone_lower") + gone_close_by)
+    return cells.withColumn("missed", missed)
 
-    totals = cells.withColumn("missed", missed).groupBy("airport", CARRIER).agg(
-        *[F.sum(F.col("sign") * F.col(name)).alias(name) for name in ("connections", "missed")]
-    )
-    return totals.where(F.col("connections") > 0)
 
-
-def _movements(raw: DataFrame, min_layover: int, min_transfer: int) -> DataFrame:
-    """Departures and arrivals, with those that have equal routes and times merged into ``flights``.
+def _movements(flights: DataFrame, min_layover: int, min_transfer: int, width: int) -> DataFrame:
+    """Every departure in its ``span``, and every arrival in each span that its window touches.
 
     For a departure, ``scheduled`` and ``moment`` are when it was due and when it left. For an
     arrival, they are when its window opens and when its passengers could be at the next gate.
     """
-    columns = {name: F.col(name) for name in (CARRIER, "origin", "dest")}
-    columns |= typed_measures(["crs_elapsed_time", "dep_delay", "arr_delay"])
-    flights = operated_flights(raw, {**columns, "departs": scheduled_departure()})
     arrives = F.col("departs") + F.col("crs_elapsed_time")
     flights = flights.where(F.col("crs_elapsed_time") > 0).withColumns(
         {"opens": arrives + min_layover, "ready": arrives + F.col("arr_delay") + min_transfer}
     )
-    ends = flights.selectExpr(
+    ends = flights.selectExpr("*", "explode(array(true, false)) AS leaves").selectExpr(
         CARRIER,
-        """stack(2,
-            true, origin, dest, departs, departs + dep_delay,
-            false, dest, origin, opens, ready
-        ) AS (leaves, airport, far_end, scheduled, moment)""",
+        "leaves",
+        "if(leaves, origin, dest) AS airport",
+        "if(leaves, dest, origin) AS far_end",
+        "if(leaves, departs, opens) AS scheduled",
+        "if(leaves, departs + dep_delay, ready) AS moment",
     )
-    return ends.groupBy(*ends.columns).agg(F.count("*").alias("flights"))
+    span_width = width * _BLOCKS_PER_SPAN
+    first = F.expr(f"floor(scheduled / {span_width})")
+    last = F.expr(f"floor(if(leaves, scheduled, scheduled + {width}) / {span_width})")
+    return ends.withColumn("span", F.explode(F.sequence(first, last)))
 
 
 def _cells(movements: DataFrame, width: int) -> DataFrame:
@@ -88,7 +111,8 @@ def _cells(movements: DataFrame, width: int) -> DataFrame:
         f"floor(scheduled / {width}) AS own_block",
         f"pmod(scheduled, {width}) AS offset",
     )
-    return pooled.selectExpr("*", "explode(if(leaves, array(0), array(0, 1))) AS ahead").selectExpr(
+    copies = pooled.selectExpr("*", "explode(if(leaves, array(0), array(0, 1))) AS ahead")
+    return copies.where(f"floor((own_block + ahead) / {_BLOCKS_PER_SPAN}) = span").selectExpr(
         "own_block + ahead AS block",
         *_BLOCK[1:],
         "offset",

@@ -1,6 +1,7 @@
 """Connections are counted as by trying every pair of flights, whatever the window."""
 
 from collections import Counter
+from datetime import datetime, timedelta
 from itertools import product
 from random import Random
 
@@ -35,3 +36,36 @@ def test_running_sums_agree_with_pairing(spark, shortest, longest):
     assert rows_of(found, "airport", "connections", "missed") == sorted(
         (airport, count, missed[airport]) for airport, count in connections.items()
     )
+
+
+@pytest.mark.parametrize("crowd", [0, 400])
+def test_connections_count_once_across_spans_with_or_without_a_crowded_one(spark, crowd):
+    random, records, flights = Random(crowd), [], []
+    for number in range(1200):
+        origin, dest = random.choices(["HUB", "AAA", "BBB", ""], k=2)
+        minute, took = random.randrange(-40_000, 40_000), random.randrange(1, 90)
+        left_late, came_late = random.choice([-5, 0, 40]), random.choice([-10, 30, 90])
+        if number < crowd:
+            origin, dest = random.sample(["HUB", dest], 2)
+            minute = random.randrange(-200, 200, 10)
+        due = datetime(1970, 1, 1) + timedelta(minutes=minute)
+        times = {"crs_elapsed_time": took, "dep_delay": left_late, "arr_delay": came_late}
+        times |= {"fl_date": due.date(), "crs_dep_time": f"{due:%H%M}"}
+        records.append(record(number, origin, dest, **{name: str(times[name]) for name in times}))
+        flights.append((origin, dest, minute, minute + took, left_late, came_late))
+
+    connections, missed = Counter(), Counter()
+    for came_from, here, _, arrives, _, came_late in flights:
+        for start, to, departs, _, left_late, _ in flights:
+            if start == here and to != came_from and 45 <= departs - arrives <= 120:
+                connections[here] += 1
+                missed[here] += departs + left_late - arrives - came_late < 30
+
+    # Made-up damage: repeated records, and records that lack a value or have an unreadable one.
+    needed = ["op_unique_carrier", "origin", "dest", *times]
+    odd = [row | {name: None} for row, name in product(records[:5], needed)]
+    odd += [*records[:50], *(records[0] | {name: "n/a"} for name in times)]
+    found = missed_connections(raw_frame(spark, records + odd))
+    assert rows_of(found, "airport", "connections", "missed") == sorted(
+        (airport, count, missed[airport]) for airport, count in connections.items()
+    )

@@ -7,11 +7,13 @@ from io import StringIO
 import pytest
 
 from flightmart.analytics import airports as airport_analyses
+from flightmart.analytics.connections import missed_connections
 from flightmart.operators.joins import broadcast_if_small
 from flightmart.plans import cleaning, models, totals
 from flightmart.quality import keys
 from flightmart.registry import QUERIES
 from flightmart.sources.datasets import load, load_stored
+from tests.samples import day, raw_frame, record
 
 ANALYSES = [
     name
@@ -40,6 +42,29 @@ def scanned_columns(rows) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
 
 
+def shuffle_keys(rows) -> list[set[str]]:
+    """Run ``rows``; the key columns of every shuffle in the plan that ran."""
+    rows.collect()
+    final_plan = plan_of(rows, "simple").partition("== Initial Plan ==")[0]
+    shuffles = re.findall(r"- Exchange hashpartitioning\((.*)\)", final_plan)
+    return [set(re.findall(r"(\w+)#", shuffle)) for shuffle in shuffles]
+
+
+def spread_records() -> list[dict]:
+    """Two connecting legs on each of many days, so that no key is hot."""
+    return [
+        record(number, origin, dest, fl_date=str(day(number)), crs_dep_time=clock)
+        for number in range(1000)
+        for origin, dest, clock in (("AAA", "BBB", "600"), ("BBB", "CCC", "700"))
+    ]
+
+
+def crowded_records() -> list[dict]:
+    """``spread_records``, with many versions of the first day's legs."""
+    records = spread_records()
+    return records + [leg | {"dep_time": str(n)} for leg in records[:2] for n in range(250)]
+
+
 @pytest.mark.parametrize("name", ANALYSES)
 def test_no_analysis_leaves_the_jvm_or_joins_without_a_key(spark, data_dir, name):
     plan = plan_of(QUERIES[name](spark, data_dir))
@@ -96,3 +121,16 @@ def test_a_table_beyond_the_size_limit_is_joined_without_a_broadcast(spark, data
     for limit_bytes, broadcasts in ((2**20, 1), (100, 0)):
         joined = flights.join(broadcast_if_small(known, limit_bytes), "origin_airport_id")
         assert steps(joined, "BroadcastExchange") == broadcasts
+
+
+def test_flights_are_copied_into_their_blocks_after_the_shuffle(spark):
+    shuffles = shuffle_keys(missed_connections(raw_frame(spark, spread_records())))
+    assert len(shuffles) == 3
+    assert not any("block" in key for key in shuffles)
+
+
+def test_a_crowded_span_is_merged_and_then_shuffled_by_block(spark):
+    shuffles = shuffle_keys(missed_connections(raw_frame(spark, crowded_records())))
+    assert {"span", "airport", "op_unique_carrier"} in shuffles
+    assert any("moment" in key for key in shuffles)
+    assert any("block" in key for key in shuffles)
