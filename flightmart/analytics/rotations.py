delay_carryover: shuffle the legs once, by rotation

Symptom: delay_carryover wrote and read 294 MB of shuffle for 0.05 GB of input (2 million records).
Evidence: Every leg was shuffled three times, on keys that all include date, airline and flight number: to remove repeats (99 MB), to merge equal legs (64 MB), and as two stops for the timeline (131 MB).
Fix: Shuffle once by date, airline and flight number, then remove repeats and find inbound legs in the same task. A scan of those three columns finds overfull partitions, whose rows are still merged first and shuffled by airport.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 632 -> 459 s, shuffle 3.15 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.51 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 2879 -> 1696 s, shuffle 19.11 -> 5.51 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 3.04 GB, longest task 37 -> 29 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 645 -> 497 s, shuffle 3.16 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.51 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.flights import scheduled_departure, typed_key, typed_measures
 from flightmart.functions.parsing import minute_to_timestamp, parse_number
 from flightmart.functions.rules import holds
+from flightmart.operators.partitioning import is_hot
 from flightmart.operators.projection import select_once
 from flightmart.operators.ranking import latest_per_key
 from flightmart.plans.cleaning import completed_records, operated_flights
@@ -42,15 +43,20 @@ def with_inbound(legs: DataFrame, *details: str) -> DataFrame:
 def delay_carryover(raw: DataFrame) -> DataFrame:
     """Per airline: onward legs, those with a late inbound, and the delay they took over from it."""
     times = {"departs": scheduled_departure(), **typed_measures(["dep_delay", "arr_delay"])}
+    values = {**typed_key(), **times}
+    hot = is_hot(raw, *[values[name] for name in _ROTATION])
+    # One shuffle by rotation serves both to remove repeats and to find the inbound legs.
+    usual = operated_flights(raw.where(~hot), values, by=_ROTATION).withColumn("legs", F.lit(1))
     # Merging equal legs bounds a timeline by the minutes of a day, however often a key is repeated.
-    legs = (
-        operated_flights(raw, {**typed_key(), **times})
+    merged = (
+        operated_flights(raw.where(hot), values)
         .groupBy(*FLIGHT_KEY, "departs", "dep_delay")
         .agg(F.count("*").alias("legs"), F.max("arr_delay").alias("arr_delay"))
     )
+    legs = with_inbound(usual).unionByName(with_inbound(merged))
     count, inbound_delay = F.col("legs"), F.col("inbound.arr_delay")
     carried = F.greatest(F.least(inbound_delay, "dep_delay"), F.lit(0))
-    return with_inbound(legs).dropna(subset="inbound").groupBy(CARRIER).agg(
+    return legs.dropna(subset="inbound").groupBy(CARRIER).agg(
         F.sum(count).alias("onward_legs"),
         F.sum(F.when(inbound_delay > 0, count).otherwise(0)).alias("inbound_late"),
         F.sum(F.when(carried > 0, count).otherwise(0)).alias("both_late"),

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.operators.ranking import latest_per_key
+
 
 def together(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle by ``key``, so that later windows and groups that include it need no shuffle.
@@ -25,6 +27,15 @@ def is_hot(rows: DataFrame, *key: str | Column) -> Column:
     return partition.isin(overfull) if overfull else F.lit(False)
 
 
+def distinct_in_place(rows: DataFrame) -> DataFrame:
+    """``distinct`` for rows that have just been shuffled by some of their columns.
+
+    It takes one sort. There, ``distinct`` would hold every row twice in the same task: in its
+    partial and in its final hash table.
+    """
+    return latest_per_key(rows, rows.columns, rows.columns[:1])
+
+
 def _partitions(rows: DataFrame) -> int:
     # Steps that share a shuffle also share a task's memory, so their partitions are kept smaller.
     return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

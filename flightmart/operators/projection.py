@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.operators.partitioning import distinct_in_place, together
+
 
 def select_once(rows: DataFrame, columns: Mapping[str, Column], *kept: str) -> DataFrame:
     """Select many expensive, named expressions, then the ``kept`` columns, computing each once.
@@ -29,10 +31,13 @@ def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
 
 
 def select_from_distinct(
-    rows: DataFrame, identity: Sequence[str], columns: Mapping[str, Column]
+    rows: DataFrame, identity: Sequence[str], columns: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
     """Select named expressions from the rows that are distinct in the ``identity`` columns.
 
     Only the selected values and a fingerprint of the identity are shuffled, not the wide rows.
+    ``by`` names selected values whose rows the same shuffle is to bring ``together``.
     """
-    return select_once(rows, {**columns, **fingerprint(identity)}).distinct().select(*columns)
+    selected = select_once(rows, {**columns, **fingerprint(identity)})
+    unique = distinct_in_place(together(selected, *by)) if by else selected.distinct()
+    return unique.select(*columns)

@@ -5,7 +5,7 @@ that differ only in a fraction or a discarded column are one flight; and incompl
 dropped before validation, so they are never among the rejected ones.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,9 +94,11 @@ def airport_dimension(raw: DataFrame) -> DataFrame:
     return airport_mentions(completed_records(raw)).distinct()
 
 
-def operated_flights(raw: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+def operated_flights(
+    raw: DataFrame, columns: Mapping[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
     """Chosen values of the distinct completed records, for analyses that need the clock times.
 
-    Records that lack one of the values are left out.
+    Records that lack one of the values are left out. ``by`` is as in ``select_from_distinct``.
     """
-    return select_from_distinct(completed_records(raw), RAW_COLUMNS, columns).dropna()
+    return select_from_distinct(completed_records(raw), RAW_COLUMNS, columns, by).dropna()

@@ -8,6 +8,7 @@ import pytest
 
 from flightmart.analytics import airports as airport_analyses
 from flightmart.analytics.connections import missed_connections
+from flightmart.analytics.rotations import delay_carryover
 from flightmart.operators.joins import broadcast_if_small
 from flightmart.plans import cleaning, models, totals
 from flightmart.quality import keys
@@ -134,3 +135,16 @@ def test_a_crowded_span_is_merged_and_then_shuffled_by_block(spark):
     assert {"span", "airport", "op_unique_carrier"} in shuffles
     assert any("moment" in key for key in shuffles)
     assert any("block" in key for key in shuffles)
+
+
+def test_legs_are_shuffled_once_to_remove_repeats_and_find_their_inbound(spark):
+    assert shuffle_keys(delay_carryover(raw_frame(spark, spread_records()))) == [
+        {"op_unique_carrier"},
+        {"fl_date", "op_unique_carrier", "op_carrier_fl_num"},
+    ]
+
+
+def test_a_crowded_rotation_is_merged_and_then_shuffled_by_airport(spark):
+    shuffles = shuffle_keys(delay_carryover(raw_frame(spark, crowded_records())))
+    assert {"fl_date", "op_unique_carrier", "op_carrier_fl_num"} in shuffles
+    assert any("_airport" in key for key in shuffles)

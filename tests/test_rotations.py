@@ -3,7 +3,9 @@
 from itertools import pairwise
 from random import Random
 
-from flightmart.analytics.rotations import aircraft_delay_chains, delay_chains
+import pytest
+
+from flightmart.analytics.rotations import aircraft_delay_chains, delay_carryover, delay_chains
 from flightmart.schemas import CAUSES, RAW_DDL
 from tests.samples import day, frame, raw_frame, record, rows_of
 
@@ -112,3 +114,20 @@ def test_a_shuttle_passes_one_delay_on_for_days(spark):
     chains = traced(spark, [*onward, flown_by("T1", "A", "B", 0, 30, security_delay=30)])
     expected = [(n, n, "security_delay") for n in range(1, 40)]
     assert rows_of(chains, "late_aircraft_delay", "legs_back", "root_cause") == expected
+
+
+@pytest.mark.parametrize("crowd", [0, 500])
+def test_carryover_counts_every_version_of_a_leg_but_no_copy_or_incomplete_one(spark, crowd):
+    records = []
+    for number in range(1000):
+        records += [leg(number, "AAA", "BBB", 6, 30), leg(number, "BBB", "CCC", 9)]
+    inbound, onward = records[:2]
+    records += [onward | {"dep_time": str(2 + n)} for n in range(crowd)] + [onward] * crowd
+
+    # Made-up damage: repeats, a respelled flight number, a second arrival and missing values.
+    key = ["fl_date", "op_unique_carrier", "op_carrier_fl_num", "origin", "dest"]
+    records += [onward | {name: None} for name in (*key, "crs_dep_time", "dep_delay", "arr_delay")]
+    records += [*records[:20], onward | {"op_carrier_fl_num": "000"}, inbound | {"arr_delay": "-5"}]
+    legs = 1000 + crowd + 1
+    found = delay_carryover(raw_frame(spark, records))
+    assert rows_of(found) == [("XA", legs, legs, legs, 10 * legs)]
